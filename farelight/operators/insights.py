@@ -32,13 +32,13 @@ def overall_kpis(yearly: DataFrame, by: Sequence[str] = (), years_column: str |
     aggs = [
         F.sum("total_trips").alias("total_trips"),
         F.sum("total_revenue").alias("total_revenue"),
-        years.cast("bigint").alias("total_years"),
+        years.cast("bigint").alias("_years"),
     ]
     grouped = yearly.groupBy(*by).agg(*aggs) if by else yearly.agg(*aggs)
     trips, revenue = F.col("total_trips"), F.col("total_revenue")
     avg_fare = F.when(trips == 0, F.lit(0.0)).otherwise(F.try_divide(revenue, trips.cast("double")))
     return grouped.select(trips.cast("bigint").alias("total_trips"), revenue,
-                          F.col("total_years"), avg_fare.alias("avg_fare"))
+                          F.col("_years").alias("total_years"), avg_fare.alias("avg_fare"))
 
 
 def flat_monthly_trend(yearly: DataFrame) -> DataFrame:
