@@ -281,9 +281,10 @@ _SUMMARY_JSON = (
 )
 
 
-def _field(obj: str, name: str, kind: str) -> str:
+def _field(obj: str, name: str, kind: str, alias: str | None = None) -> str:
     """A JSON field as ``kind`` when its JSON type fits, else null."""
     path = f"'$.{name}'"
+    alias = alias or name
     if kind == "BIGINT" or kind == "INTEGER":
         cond = f"json_type({obj}, {path}) IN ('UBIGINT', 'BIGINT')"
     elif kind == "DOUBLE":
@@ -291,7 +292,7 @@ def _field(obj: str, name: str, kind: str) -> str:
     else:
         cond = f"json_type({obj}, {path}) = 'VARCHAR'"
     value = f"{obj} ->> {path}"
-    return f"CASE WHEN {cond} THEN TRY_CAST({value} AS {kind}) END AS {name}"
+    return f"CASE WHEN {cond} THEN TRY_CAST({value} AS {kind}) END AS {alias}"
 
 
 _INDEX_ROWS = (
@@ -346,6 +347,124 @@ PEAK_HOURS_SQL = (
     "FROM hp) WHERE rank <= 5 ORDER BY year, rank"
 )
 
+_YEAR_ROWS = (
+    _YEAR_DOCS + ", y AS (SELECT coalesce(" + _field("j", "year", "INTEGER", "y").replace(" AS y", "")
+    + ", key_year) AS year, j FROM d) "
+)
+
+
+def _section(section: str, fields: tuple[tuple[str, str], ...]) -> str:
+    return (_YEAR_ROWS + f", e AS (SELECT year, unnest(CAST(j -> '$.{section}' AS JSON[])) AS e FROM y) "
+            "SELECT year, " + ", ".join(_field("e", n, k) for n, k in fields) + " FROM e")
+
+
+READ_YEAR_MONTHLY_METRICS_SQL = _section("monthly_metrics", (("month", "INTEGER"), *_SUMMARY_JSON)) + \
+    " ORDER BY year, month"
+_HOUR_FIELDS = (("hour", "INTEGER"), ("total_trips", "BIGINT"), ("avg_fare", "DOUBLE"), ("avg_distance", "DOUBLE"))
+_DOW_FIELDS = (("day_of_week", "INTEGER"), ("day_name", "VARCHAR"), ("total_trips", "BIGINT"),
+               ("avg_fare", "DOUBLE"), ("avg_distance", "DOUBLE"))
+READ_YEAR_HOURLY_PATTERNS_SQL = _section("hourly_patterns", _HOUR_FIELDS) + " ORDER BY year, hour"
+READ_YEAR_WEEKDAY_PATTERNS_SQL = _section("day_of_week_patterns", _DOW_FIELDS) + " ORDER BY year, day_of_week"
+
+_QUALITY_FIELDS = (
+    ("data_quality.original_records", "BIGINT", "original_records"),
+    ("data_quality.clean_records", "BIGINT", "clean_records"),
+    ("data_quality.removed_records", "BIGINT", "removed_records"),
+    ("data_quality.quality_score_percent", "DOUBLE", "quality_score_percent"),
+    ("statistics.total_trips", "BIGINT", "total_trips"),
+    ("statistics.avg_trip_miles", "DOUBLE", "avg_trip_miles"),
+    ("statistics.avg_trip_duration_min", "DOUBLE", "avg_trip_duration_min"),
+    ("statistics.avg_fare_usd", "DOUBLE", "avg_fare_usd"),
+    ("statistics.avg_tips_usd", "DOUBLE", "avg_tips_usd"),
+    ("statistics.total_revenue_usd", "DOUBLE", "total_revenue_usd"),
+)
+_QUALITY_KEY = "quality-reports/([^/]+)/([0-9]{4})-([0-9]{2})\\.json"
+READ_QUALITY_REPORTS_SQL = (
+    f"WITH c AS ({_CURRENT}), q AS (SELECT regexp_extract(doc_key, '{_QUALITY_KEY}', 1) AS dataset, "
+    f"CAST(regexp_extract(doc_key, '{_QUALITY_KEY}', 2) AS INTEGER) AS year, "
+    f"CAST(regexp_extract(doc_key, '{_QUALITY_KEY}', 3) AS INTEGER) AS month, CAST(body AS JSON) AS j "
+    f"FROM c WHERE regexp_full_match(doc_key, '{_QUALITY_KEY}') AND json_valid(body)) "
+    "SELECT dataset, year, month, " + _field("j", "timestamp", "VARCHAR") + ", "
+    + ", ".join(_field("j", n, k, a) for n, k, a in _QUALITY_FIELDS) + " FROM q ORDER BY dataset, year, month"
+)
+
+_DASHBOARD_DOW = (
+    _DASHBOARD_HOURS.replace("'$.hourly_patterns'", "'$.day_of_week_patterns'")
+    + ", dw AS (SELECT year, " + ", ".join(_field("e", n, k) for n, k in _DOW_FIELDS) + " FROM h) "
+)
+_DASHBOARD_HP = (
+    _DASHBOARD_HOURS + ", hp AS (SELECT year, " + ", ".join(_field("e", n, k) for n, k in _HOUR_FIELDS)
+    + " FROM h) "
+)
+
+DAY_OF_WEEK_REVENUE_SQL = (
+    _DASHBOARD_DOW + "SELECT year, day_of_week, day_name, total_trips, avg_fare, "
+    "total_trips * avg_fare AS total_revenue FROM dw ORDER BY year, day_of_week"
+)
+
+
+def _weekday_vs_weekend(days: str) -> str:
+    return (_DASHBOARD_DOW + f"SELECT year, CASE WHEN day_of_week IN {days} THEN 'weekend' ELSE 'weekday' END "
+            "AS day_class, CAST(sum(total_trips) AS BIGINT) AS total_trips, "
+            "avg(total_trips * avg_fare) AS avg_daily_revenue FROM dw GROUP BY ALL ORDER BY year, day_class")
+
+
+WEEKDAY_VS_WEEKEND_SQL = _weekday_vs_weekend("(1, 7)")
+WEEKDAY_VS_WEEKEND_AS_DASHBOARD_SQL = _weekday_vs_weekend("(6, 7)")
+
+BUSIEST_HOUR_SQL = (
+    _DASHBOARD_HP + "SELECT year, hour, total_trips FROM (SELECT *, row_number() OVER (PARTITION BY year "
+    "ORDER BY total_trips DESC NULLS LAST, hour NULLS LAST) AS rank FROM hp) WHERE rank = 1 ORDER BY year"
+)
+
+HIGHEST_FARE_HOUR_SQL = (
+    _DASHBOARD_HP + "SELECT year, hour, avg_fare FROM (SELECT *, row_number() OVER (PARTITION BY year "
+    "ORDER BY avg_fare DESC, hour NULLS LAST) AS rank FROM hp WHERE avg_fare IS NOT NULL) WHERE rank = 1 "
+    "ORDER BY year"
+)
+
+
+def _count(x: str) -> str:
+    return f"format('{{:,}}', {x})"
+
+
+def _currency(x: str) -> str:
+    return f"'$' || format('{{:,.2f}}', {x})"
+
+
+def _fare(x: str) -> str:
+    return f"'$' || format('{{:.2f}}', {x})"
+
+
+def _distance(x: str) -> str:
+    return f"format('{{:.2f}}', {x}) || ' mi'"
+
+
+YEARLY_REPORT_SQL = (
+    f"WITH r AS ({_INDEX_ROWS}) SELECT year, {_count('total_trips')} AS total_trips, "
+    f"{_currency('total_revenue')} AS total_revenue, {_currency('avg_fare')} AS avg_fare, "
+    f"{_distance('avg_distance')} AS avg_distance FROM r ORDER BY year"
+)
+
+HOME_YEARLY_REPORT_SQL = (
+    f"WITH r AS ({_INDEX_ROWS}) SELECT year, {_count('total_trips')} AS trips, "
+    f"{_currency('total_revenue')} AS revenue, {_fare('avg_fare')} AS avg_fare, "
+    f"{_distance('avg_distance')} AS avg_distance, format('{{:.1f}}', avg_duration) || ' min' AS avg_duration, "
+    f"{_fare('avg_tips')} AS avg_tips FROM r ORDER BY year"
+)
+
+HOURLY_REPORT_SQL = (
+    _DASHBOARD_HP + "SELECT year, format('{:02d}:00', hour) AS hour, "
+    f"{_count('total_trips')} AS total_trips, {_fare('avg_fare')} AS avg_fare, "
+    f"{_distance('avg_distance')} AS avg_distance FROM hp ORDER BY year, hour"
+)
+
+WEEKLY_REPORT_SQL = (
+    _DASHBOARD_DOW + f"SELECT year, day_of_week, day_name, {_count('total_trips')} AS total_trips, "
+    f"{_currency('total_trips * avg_fare')} AS revenue, {_currency('avg_fare')} AS avg_fare, "
+    f"{_distance('avg_distance')} AS avg_distance FROM dw ORDER BY year, day_of_week"
+)
+
 REFERENCE_SQL: dict[str, str] = {
     "clean_trips": CLEAN_TRIPS_SQL,
     "rejected_trips": REJECTED_TRIPS_SQL,
@@ -374,4 +493,17 @@ REFERENCE_SQL: dict[str, str] = {
     "flat_monthly_trend": FLAT_MONTHLY_TREND_SQL,
     "available_years": AVAILABLE_YEARS_SQL,
     "peak_hours": PEAK_HOURS_SQL,
+    "read_year_monthly_metrics": READ_YEAR_MONTHLY_METRICS_SQL,
+    "read_year_hourly_patterns": READ_YEAR_HOURLY_PATTERNS_SQL,
+    "read_year_weekday_patterns": READ_YEAR_WEEKDAY_PATTERNS_SQL,
+    "read_quality_reports": READ_QUALITY_REPORTS_SQL,
+    "day_of_week_revenue": DAY_OF_WEEK_REVENUE_SQL,
+    "weekday_vs_weekend": WEEKDAY_VS_WEEKEND_SQL,
+    "weekday_vs_weekend_as_dashboard": WEEKDAY_VS_WEEKEND_AS_DASHBOARD_SQL,
+    "busiest_hour": BUSIEST_HOUR_SQL,
+    "highest_fare_hour": HIGHEST_FARE_HOUR_SQL,
+    "yearly_report": YEARLY_REPORT_SQL,
+    "home_yearly_report": HOME_YEARLY_REPORT_SQL,
+    "hourly_report": HOURLY_REPORT_SQL,
+    "weekly_report": WEEKLY_REPORT_SQL,
 }
