@@ -2,11 +2,11 @@
 
 A year document holds a summary and the monthly, hourly and weekday sections of
 one source year; a month document the same without the monthly section.  All
-sections of every period come from **one** aggregation over the clean trips:
-``groupingSets`` expands each row into one row per section before the partial
-aggregate, so the trips are read and shuffled once instead of once per section.
-The second step only regroups the small aggregated rows (at most 24 hours,
-7 days and 12 months per period) into arrays.
+sections come from the trip cube (``farelight.operators.cube``): one pass over
+the trips builds exact partial sums per source month and pickup month, hour and
+weekday, and a single ``groupingSets`` over those few rows gives every section
+of every period.  The last step regroups the section rows (at most 24 hours,
+7 days and 12 months per period) into sorted arrays.
 """
 
 from __future__ import annotations
@@ -16,9 +16,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelight.functions.calendar import day_name, day_of_week, hour_of_day, month_of_year
+from farelight.functions.calendar import day_name
+from farelight.operators.cube import (
+    COUNT_PARTS, PICKUP_DOW, PICKUP_HOUR, PICKUP_MONTH, SUM_PARTS, trip_cube,
+)
 from farelight.operators.metrics import PatternMeasures, SummaryMeasures, output_name
-from farelight.schema import PICKUP, SRC_MONTH, SRC_YEAR
+from farelight.schema import SRC_MONTH, SRC_YEAR
 
 
 def _sorted_structs(key: Column, value: Column, when: Column) -> Column:
@@ -27,74 +30,72 @@ def _sorted_structs(key: Column, value: Column, when: Column) -> Column:
     return F.transform(pairs, lambda p: p["v"])
 
 
-def period_documents(clean: DataFrame, by: Sequence[str], timestamp: str, *,
-                     with_monthly: bool, summary_with_year: bool) -> DataFrame:
-    """One analysis document per group of ``by``; see ``year_analysis`` and ``month_analysis``."""
-    summary = SummaryMeasures.for_frame(clean)
+def documents_from_cube(cube: DataFrame, by: Sequence[str], timestamp: str, *,
+                        with_monthly: bool, summary_with_year: bool) -> DataFrame:
+    """One analysis document per group of ``by`` from a trip cube; see ``year_analysis``."""
+    summary = SummaryMeasures("_tips_u" in cube.columns, "_shared" in cube.columns)
     pattern = PatternMeasures()
     keys = list(by)
-    frame = clean.select(
-        *keys,
-        month_of_year(PICKUP).alias("_month"),
-        hour_of_day(PICKUP).alias("_hour"),
-        day_of_week(PICKUP).alias("_dow"),
-        *[c for c in clean.columns if c not in keys],
-    )
-    sets = [keys, keys + ["_hour"], keys + ["_dow"]] + ([keys + ["_month"]] if with_monthly else [])
-    groups = keys + ["_hour", "_dow"] + (["_month"] if with_monthly else [])
-    agg = frame.groupingSets(sets, *groups).agg(
-        *summary.parts(),
-        F.grouping("_hour").alias("_g_hour"),
-        F.grouping("_dow").alias("_g_dow"),
-        *([F.grouping("_month").alias("_g_month")] if with_monthly else []),
-    )
+    sets = [keys, keys + [PICKUP_HOUR], keys + [PICKUP_DOW]] + ([keys + [PICKUP_MONTH]] if with_monthly else [])
+    groups = keys + [PICKUP_HOUR, PICKUP_DOW] + ([PICKUP_MONTH] if with_monthly else [])
+    present = [c for c in COUNT_PARTS + SUM_PARTS if c in cube.columns]
+    agg = cube.groupingSets(sets, *groups).agg(
+        *[F.sum(c).alias(c) for c in present],
+        F.grouping(PICKUP_HOUR).alias("_g_hour"),
+        F.grouping(PICKUP_DOW).alias("_g_dow"),
+        *([F.grouping(PICKUP_MONTH).alias("_g_month")] if with_monthly else []),
+    ).where(F.col("_n") > 0)
     g_month = F.col("_g_month") if with_monthly else F.lit(1)
-    is_summary = (F.col("_g_hour") == 1) & (F.col("_g_dow") == 1) & (g_month == 1)
-    is_hour = F.col("_g_hour") == 0
-    is_dow = F.col("_g_dow") == 0
-    is_month = g_month == 0
-
     finished = agg.select(
-        *keys, "_hour", "_dow", *(["_month"] if with_monthly else []),
-        is_summary.alias("_is_summary"), is_hour.alias("_is_hour"), is_dow.alias("_is_dow"),
-        is_month.alias("_is_month"),
+        *groups,
+        ((F.col("_g_hour") == 1) & (F.col("_g_dow") == 1) & (g_month == 1)).alias("_is_summary"),
+        (F.col("_g_hour") == 0).alias("_is_hour"),
+        (F.col("_g_dow") == 0).alias("_is_dow"),
+        (g_month == 0).alias("_is_month"),
         *summary.finish(),
     )
-
     summary_fields = [F.col(n) for n in summary.names]
     if summary_with_year:
         summary_fields.append(F.col(keys[0]).alias("year"))
-    hourly = F.struct(F.col("_hour").alias("hour"), *[F.col(n) for n in pattern.names])
-    weekday = F.struct(F.col("_dow").alias("day_of_week"), day_name("_dow").alias("day_name"),
+    hourly = F.struct(F.col(PICKUP_HOUR).alias("hour"), *[F.col(n) for n in pattern.names])
+    weekday = F.struct(F.col(PICKUP_DOW).alias("day_of_week"), day_name(PICKUP_DOW).alias("day_name"),
                        *[F.col(n) for n in pattern.names])
     sections = [
-        F.first(F.when(F.col("_is_summary"), F.struct(*summary_fields)), ignorenulls=True)
-        .alias("summary"),
+        F.first(F.when(F.col("_is_summary"), F.struct(*summary_fields)), ignorenulls=True).alias("summary"),
     ]
     if with_monthly:
-        monthly = F.struct(F.col(keys[0]).alias("year"), F.col("_month").alias("month"),
+        monthly = F.struct(F.col(keys[0]).alias("year"), F.col(PICKUP_MONTH).alias("month"),
                            *[F.col(n) for n in summary.names])
-        sections.append(_sorted_structs(F.col("_month"), monthly, F.col("_is_month"))
-                        .alias("monthly_metrics"))
-    sections.append(_sorted_structs(F.col("_hour"), hourly, F.col("_is_hour")).alias("hourly_patterns"))
-    sections.append(_sorted_structs(F.col("_dow"), weekday, F.col("_is_dow"))
-                    .alias("day_of_week_patterns"))
+        sections.append(_sorted_structs(F.col(PICKUP_MONTH), monthly, F.col("_is_month")).alias("monthly_metrics"))
+    sections.append(_sorted_structs(F.col(PICKUP_HOUR), hourly, F.col("_is_hour")).alias("hourly_patterns"))
+    sections.append(_sorted_structs(F.col(PICKUP_DOW), weekday, F.col("_is_dow")).alias("day_of_week_patterns"))
     docs = finished.groupBy(*keys).agg(*sections)
     return docs.select(*[F.col(k).alias(output_name(k)) for k in keys],
                        F.lit(timestamp).alias("timestamp"), *[s for s in docs.columns if s not in keys])
 
 
-def year_analysis(clean: DataFrame, timestamp: str, by: Sequence[str] = (SRC_YEAR,)) -> DataFrame:
+def year_documents_from_cube(cube: DataFrame, timestamp: str) -> DataFrame:
+    return documents_from_cube(cube, (SRC_YEAR,), timestamp, with_monthly=True, summary_with_year=True)
+
+
+def month_documents_from_cube(cube: DataFrame, timestamp: str) -> DataFrame:
+    return documents_from_cube(cube, (SRC_YEAR, SRC_MONTH), timestamp, with_monthly=False,
+                               summary_with_year=False)
+
+
+def year_analysis(trips: DataFrame, timestamp: str) -> DataFrame:
     """Year documents: ``year``, ``timestamp``, ``summary`` (with ``year``), ``monthly_metrics``,
-    ``hourly_patterns`` and ``day_of_week_patterns``, for every source year at once."""
-    return period_documents(clean, by, timestamp, with_monthly=True, summary_with_year=True)
+    ``hourly_patterns`` and ``day_of_week_patterns``, for every source year at once.
+
+    ``trips`` may be raw or clean: only rows that pass the validity rules count.
+    """
+    return year_documents_from_cube(trip_cube(trips), timestamp)
 
 
-def month_analysis(clean: DataFrame, timestamp: str,
-                   by: Sequence[str] = (SRC_YEAR, SRC_MONTH)) -> DataFrame:
+def month_analysis(trips: DataFrame, timestamp: str) -> DataFrame:
     """Month documents: ``year``, ``month``, ``timestamp``, ``summary`` (no ``year``),
     ``hourly_patterns`` and ``day_of_week_patterns``, for every source month at once."""
-    return period_documents(clean, by, timestamp, with_monthly=False, summary_with_year=False)
+    return month_documents_from_cube(trip_cube(trips), timestamp)
 
 
 def analysis_index(yearly: DataFrame, timestamp: str) -> DataFrame:

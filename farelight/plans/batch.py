@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from farelight.config import Workspace, now_iso
 from farelight.functions.rounding import round2
 from farelight.operators import analysis, cleaning, ingest, metrics, quality
+from farelight.operators.cube import roll_up, trip_cube
 from farelight.plans import tables
 from farelight.schema import PERIOD_COLUMNS, SRC_MONTH, SRC_YEAR
 from farelight.sources import clean_store, document_store
@@ -216,7 +217,7 @@ def monthly_quality_reports(spark: SparkSession, folder: str, generated_at: str
 
 
 def _month_documents(spark: SparkSession, raw: DataFrame, ws: Workspace, generated_at: str | None) -> DataFrame:
-    docs = materialize(analysis.month_analysis(cleaning.clean_trips(raw), generated_at or now_iso()),
+    docs = materialize(analysis.month_analysis(raw, generated_at or now_iso()),
                        f"{ws.run_folder('month-docs')}/documents")
     document_store.write_month_documents(docs, ws.documents)
     return docs.orderBy("year", "month")
@@ -252,22 +253,19 @@ def publish_documents(spark: SparkSession, folder: str, generated_at: str | None
                       workspace: str | None = None) -> DataFrame:
     """Publish every result document (years, months, index, quality reports); list what is stored.
 
-    Year and month documents each take one aggregation over the clean trips,
-    the index is derived from the year documents' summaries, and quality
-    reports from one aggregation over the raw rows.
+    One pass over the raw trips builds the trip cube, kept in the run folder;
+    year documents, month documents, quality reports and the index are all
+    small aggregations of it.
     """
     ws = Workspace.resolve(spark, "publish", workspace)
     stamp = generated_at or now_iso()
     run = ws.run_folder("publish")
-    raw = tables.trip_records(spark, folder)
-    clean = cleaning.clean_trips(raw)
-    years = materialize(analysis.year_analysis(clean, stamp), f"{run}/years")
-    months = materialize(analysis.month_analysis(clean, stamp), f"{run}/months")
-    index = analysis.analysis_index(years.select("summary.*"), stamp)
-    reports = materialize(quality.quality_report(raw, stamp), f"{run}/quality")
+    cube = materialize(trip_cube(tables.trip_records(spark, folder)), f"{run}/cube")
+    years = materialize(analysis.year_documents_from_cube(cube, stamp), f"{run}/years")
+    months = analysis.month_documents_from_cube(cube, stamp)
+    monthly = roll_up(cube, PERIOD_COLUMNS).withColumnRenamed("_n", "_clean")
     document_store.write_year_documents(years, ws.documents)
     document_store.write_month_documents(months, ws.documents)
-    document_store.write_index_document(index, ws.documents)
-    document_store.write_quality_reports(reports, ws.documents)
+    document_store.write_index_document(analysis.analysis_index(years.select("summary.*"), stamp), ws.documents)
+    document_store.write_quality_reports(quality.quality_report_from(monthly, stamp), ws.documents)
     return document_store.published_documents(spark, ws.documents).orderBy("doc_key")
-

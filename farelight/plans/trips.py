@@ -136,10 +136,11 @@ def overall_kpis_from_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 def year_analysis(spark: SparkSession, folder: str, generated_at: str | None = None) -> DataFrame:
     """Year analysis documents of every source year in one aggregation."""
-    return analysis.year_analysis(_clean(spark, folder), generated_at or now_iso()).orderBy("year")
+    return analysis.year_analysis(tables.trip_records(spark, folder), generated_at or now_iso()).orderBy("year")
 
 
 def month_analysis(spark: SparkSession, folder: str, generated_at: str | None = None) -> DataFrame:
     """Month analysis documents of every source month in one aggregation."""
-    return analysis.month_analysis(_clean(spark, folder), generated_at or now_iso()).orderBy("year", "month")
+    return analysis.month_analysis(tables.trip_records(spark, folder),
+                                   generated_at or now_iso()).orderBy("year", "month")
 
