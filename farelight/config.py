@@ -37,13 +37,6 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` usable: set the checkpoint folder only where it is unset."""
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or shared_folder(spark))
-
-
 def now_iso() -> str:
     """Current local time in ISO format, as documents stamp their generation time."""
     return datetime.now().isoformat()

@@ -91,7 +91,7 @@ def clean_periods(raw: DataFrame, ws: Workspace, expected: DataFrame | None = No
     generated_at = generated_at or now_iso()
     run = ws.run_folder("clean")
     try:
-        return materialize(_clean_together(raw, ws, expected, generated_at, run), f"{run}/status")
+        return _clean_together(raw, ws, expected, generated_at, run)
     except Exception as err:
         log.warning("cleaning all months together failed (%s); retrying month by month", err)
     spark = raw.sparkSession

@@ -465,6 +465,34 @@ WEEKLY_REPORT_SQL = (
     f"{_distance('avg_distance')} AS avg_distance FROM dw ORDER BY year, day_of_week"
 )
 
+# ---- jobs that write: their flat outputs ------------------------------------------
+
+CLEAN_MONTH_SQL = CLEAN_TRIPS_SQL + " AND src_year = 2024 AND src_month = 1"
+SCAN_CLEAN_YEAR_SQL = CLEAN_TRIPS_SQL + " AND src_year = 2024"
+SCAN_CLEAN_MONTH_SQL = CLEAN_MONTH_SQL
+REWRITE_CLEAN_MONTH_SQL = CLEAN_TRIPS_SQL
+
+CLEAN_ALL_MONTHS_SQL = (
+    "WITH e AS (SELECT CAST(y AS INTEGER) AS src_year, CAST(m AS INTEGER) AS src_month "
+    "FROM range(2021, 2026) t(y), range(1, 13) u(m)), "
+    f"c AS (SELECT src_year, src_month, count(*) AS n_raw, count(*) FILTER (WHERE {_VALID}) AS n_clean "
+    "FROM trip_records GROUP BY src_year, src_month) "
+    "SELECT e.src_year, e.src_month, CASE WHEN c.n_raw > 0 THEN 'success' ELSE 'failed' END AS status, "
+    "CASE WHEN c.n_raw > 0 THEN " + _r2("c.n_clean::DOUBLE / c.n_raw * 100") + " END AS quality_score, "
+    "CASE WHEN c.n_raw > 0 THEN NULL ELSE printf('no raw rows in the source file of %04d-%02d', "
+    "e.src_year, e.src_month) END AS error "
+    "FROM e LEFT JOIN c ON e.src_year = c.src_year AND e.src_month = c.src_month "
+    "ORDER BY e.src_year, e.src_month"
+)
+
+RUN_SUMMARY_SQL = (
+    f"WITH s AS ({CLEAN_ALL_MONTHS_SQL}) SELECT count(*) FILTER (WHERE status = 'success') AS succeeded, "
+    "count(*) FILTER (WHERE status = 'failed') AS failed, "
+    "coalesce(list_sort(list(printf('%04d/%02d', src_year, src_month)) FILTER (WHERE status = 'failed')), []) "
+    "AS failed_months, count(*) AS total_expected, count(*) FILTER (WHERE status = 'failed') = 0 AS completed "
+    "FROM s"
+)
+
 REFERENCE_SQL: dict[str, str] = {
     "clean_trips": CLEAN_TRIPS_SQL,
     "rejected_trips": REJECTED_TRIPS_SQL,
@@ -506,4 +534,10 @@ REFERENCE_SQL: dict[str, str] = {
     "home_yearly_report": HOME_YEARLY_REPORT_SQL,
     "hourly_report": HOURLY_REPORT_SQL,
     "weekly_report": WEEKLY_REPORT_SQL,
+    "clean_month": CLEAN_MONTH_SQL,
+    "scan_clean_year": SCAN_CLEAN_YEAR_SQL,
+    "scan_clean_month": SCAN_CLEAN_MONTH_SQL,
+    "rewrite_clean_month": REWRITE_CLEAN_MONTH_SQL,
+    "clean_all_months": CLEAN_ALL_MONTHS_SQL,
+    "run_summary": RUN_SUMMARY_SQL,
 }

@@ -5,13 +5,13 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from farelight.plans import dashboard, landing, trips
+from farelight.plans import batch, dashboard, landing, trips
 from farelight.plans.reference_sql import REFERENCE_SQL
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
 TABLES = ("trip_records", "legacy_trips", "landing_files", "analysis_docs")
-PLAN_MODULES = (trips, landing, dashboard)
+PLAN_MODULES = (trips, landing, dashboard, batch)
 
 
 def _plan(name: str):
