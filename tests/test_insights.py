@@ -81,3 +81,21 @@ def test_run_summary(spark):
     r = ingest.run_summary(status).first()
     assert (r.succeeded, r.failed, r.failed_months, r.total_expected, r.completed) == (
         1, 2, ["2024/02", "2024/03"], 3, False)
+
+
+def test_landing_listing_from_files(spark, workdir):
+    import os
+
+    from farelight.sources.landing import list_landing
+
+    for rel, size in (("raw-data/fhvhv/2024/01.parquet", 2048), ("raw-data/fhvhv/2024/02.parquet", 10)):
+        path = os.path.join(workdir, rel)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "wb") as fh:
+            fh.write(b"x" * size)
+    listing = list_landing(spark, workdir)
+    assert sorted((r.path, r.length) for r in listing.collect()) == [
+        ("raw-data/fhvhv/2024/01.parquet", 2048), ("raw-data/fhvhv/2024/02.parquet", 10)]
+    expected = ingest.expected_months(spark, ["fhvhv"], 2024, 2024).where("month <= 3")
+    audit = {r.month: r.state for r in ingest.landing_audit(expected, listing, min_bytes=1000).collect()}
+    assert audit == {1: "valid", 2: "too_small", 3: "missing"}
