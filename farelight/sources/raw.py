@@ -25,6 +25,19 @@ TIPS_MARKER = "_source_has_tips"
 SHARED_MARKER = "_source_has_shared_flag"
 
 _PERIOD_IN_PATH = r"/([0-9]{4})/([0-9]{1,2})\.parquet"
+_FILE_IN_PATH = r"((?:[^/]+/){2}[0-9]{4}/[0-9]{1,2}\.parquet)"
+
+
+def _path_part(path: Column, pattern: str, group: int) -> Column:
+    """Group ``group`` of ``pattern`` in ``path``, null when it does not match."""
+    return F.nullif(F.regexp_extract(path, pattern, group), F.lit(""))
+
+
+def period_from_path(path: Column) -> tuple[Column, Column, Column]:
+    """Source year, month and monthly file (``.../{YYYY}/{MM}.parquet``) of a file path."""
+    return (_path_part(path, _PERIOD_IN_PATH, 1).cast("int"),
+            _path_part(path, _PERIOD_IN_PATH, 2).cast("int"),
+            F.coalesce(_path_part(path, _FILE_IN_PATH, 1), path))
 
 
 def conform_trips(df: DataFrame, schema: T.StructType = RAW_TRIP_SCHEMA,
@@ -52,14 +65,14 @@ def with_source_period(df: DataFrame) -> DataFrame:
     Raw files are laid out as ``.../{YYYY}/{MM}.parquet``; the period of the
     file, not the pickup time, decides where a row belongs.
     """
-    path = F.col("_metadata.file_path")
+    year, month, source = period_from_path(F.col("_metadata.file_path"))
     missing = {}
     if SRC_YEAR not in df.columns:
-        missing[SRC_YEAR] = F.regexp_extract(path, _PERIOD_IN_PATH, 1).cast("int")
+        missing[SRC_YEAR] = year
     if SRC_MONTH not in df.columns:
-        missing[SRC_MONTH] = F.regexp_extract(path, _PERIOD_IN_PATH, 2).cast("int")
+        missing[SRC_MONTH] = month
     if SOURCE_FILE not in df.columns:
-        missing[SOURCE_FILE] = path
+        missing[SOURCE_FILE] = source
     return df.withColumns(missing) if missing else df
 
 
@@ -91,6 +104,22 @@ def scan_raw(spark: SparkSession, paths: Sequence[str],
     return out
 
 
+def monthly_file_path(root: str, dataset: str, year: int, month: int) -> str:
+    """Path of one monthly raw file: ``{root}/raw-data/{dataset}/{YYYY}/{MM}.parquet``."""
+    return f"{root.rstrip('/')}/raw-data/{dataset}/{int(year):04d}/{int(month):02d}.parquet"
+
+
+def scan_raw_months(spark: SparkSession, root: str, periods: Sequence[tuple[int, int]],
+                    dataset: str = "fhvhv") -> DataFrame:
+    """Raw trips of the given months, reading only their files (each file is its own schema version).
+
+    A missing or unreadable file raises, so a caller cleaning months one by one
+    can mark that month failed and go on with the others.
+    """
+    paths = [monthly_file_path(root, dataset, y, m) for y, m in periods]
+    return scan_raw(spark, paths)
+
+
 def period_filter(periods: Sequence[tuple[int, int]]) -> Column:
     """Rows whose source period is one of ``periods``."""
     cond = None

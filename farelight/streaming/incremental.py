@@ -27,11 +27,10 @@ from farelight.config import Workspace, now_iso
 from farelight.plans.batch import clean_periods
 from farelight.schema import RAW_TRIP_SCHEMA, SOURCE_FILE, SRC_MONTH, SRC_YEAR
 from farelight.sources import clean_store
+from farelight.sources.raw import period_from_path
 
 log = logging.getLogger(__name__)
 
-_PERIOD_IN_PATH = r"/([0-9]{4})/([0-9]{1,2})\.parquet"
-
 BATCH_LOG_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
     T.StructField("file", T.StringType()),
@@ -56,11 +55,12 @@ def raw_file_stream(spark: SparkSession, landing: str, batch_size: int = 5, min_
               .option("maxFilesPerTrigger", batch_size)
               .parquet(landing))
     path = F.col("_metadata.file_path")
+    year, month, source = period_from_path(path)
     stream = stream.where(F.col("_metadata.file_size") >= F.lit(min_bytes))
     return stream.withColumns({
-        SRC_YEAR: F.coalesce(F.col(SRC_YEAR), F.regexp_extract(path, _PERIOD_IN_PATH, 1).cast("int")),
-        SRC_MONTH: F.coalesce(F.col(SRC_MONTH), F.regexp_extract(path, _PERIOD_IN_PATH, 2).cast("int")),
-        SOURCE_FILE: F.coalesce(F.col(SOURCE_FILE), path),
+        SRC_YEAR: F.coalesce(F.col(SRC_YEAR), year),
+        SRC_MONTH: F.coalesce(F.col(SRC_MONTH), month),
+        SOURCE_FILE: F.coalesce(F.col(SOURCE_FILE), source),
         "_file": path,
     })
 

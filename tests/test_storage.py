@@ -128,3 +128,14 @@ def test_incremental_resumes_without_repeating_files(spark, workdir):
     assert [r.src_month for r in new_files] == [4]
     assert second.rows.count() == 8
     assert second.batches.where("status = 'success'").count() == 4
+
+
+def test_scan_of_named_months_reads_only_their_files(spark, workdir):
+    from farelight.sources.raw import monthly_file_path, scan_raw_months
+
+    for month in (1, 2):
+        (frame(spark, [row(src_month=month)]).drop("src_year", "src_month", "source_file")
+         .coalesce(1).write.parquet(monthly_file_path(workdir, "fhvhv", 2024, month)))
+    rows = scan_raw_months(spark, workdir, [(2024, 2)]).collect()
+    assert [(r.src_year, r.src_month, r.source_file.endswith("2024/02.parquet")) for r in rows] == [
+        (2024, 2, True)]
