@@ -12,6 +12,7 @@ reported as failed and never stops the others.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,7 @@ from farelight.operators.cube import roll_up, trip_cube
 from farelight.plans import tables
 from farelight.schema import PERIOD_COLUMNS, SRC_MONTH, SRC_YEAR
 from farelight.sources import clean_store, document_store
-from farelight.sources.raw import period_filter, period_range_filter
+from farelight.sources.raw import period_filter, period_range_filter, scan_raw_months
 
 log = logging.getLogger(__name__)
 
@@ -80,13 +81,16 @@ def _clean_together(raw: DataFrame, ws: Workspace, expected: DataFrame | None,
 
 
 def clean_periods(raw: DataFrame, ws: Workspace, expected: DataFrame | None = None,
-                  generated_at: str | None = None) -> DataFrame:
+                  generated_at: str | None = None,
+                  month_reader: Callable[[tuple[int, int]], DataFrame] | None = None) -> DataFrame:
     """Clean the months of ``raw`` into the workspace's clean table and publish their quality reports.
 
     ``expected`` lists the (``src_year``, ``src_month``) that should exist
     (default: those present in ``raw``).  Returns one status row per expected
     month: ``success`` with its ``quality_score``, or ``failed`` with an
-    ``error``; a failed month leaves the clean table unchanged.
+    ``error``; a failed month leaves the clean table unchanged.  When the
+    combined job fails, each month is retried alone, read by ``month_reader``
+    (default: ``raw`` filtered to that month).
     """
     generated_at = generated_at or now_iso()
     run = ws.run_folder("clean")
@@ -94,14 +98,20 @@ def clean_periods(raw: DataFrame, ws: Workspace, expected: DataFrame | None = No
         return _clean_together(raw, ws, expected, generated_at, run)
     except Exception as err:
         log.warning("cleaning all months together failed (%s); retrying month by month", err)
-    spark = raw.sparkSession
     months = expected if expected is not None else raw.select(*PERIOD_COLUMNS).distinct()
+    periods = [(r[SRC_YEAR], r[SRC_MONTH]) for r in months.orderBy(*PERIOD_COLUMNS).collect()]
+    reader = month_reader or (lambda p: raw.where(period_filter([p])))
+    return clean_month_by_month(raw.sparkSession, reader, ws, periods, generated_at, run)
+
+
+def clean_month_by_month(spark: SparkSession, reader: Callable[[tuple[int, int]], DataFrame], ws: Workspace,
+                         periods: list[tuple[int, int]], generated_at: str, run: str) -> DataFrame:
+    """Clean each period on its own; a period whose read or cleaning fails is reported as failed."""
     statuses = []
-    for row in months.orderBy(*PERIOD_COLUMNS).collect():
-        period = (row[SRC_YEAR], row[SRC_MONTH])
+    for period in periods:
         one = spark.createDataFrame([period], "src_year int, src_month int")
         try:
-            statuses.extend(_clean_together(raw.where(period_filter([period])), ws, one, generated_at,
+            statuses.extend(_clean_together(reader(period), ws, one, generated_at,
                                             f"{run}/{period[0]:04d}-{period[1]:02d}").collect())
         except Exception as err:
             statuses.append((period[0], period[1], "failed", None, f"{type(err).__name__}: {err}"[:2000]))
@@ -149,6 +159,30 @@ def clean_all_months(spark: SparkSession, folder: str, first: tuple[int, int] =
     return clean_periods(raw, ws, expected, generated_at).orderBy(*PERIOD_COLUMNS)
 
 
+def backfill(spark: SparkSession, root: str, workspace: str, first: tuple[int, int] = FIRST_PERIOD,
+             last: tuple[int, int] = LAST_PERIOD, dataset: str = "fhvhv",
+             generated_at: str | None = None) -> DataFrame:
+    """Clean the monthly raw files ``{root}/raw-data/{dataset}/{YYYY}/{MM}.parquet`` of a range.
+
+    All months are read and cleaned together; if that fails (a missing or
+    unreadable file), each month is read and cleaned alone, and the months
+    that fail are reported without stopping the others.
+    """
+    ws = Workspace.resolve(spark, "backfill", workspace)
+    periods = [(y, m) for y in range(first[0], last[0] + 1) for m in range(1, 13) if first <= (y, m) <= last]
+
+    def reader(p: tuple[int, int]) -> DataFrame:
+        return scan_raw_months(spark, root, [p], dataset)
+
+    try:
+        raw = scan_raw_months(spark, root, periods, dataset)
+    except Exception as err:
+        log.warning("reading all months together failed (%s); reading month by month", err)
+        return clean_month_by_month(spark, reader, ws, periods, generated_at or now_iso(),
+                                    ws.run_folder("backfill"))
+    return clean_periods(raw, ws, ingest.expected_periods(spark, first, last), generated_at, reader)
+
+
 def run_summary(spark: SparkSession, folder: str, workspace: str | None = None) -> DataFrame:
     """Tally of a full cleaning run over the default range of months."""
     return ingest.run_summary(clean_all_months(spark, folder, workspace=workspace))

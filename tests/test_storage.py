@@ -139,3 +139,18 @@ def test_scan_of_named_months_reads_only_their_files(spark, workdir):
     rows = scan_raw_months(spark, workdir, [(2024, 2)]).collect()
     assert [(r.src_year, r.src_month, r.source_file.endswith("2024/02.parquet")) for r in rows] == [
         (2024, 2, True)]
+
+
+def test_backfill_isolates_a_missing_month(spark, workdir):
+    from farelight.plans.batch import backfill
+    from farelight.sources.raw import monthly_file_path
+
+    raw_root = os.path.join(workdir, "raw")
+    for month in (1, 3):
+        (frame(spark, [row(src_month=month)]).drop("src_year", "src_month", "source_file")
+         .coalesce(1).write.parquet(monthly_file_path(raw_root, "fhvhv", 2024, month)))
+    ws_root = os.path.join(workdir, "ws")
+    status = {r.src_month: r.status for r in backfill(spark, raw_root, ws_root, (2024, 1), (2024, 3)).collect()}
+    assert status == {1: "success", 2: "failed", 3: "success"}
+    months = sorted(r.src_month for r in clean_store.scan_clean(spark, Workspace(ws_root).clean).collect())
+    assert months == [1, 3]
