@@ -111,7 +111,9 @@ def quality_documents(current: DataFrame) -> DataFrame:
 # ---- publishing ---------------------------------------------------------------
 
 def _write_keyed(docs: DataFrame, folder: str) -> None:
-    (docs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # One small row per document: spread them so each task writes a few folders.
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    (docs.repartition(cores, "key").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("key").json(folder))
 
 
