@@ -19,11 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelight.functions.calendar import day_of_week, hour_of_day, month_of_year
-from farelight.functions.rounding import scaled_units
 from farelight.functions.rules import (
     DEFAULT_LIMITS, TripLimits, has_critical_fields, in_time_order, in_value_ranges, strict,
 )
-from farelight.schema import DROPOFF, FARE, MILES, PICKUP, SHARED_FLAG, SRC_MONTH, SRC_YEAR, TIPS
+from farelight.operators.quality import raw_parts
+from farelight.schema import PICKUP, SHARED_FLAG, SRC_MONTH, SRC_YEAR
 
 PICKUP_MONTH = "pickup_month"
 PICKUP_HOUR = "pickup_hour"
@@ -44,22 +44,8 @@ def trip_cube(raw: DataFrame, limits: TripLimits = DEFAULT_LIMITS) -> DataFrame:
     ``_dur_s`` their durations in seconds and ``_shared`` those with the
     shared-request flag ``Y``.  Columns the raw frame lacks give no part.
     """
-    step1 = strict(has_critical_fields())
-    step2 = step1 & strict(in_time_order())
-    valid = step2 & strict(in_value_ranges(limits))
-    seconds = F.unix_timestamp(F.col(DROPOFF)) - F.unix_timestamp(F.col(PICKUP))
-    parts: list[Column] = [
-        F.count(F.lit(1)).alias("_raw"),
-        F.count_if(step1).alias("_after_null"),
-        F.count_if(step2).alias("_after_time"),
-        F.count_if(valid).alias("_n"),
-        F.sum(F.when(valid, scaled_units(FARE))).alias("_fare_u"),
-        F.sum(F.when(valid, scaled_units(MILES))).alias("_miles_u"),
-        F.sum(F.when(valid, seconds)).alias("_dur_s"),
-    ]
-    if TIPS in raw.columns:
-        tips = F.nanvl(F.coalesce(F.col(TIPS), F.lit(0.0)), F.lit(0.0))
-        parts.append(F.sum(F.when(valid, scaled_units(tips))).alias("_tips_u"))
+    parts: list[Column] = raw_parts(raw, limits, tips_always=False)
+    valid = strict(has_critical_fields()) & strict(in_time_order()) & strict(in_value_ranges(limits))
     if SHARED_FLAG in raw.columns:
         flag = F.col(SHARED_FLAG)
         shared = (F.coalesce(flag, F.lit(False)) if dict(raw.dtypes)[SHARED_FLAG] == "boolean"

@@ -51,10 +51,10 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
 
 
 def _status_from(expected: DataFrame, aggregates: DataFrame) -> DataFrame:
-    counts = aggregates.select(*PERIOD_COLUMNS, "_raw", "_clean")
+    counts = aggregates.select(*PERIOD_COLUMNS, "_raw", "_n")
     joined = expected.select(*PERIOD_COLUMNS).join(counts, list(PERIOD_COLUMNS), "left")
     ok = F.coalesce(F.col("_raw"), F.lit(0)) > 0
-    score = round2(F.try_divide(F.col("_clean").cast("double"), F.col("_raw").cast("double")) * F.lit(100.0))
+    score = round2(F.try_divide(F.col("_n").cast("double"), F.col("_raw").cast("double")) * F.lit(100.0))
     message = F.format_string("no raw rows in the source file of %04d-%02d", F.col(SRC_YEAR), F.col(SRC_MONTH))
     return joined.select(
         F.col(SRC_YEAR).cast("int"), F.col(SRC_MONTH).cast("int"),
@@ -71,7 +71,7 @@ def _clean_together(raw: DataFrame, ws: Workspace, expected: DataFrame | None,
     present = aggregates.where(F.col("_raw") > 0)
     clean_store.write_clean(cleaning.clean_trips(raw), ws.clean)
     emptied = [(r[SRC_YEAR], r[SRC_MONTH])
-               for r in present.where(F.col("_clean") == 0).select(*PERIOD_COLUMNS).collect()]
+               for r in present.where(F.col("_n") == 0).select(*PERIOD_COLUMNS).collect()]
     clean_store.empty_months(spark, ws.clean, emptied)
     document_store.write_quality_reports(
         quality.quality_report_from(present, generated_at), ws.documents)
@@ -297,7 +297,7 @@ def publish_documents(spark: SparkSession, folder: str, generated_at: str | None
     cube = materialize(trip_cube(tables.trip_records(spark, folder)), f"{run}/cube")
     years = materialize(analysis.year_documents_from_cube(cube, stamp), f"{run}/years")
     months = analysis.month_documents_from_cube(cube, stamp)
-    monthly = roll_up(cube, PERIOD_COLUMNS).withColumnRenamed("_n", "_clean")
+    monthly = roll_up(cube, PERIOD_COLUMNS)
     document_store.write_year_documents(years, ws.documents)
     document_store.write_month_documents(months, ws.documents)
     document_store.write_index_document(analysis.analysis_index(years.select("summary.*"), stamp), ws.documents)

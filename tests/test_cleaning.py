@@ -89,3 +89,11 @@ def test_results_do_not_depend_on_partitioning(spark, raw):
     one = metrics.hourly_patterns(cleaning.clean_trips(raw.coalesce(1))).collect()
     many = metrics.hourly_patterns(cleaning.clean_trips(raw.repartition(7))).collect()
     assert sorted(map(tuple, one)) == sorted(map(tuple, many))
+
+
+def test_overall_summary_of_no_rows(spark):
+    empty = cleaning.clean_trips(frame(spark, [row(trip_miles=0.0)]))
+    s = metrics.trip_summary(empty, ()).first()
+    assert (s.total_trips, s.shared_trips) == (0, 0)
+    assert all(v is None for v in (s.total_revenue, s.avg_fare, s.avg_distance, s.avg_duration,
+                                   s.total_tips, s.avg_tips, s.shared_trip_rate))

@@ -52,8 +52,7 @@ def test_month_documents_equal_flat_results(spark):
 
 def test_quality_from_cube_equals_direct(spark):
     raw = _raw(spark)
-    from_cube = quality.quality_report_from(roll_up(trip_cube(raw), PERIOD_COLUMNS)
-                                            .withColumnRenamed("_n", "_clean"), "t")
+    from_cube = quality.quality_report_from(roll_up(trip_cube(raw), PERIOD_COLUMNS), "t")
     direct = quality.quality_report(raw, "t")
     assert from_cube.exceptAll(direct).count() == 0 and direct.exceptAll(from_cube).count() == 0
 
