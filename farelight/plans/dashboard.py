@@ -48,7 +48,8 @@ def dashboard_year_documents(current: DataFrame) -> DataFrame:
     return listed.join(docs, "key_year", "inner")
 
 
-def _year_section(docs: DataFrame, section: str) -> DataFrame:
+def year_section(docs: DataFrame, section: str) -> DataFrame:
+    """One row per element of a section of year documents, with the key's ``year``."""
     return docs.select(F.col("key_year").alias("year"), F.explode(section).alias("e")).select("year", "e.*")
 
 
@@ -107,11 +108,11 @@ def flat_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _dashboard_dow(spark: SparkSession, folder: str) -> DataFrame:
-    return _year_section(dashboard_year_documents(_current(spark, folder)), "day_of_week_patterns")
+    return year_section(dashboard_year_documents(_current(spark, folder)), "day_of_week_patterns")
 
 
 def _dashboard_hourly(spark: SparkSession, folder: str) -> DataFrame:
-    return _year_section(dashboard_year_documents(_current(spark, folder)), "hourly_patterns")
+    return year_section(dashboard_year_documents(_current(spark, folder)), "hourly_patterns")
 
 
 def day_of_week_revenue(spark: SparkSession, folder: str) -> DataFrame:

@@ -63,3 +63,25 @@ def test_index_lists_every_year_with_clean_rows(spark):
     assert index.total_years == len(index.years_analyzed) == len(index.yearly_summaries)
     assert index.years_analyzed == sorted(index.years_analyzed)
     assert [s.year for s in index.yearly_summaries] == index.years_analyzed
+
+
+def test_dashboard_reads_published_documents(spark, workdir):
+    from farelight.config import Workspace
+    from farelight.operators import insights
+    from farelight.plans import batch, dashboard
+    from farelight.sources import document_store
+
+    published = batch.publish_documents(spark, data_dir("sf0.001"), "2025-01-01T00:00:00", workdir)
+    kinds = {r.kind for r in document_store.current_documents(published).collect()}
+    assert kinds == {"year", "month", "index", "quality"}
+    current = document_store.current_documents(
+        document_store.published_documents(spark, Workspace(workdir).documents))
+    assert current.where("not parsed").count() == 0
+    from_docs = insights.overall_kpis(dashboard.index_summaries(current), by=("total_years",),
+                                      years_column="total_years").first()
+    from_trips = insights.overall_kpis(metrics.trip_summary(cleaning.clean_trips(
+        tables.trip_records(spark, data_dir("sf0.001"))))).first()
+    assert tuple(from_docs) == tuple(from_trips)
+    hours = dashboard.year_section(dashboard.dashboard_year_documents(current), "hourly_patterns")
+    flat = metrics.hourly_patterns(cleaning.clean_trips(tables.trip_records(spark, data_dir("sf0.001"))))
+    assert_same_rows(hours.collect(), flat.collect())
