@@ -154,3 +154,32 @@ def test_backfill_isolates_a_missing_month(spark, workdir):
     assert status == {1: "success", 2: "failed", 3: "success"}
     months = sorted(r.src_month for r in clean_store.scan_clean(spark, Workspace(ws_root).clean).collect())
     assert months == [1, 3]
+
+
+def test_rewrite_month_twice_gives_the_clean_trips(spark, workdir):
+    from farelight.plans import batch, trips
+    from tests.conftest import data_dir
+
+    folder = data_dir("sf0.001")
+    direct = trips.clean_trips(spark, folder)
+    expected = sorted(map(tuple, direct.collect()), key=repr)
+    for _ in range(2):
+        table = batch.rewrite_clean_month(spark, folder, 2024, 1, workspace=workdir)
+        assert sorted(map(tuple, table.collect()), key=repr) == expected
+
+
+def test_clean_month_publishes_its_quality_report(spark, workdir):
+    from farelight.plans import batch
+    from tests.conftest import data_dir
+
+    folder = data_dir("sf0.001")
+    run = batch.run_clean_month(spark, folder, 2024, 3, workspace=workdir, generated_at="2025-01-01T00:00:00")
+    status = run.status.first()
+    stored = document_store.quality_documents(document_store.current_documents(
+        document_store.published_documents(spark, Workspace(workdir).documents))).collect()
+    assert [(r.year, r.month) for r in stored] == [(2024, 3)]
+    report = batch.monthly_quality_reports(spark, folder, "2025-01-01T00:00:00",
+                                           os.path.join(workdir, "all")).where("src_month = 3 and src_year = 2024").first()
+    assert stored[0].data_quality == report.data_quality and stored[0].statistics == report.statistics
+    assert status.status == "success" and status.quality_score == report.data_quality.quality_score_percent
+    assert run.rows.count() == report.data_quality.clean_records
