@@ -1,0 +1 @@
+"""Runnable jobs: each takes a Spark session and a folder of input tables and returns a DataFrame."""

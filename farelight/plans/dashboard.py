@@ -24,13 +24,14 @@ from farelight.sources import document_store
 SUMMARY_COLUMNS = (*SUMMARY_NAMES, "year")
 
 
-def _current(spark: SparkSession, folder: str) -> DataFrame:
+def current_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Current version of every stored document of ``folder``'s document store, kind and parse flag."""
     return document_store.current_documents(tables.analysis_docs(spark, folder))
 
 
 def current_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Current version of every stored document, its kind and whether its body parses."""
-    return _current(spark, folder).orderBy("doc_key")
+    return current_versions(spark, folder).orderBy("doc_key")
 
 
 def index_summaries(current: DataFrame) -> DataFrame:
@@ -55,11 +56,11 @@ def year_section(docs: DataFrame, section: str) -> DataFrame:
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """The current index as one row per yearly summary, values as stored."""
-    return index_summaries(_current(spark, folder)).orderBy("year")
+    return index_summaries(current_versions(spark, folder)).orderBy("year")
 
 
 def _stored_years(spark: SparkSession, folder: str, year: int | None) -> DataFrame:
-    docs = document_store.year_documents(_current(spark, folder))
+    docs = document_store.year_documents(current_versions(spark, folder))
     docs = docs.withColumn("year", F.coalesce(F.col("year"), F.col("key_year")))
     return docs.where(F.col("year") == F.lit(int(year))) if year is not None else docs
 
@@ -91,28 +92,28 @@ def read_year_weekday_patterns(spark: SparkSession, folder: str, year: int | Non
 
 def read_quality_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Published monthly quality reports as one row per month."""
-    docs = document_store.quality_documents(_current(spark, folder))
+    docs = document_store.quality_documents(current_versions(spark, folder))
     return (docs.select("dataset", "year", "month", "timestamp", "data_quality.*", "statistics.*")
             .orderBy("dataset", "year", "month"))
 
 
 def overall_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Headline figures over the indexed years, with the index's own year count."""
-    yearly = index_summaries(_current(spark, folder))
+    yearly = index_summaries(current_versions(spark, folder))
     return insights.overall_kpis(yearly, by=("total_years",), years_column="total_years")
 
 
 def flat_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Each indexed year's totals spread evenly over twelve months."""
-    return insights.flat_monthly_trend(index_summaries(_current(spark, folder))).orderBy("year", "month")
+    return insights.flat_monthly_trend(index_summaries(current_versions(spark, folder))).orderBy("year", "month")
 
 
 def _dashboard_dow(spark: SparkSession, folder: str) -> DataFrame:
-    return year_section(dashboard_year_documents(_current(spark, folder)), "day_of_week_patterns")
+    return year_section(dashboard_year_documents(current_versions(spark, folder)), "day_of_week_patterns")
 
 
 def _dashboard_hourly(spark: SparkSession, folder: str) -> DataFrame:
-    return year_section(dashboard_year_documents(_current(spark, folder)), "hourly_patterns")
+    return year_section(dashboard_year_documents(current_versions(spark, folder)), "hourly_patterns")
 
 
 def day_of_week_revenue(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,7 +151,7 @@ def highest_fare_hour(spark: SparkSession, folder: str) -> DataFrame:
 
 def available_years(spark: SparkSession, folder: str) -> DataFrame:
     """Years the dashboard offers, ascending, the latest as the default."""
-    return insights.available_years(index_summaries(_current(spark, folder))).orderBy("year")
+    return insights.available_years(index_summaries(current_versions(spark, folder))).orderBy("year")
 
 
 def rebuild_index(current: DataFrame, generated_at: str | None = None) -> DataFrame:
@@ -171,7 +172,7 @@ def rebuild_index_from_documents(spark: SparkSession, folder: str, workspace: st
                                  generated_at: str | None = None) -> DataFrame:
     """Rebuild the index from the current year documents and publish it in place of the stale one."""
     ws = Workspace.resolve(spark, "rebuild-index", workspace)
-    rebuilt = rebuild_index(_current(spark, folder))
+    rebuilt = rebuild_index(current_versions(spark, folder))
     path = f"{ws.run_folder('index')}/index"
     rebuilt.write.mode("overwrite").parquet(path)
     rebuilt = spark.read.parquet(path)
@@ -182,12 +183,12 @@ def rebuild_index_from_documents(spark: SparkSession, folder: str, workspace: st
 
 def yearly_report(spark: SparkSession, folder: str) -> DataFrame:
     """Formatted yearly table of the indexed years."""
-    return reports.yearly_report(index_summaries(_current(spark, folder))).orderBy("year")
+    return reports.yearly_report(index_summaries(current_versions(spark, folder))).orderBy("year")
 
 
 def home_yearly_report(spark: SparkSession, folder: str) -> DataFrame:
     """Formatted per-year figures of the home page."""
-    return reports.home_yearly_report(index_summaries(_current(spark, folder))).orderBy("year")
+    return reports.home_yearly_report(index_summaries(current_versions(spark, folder))).orderBy("year")
 
 
 def hourly_report(spark: SparkSession, folder: str) -> DataFrame:

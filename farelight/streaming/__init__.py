@@ -1,0 +1 @@
+"""Structured Streaming jobs: incremental cleaning of landed monthly files."""

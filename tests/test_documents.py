@@ -85,3 +85,42 @@ def test_dashboard_reads_published_documents(spark, workdir):
     hours = dashboard.year_section(dashboard.dashboard_year_documents(current), "hourly_patterns")
     flat = metrics.hourly_patterns(cleaning.clean_trips(tables.trip_records(spark, data_dir("sf0.001"))))
     assert_same_rows(hours.collect(), flat.collect())
+
+
+def test_rebuilt_index_equals_a_plain_python_rebuild(spark):
+    import json
+
+    from farelight.plans import dashboard
+
+    folder = data_dir("sf0.01")
+    rebuilt = dashboard.rebuild_index(dashboard.current_versions(spark, folder)).first()
+    latest = {}
+    for r in tables.analysis_docs(spark, folder).collect():
+        if r.doc_key not in latest or r.written_at > latest[r.doc_key].written_at:
+            latest[r.doc_key] = r
+    docs = []
+    for key, r in latest.items():
+        if not (key.startswith("analysis-results/by-year/") and key.endswith("_analysis.json")):
+            continue
+        try:
+            body = json.loads(r.body)
+        except ValueError:
+            continue
+        docs.append(body)
+    docs.sort(key=lambda d: d["year"])
+    assert rebuilt.total_years == len(docs)
+    assert rebuilt.years_analyzed == [d["year"] for d in docs]
+    for got, doc in zip(rebuilt.yearly_summaries, docs):
+        assert got.total_trips == doc["summary"]["total_trips"]
+        assert got.avg_tips == doc["summary"].get("avg_tips")
+
+
+def test_quality_reports_flatten_to_score_and_statistics(spark):
+    folder = data_dir("sf0.01")
+    raw = tables.trip_records(spark, folder)
+    reports = quality.quality_report(raw, "t").select("src_year", "src_month", "data_quality.*",
+                                                      "statistics.*")
+    score = quality.quality_score(raw)
+    stats = quality.quality_statistics(raw)
+    joined = score.join(stats, ["src_year", "src_month"])
+    assert_same_rows(reports.collect(), joined.select(*reports.columns).collect())
