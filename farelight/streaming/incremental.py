@@ -17,7 +17,6 @@ again by the stream; rerun its month with a backfill.
 from __future__ import annotations
 
 import logging
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,16 +41,6 @@ BATCH_LOG_SCHEMA = T.StructType([
 ])
 
 
-_HIVE_PERIOD = re.compile(r"src_year=(\d+)/src_month=(\d+)/")
-_PATH_PERIOD = re.compile(r"/(\d{4})/(\d{1,2})\.parquet")
-
-
-def file_period(path: str) -> tuple[int | None, int | None]:
-    """Source year and month of a landed file, from its folder names or ``.../YYYY/MM.parquet``."""
-    m = _HIVE_PERIOD.search(path) or _PATH_PERIOD.search(path)
-    return (int(m.group(1)), int(m.group(2))) if m else (None, None)
-
-
 @dataclass(frozen=True)
 class IncrementalRun:
     """Result of draining the stream: the ``batches`` log and the clean table's ``rows``."""
@@ -87,30 +76,18 @@ def incremental_clean(spark: SparkSession, landing: str, workspace: str | Worksp
 
     def process(batch: DataFrame, batch_id: int) -> None:
         try:
-            files = sorted(r[0] for r in batch.select("_file").distinct().collect())
+            status = clean_periods(batch.drop("_file"), ws, None, stamp)
+            files = batch.select(F.col("_file").alias("file"), SRC_YEAR, SRC_MONTH).distinct()
+            entries = files.join(status, [SRC_YEAR, SRC_MONTH], "left").select(
+                F.lit(int(batch_id)).cast("bigint").alias("batch_id"), "file", SRC_YEAR, SRC_MONTH,
+                F.coalesce(F.col("status"), F.lit("failed")).alias("status"),
+                F.when(F.col("status").isNull(), F.lit("month not cleaned")).otherwise(F.col("error"))
+                .alias("error"))
+            entries.write.mode("append").parquet(batch_log)
         except Exception as err:
-            log.warning("micro-batch %d could not be read: %s", batch_id, err)
+            log.warning("micro-batch %d could not be cleaned: %s", batch_id, err)
             spark.createDataFrame([(int(batch_id), None, None, None, "failed", f"{type(err).__name__}: {err}"[:2000])],
                                   BATCH_LOG_SCHEMA).write.mode("append").parquet(batch_log)
-            return
-        if not files:
-            return
-        try:
-            status = {(r[SRC_YEAR], r[SRC_MONTH]): r
-                      for r in clean_periods(batch.drop("_file"), ws, None, stamp).collect()}
-            failure = None
-        except Exception as err:
-            status, failure = {}, f"{type(err).__name__}: {err}"[:2000]
-        entries = []
-        for f in files:
-            year, month = file_period(f)
-            s = status.get((year, month))
-            state = s["status"] if s is not None else "failed"
-            error = s["error"] if s is not None else (failure or "month not cleaned")
-            entries.append((int(batch_id), f, year, month, state, error))
-            if state != "success":
-                log.warning("file %s was not cleaned: %s", f, error)
-        spark.createDataFrame(entries, BATCH_LOG_SCHEMA).write.mode("append").parquet(batch_log)
 
     query = (raw_file_stream(spark, landing, batch_size, min_bytes).writeStream
              .foreachBatch(process)
