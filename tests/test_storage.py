@@ -183,3 +183,14 @@ def test_clean_month_publishes_its_quality_report(spark, workdir):
     assert stored[0].data_quality == report.data_quality and stored[0].statistics == report.statistics
     assert status.status == "success" and status.quality_score == report.data_quality.quality_score_percent
     assert run.rows.count() == report.data_quality.clean_records
+
+
+def test_clean_month_without_raw_rows_fails_and_writes_nothing(spark, workdir):
+    from farelight.plans import batch
+    from tests.conftest import data_dir
+
+    run = batch.run_clean_month(spark, data_dir("sf0.001"), 2019, 1, workspace=workdir)
+    s = run.status.first()
+    assert (s.status, s.quality_score) == ("failed", None) and s.error
+    assert run.rows.count() == 0
+    assert clean_store.scan_clean(spark, Workspace(workdir).clean).count() == 0
