@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelight.functions.calendar import day_name
+from farelight.functions.rules import is_valid_trip
 from farelight.operators.cube import (
     COUNT_PARTS, PICKUP_DOW, PICKUP_HOUR, PICKUP_MONTH, SUM_PARTS, trip_cube,
 )
@@ -87,15 +88,16 @@ def year_analysis(trips: DataFrame, timestamp: str) -> DataFrame:
     """Year documents: ``year``, ``timestamp``, ``summary`` (with ``year``), ``monthly_metrics``,
     ``hourly_patterns`` and ``day_of_week_patterns``, for every source year at once.
 
-    ``trips`` may be raw or clean: only rows that pass the validity rules count.
+    ``trips`` may be raw or clean: only rows that pass the validity rules count,
+    and the rules are applied as a filter first so that they reach the scan.
     """
-    return year_documents_from_cube(trip_cube(trips), timestamp)
+    return year_documents_from_cube(trip_cube(trips.where(is_valid_trip())), timestamp)
 
 
 def month_analysis(trips: DataFrame, timestamp: str) -> DataFrame:
     """Month documents: ``year``, ``month``, ``timestamp``, ``summary`` (no ``year``),
     ``hourly_patterns`` and ``day_of_week_patterns``, for every source month at once."""
-    return month_documents_from_cube(trip_cube(trips), timestamp)
+    return month_documents_from_cube(trip_cube(trips.where(is_valid_trip())), timestamp)
 
 
 def analysis_index(yearly: DataFrame, timestamp: str) -> DataFrame:
