@@ -81,11 +81,12 @@ def read_trip_files(spark: SparkSession, path: str, add_missing: bool = True) ->
     return conform_trips(with_source_period(spark.read.parquet(path)), add_missing=add_missing)
 
 
-def scan_raw(spark: SparkSession, paths: Sequence[str],
+def scan_raw(spark: SparkSession, paths: Sequence[str | Sequence[str]],
              periods: Sequence[tuple[int, int]] | None = None, mark_sources: bool = False) -> DataFrame:
     """Raw trips of several schema versions as one frame with the canonical columns.
 
-    ``paths`` are read one by one and unioned by name; a column a version lacks
+    Each entry of ``paths`` is one schema version: a path, or a list of paths
+    that share a schema.  Versions are read one by one and unioned by name; a column a version lacks
     is null in its rows.  ``periods`` keeps only those (year, month) files,
     a filter that reaches the scan.  ``mark_sources`` adds boolean marker
     columns saying whether a row's source had ``tips`` and
@@ -93,7 +94,7 @@ def scan_raw(spark: SparkSession, paths: Sequence[str],
     """
     frames = []
     for p in paths:
-        df = with_source_period(spark.read.parquet(p))
+        df = with_source_period(spark.read.parquet(*([p] if isinstance(p, str) else p)))
         if mark_sources:
             df = df.withColumns({TIPS_MARKER: F.lit("tips" in df.columns),
                                  SHARED_MARKER: F.lit("shared_request_flag" in df.columns)})
@@ -117,7 +118,15 @@ def scan_raw_months(spark: SparkSession, root: str, periods: Sequence[tuple[int,
     can mark that month failed and go on with the others.
     """
     paths = [monthly_file_path(root, dataset, y, m) for y, m in periods]
-    return scan_raw(spark, paths)
+    return scan_raw(spark, group_by_schema(spark, paths))
+
+
+def group_by_schema(spark: SparkSession, paths: Sequence[str]) -> list[list[str]]:
+    """``paths`` grouped by file schema (one footer read per path), so each group is one scan."""
+    groups: dict[str, list[str]] = {}
+    for p in paths:
+        groups.setdefault(spark.read.parquet(p).schema.json(), []).append(p)
+    return list(groups.values())
 
 
 def period_filter(periods: Sequence[tuple[int, int]]) -> Column:

@@ -194,3 +194,17 @@ def test_clean_month_without_raw_rows_fails_and_writes_nothing(spark, workdir):
     assert (s.status, s.quality_score) == ("failed", None) and s.error
     assert run.rows.count() == 0
     assert clean_store.scan_clean(spark, Workspace(workdir).clean).count() == 0
+
+
+def test_monthly_files_of_two_schemas_are_read_in_two_scans(spark, workdir):
+    from farelight.sources.raw import group_by_schema, monthly_file_path, scan_raw_months
+
+    for month in (1, 2, 3):
+        df = frame(spark, [row(src_month=month)]).drop("src_year", "src_month", "source_file")
+        if month == 3:
+            df = df.withColumn("PULocationID", F.col("PULocationID").cast("int")).drop("tips")
+        df.coalesce(1).write.parquet(monthly_file_path(workdir, "fhvhv", 2024, month))
+    paths = [monthly_file_path(workdir, "fhvhv", 2024, m) for m in (1, 2, 3)]
+    assert [len(g) for g in group_by_schema(spark, paths)] == [2, 1]
+    rows = {r.src_month: (r.PULocationID, r.tips) for r in scan_raw_months(spark, workdir, [(2024, m) for m in (1, 2, 3)]).collect()}
+    assert rows == {1: (1, 3.0), 2: (1, 3.0), 3: (1, None)}
