@@ -208,3 +208,16 @@ def test_monthly_files_of_two_schemas_are_read_in_two_scans(spark, workdir):
     assert [len(g) for g in group_by_schema(spark, paths)] == [2, 1]
     rows = {r.src_month: (r.PULocationID, r.tips) for r in scan_raw_months(spark, workdir, [(2024, m) for m in (1, 2, 3)]).collect()}
     assert rows == {1: (1, 3.0), 2: (1, 3.0), 3: (1, None)}
+
+
+def test_stream_takes_files_of_an_older_schema(spark, workdir):
+    ws = Workspace(workdir)
+    landing = os.path.join(workdir, "landing")
+    old = (frame(spark, [row(), row(trip_miles=2.0)]).drop("src_year", "src_month", "tips", "shared_request_flag")
+           .withColumn("PULocationID", F.col("PULocationID").cast("int"))
+           .withColumn("airport_fee", F.lit(None).cast("int")))
+    old.coalesce(1).write.parquet(os.path.join(landing, "src_year=2020", "src_month=5"))
+    run = incremental_clean(spark, landing, ws, batch_size=5)
+    assert [r.status for r in run.batches.collect()] == ["success"]
+    rows = run.rows.collect()
+    assert len(rows) == 2 and {(r.src_year, r.src_month, r.tips, r.airport_fee) for r in rows} == {(2020, 5, 0.0, 0.0)}
