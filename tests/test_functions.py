@@ -38,3 +38,19 @@ def test_display_formats(spark):
                   distance_text("d"), duration_text("m"), hour_text("h"), fare_text("t")).first()
     assert tuple(r) == ("1,234,567", "$1,234.50", "$-1,234.50", "$1234.50", "3.20 mi", "18.4 min",
                         "07:00", "$2.67")
+
+
+def test_wall_clock_parts_ignore_the_session_time_zone(spark):
+    from farelight.operators import cleaning
+    from tests.rows import frame, row
+
+    # 01:50 to 03:10 across a spring clock change is 80 minutes of wall-clock time
+    trip = row(pickup_datetime=dt.datetime(2024, 3, 10, 1, 50), dropoff_datetime=dt.datetime(2024, 3, 10, 3, 10))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        r = cleaning.clean_trips(frame(spark, [trip])).select(
+            "trip_duration_minutes", F.hour("pickup_datetime").alias("h")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert (r.trip_duration_minutes, r.h) == (80.0, 1)
