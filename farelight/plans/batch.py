@@ -272,6 +272,17 @@ def analyze_all_months(spark: SparkSession, folder: str, generated_at: str | Non
     return _month_documents(spark, tables.trip_records(spark, folder), ws, generated_at)
 
 
+def analyze_year(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR, generated_at: str | None = None,
+                 workspace: str | None = None) -> DataFrame:
+    """Year analysis document of one source year, published under its key (other years untouched)."""
+    ws = Workspace.resolve(spark, "analyze-year", workspace)
+    raw = tables.trip_records(spark, folder).where(F.col(SRC_YEAR) == F.lit(int(year)))
+    docs = materialize(analysis.year_analysis(raw, generated_at or now_iso()),
+                       f"{ws.run_folder('year-docs')}/documents")
+    document_store.write_year_documents(docs, ws.documents)
+    return docs
+
+
 def analysis_index(spark: SparkSession, folder: str, generated_at: str | None = None,
                    workspace: str | None = None) -> DataFrame:
     """Index of analysed years from the current yearly summaries, published as the index document."""

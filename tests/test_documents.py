@@ -124,3 +124,11 @@ def test_quality_reports_flatten_to_score_and_statistics(spark):
     stats = quality.quality_statistics(raw)
     joined = score.join(stats, ["src_year", "src_month"])
     assert_same_rows(reports.collect(), joined.select(*reports.columns).collect())
+
+
+def test_one_year_document_equals_that_year_of_all(spark, workdir):
+    from farelight.plans import batch
+
+    one = batch.analyze_year(spark, data_dir("sf0.01"), 2023, "t", workdir).collect()
+    everything = analysis.year_analysis(_raw(spark), "t").where("year = 2023").collect()
+    assert len(one) == 1 and one == everything
