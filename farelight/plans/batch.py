@@ -50,9 +50,10 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _status_from(expected: DataFrame, aggregates: DataFrame) -> DataFrame:
+def _status_from(expected: DataFrame | None, aggregates: DataFrame) -> DataFrame:
     counts = aggregates.select(*PERIOD_COLUMNS, "_raw", "_n")
-    joined = expected.select(*PERIOD_COLUMNS).join(counts, list(PERIOD_COLUMNS), "left")
+    joined = (counts if expected is None
+              else expected.select(*PERIOD_COLUMNS).join(counts, list(PERIOD_COLUMNS), "left"))
     ok = F.coalesce(F.col("_raw"), F.lit(0)) > 0
     score = round2(F.try_divide(F.col("_n").cast("double"), F.col("_raw").cast("double")) * F.lit(100.0))
     message = F.format_string("no raw rows in the source file of %04d-%02d", F.col(SRC_YEAR), F.col(SRC_MONTH))
@@ -75,8 +76,6 @@ def _clean_together(raw: DataFrame, ws: Workspace, expected: DataFrame | None,
     clean_store.empty_months(spark, ws.clean, emptied)
     document_store.write_quality_reports(
         quality.quality_report_from(present, generated_at), ws.documents)
-    if expected is None:
-        expected = aggregates.select(*PERIOD_COLUMNS)
     return _status_from(expected, aggregates)
 
 
