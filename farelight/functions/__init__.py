@@ -1,6 +1,8 @@
 """Column expressions shared by the operators: rounding, calendar parts, validity rules, display formats."""
 
-from farelight.functions.calendar import DAY_NAMES, day_name, day_of_week, hour_of_day, month_of_year
+from farelight.functions.calendar import (
+    DAY_NAMES, calendar_parts, day_name, day_of_week, hour_of_day, month_of_year,
+)
 from farelight.functions.formats import (
     count_text, currency_text, distance_text, duration_text, fare_text, hour_text,
 )
@@ -10,7 +12,7 @@ from farelight.functions.rules import (
 )
 
 __all__ = [
-    "DAY_NAMES", "day_name", "day_of_week", "hour_of_day", "month_of_year",
+    "DAY_NAMES", "calendar_parts", "day_name", "day_of_week", "hour_of_day", "month_of_year",
     "count_text", "currency_text", "distance_text", "duration_text", "fare_text", "hour_text",
     "exact_mean", "exact_total", "round2", "scaled_units",
     "TripLimits", "has_critical_fields", "in_time_order", "in_value_ranges", "is_valid_trip",

@@ -24,6 +24,11 @@ def day_of_week(ts: Column | str) -> Column:
     return F.dayofweek(ts)
 
 
+def calendar_parts(ts: Column | str) -> tuple[Column, Column, Column]:
+    """Month 1-12, hour 0-23 and day of week 1-7 (Sunday first) of a wall-clock timestamp."""
+    return month_of_year(ts), hour_of_day(ts), day_of_week(ts)
+
+
 def day_name(dow: Column | str, names: tuple[str, ...] = DAY_NAMES) -> Column:
     """Name of day_of_week ``dow`` (1 = first name); null outside 1-7."""
     dow = F.col(dow) if isinstance(dow, str) else dow

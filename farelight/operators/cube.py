@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelight.functions.calendar import day_of_week, hour_of_day, month_of_year
+from farelight.functions.calendar import calendar_parts
 from farelight.functions.rules import (
     DEFAULT_LIMITS, TripLimits, has_critical_fields, in_time_order, in_value_ranges, strict,
 )
@@ -51,11 +51,9 @@ def trip_cube(raw: DataFrame, limits: TripLimits = DEFAULT_LIMITS) -> DataFrame:
         shared = (F.coalesce(flag, F.lit(False)) if dict(raw.dtypes)[SHARED_FLAG] == "boolean"
                   else flag.eqNullSafe("Y"))
         parts.append(F.count_if(valid & shared).alias("_shared"))
+    month, hour, dow = calendar_parts(PICKUP)
     return raw.groupBy(
-        SRC_YEAR, SRC_MONTH,
-        month_of_year(PICKUP).alias(PICKUP_MONTH),
-        hour_of_day(PICKUP).alias(PICKUP_HOUR),
-        day_of_week(PICKUP).alias(PICKUP_DOW),
+        SRC_YEAR, SRC_MONTH, month.alias(PICKUP_MONTH), hour.alias(PICKUP_HOUR), dow.alias(PICKUP_DOW),
     ).agg(*parts)
 
 

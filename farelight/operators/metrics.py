@@ -128,6 +128,13 @@ class PatternMeasures:
         ]
 
 
+def optional_measures(df: DataFrame) -> tuple[str, ...]:
+    """The optional summary measures a frame supports: tips measures need ``tips``, shared
+    measures need ``shared_request_flag``."""
+    m = SummaryMeasures.for_frame(df)
+    return tuple(n for n in m.names if n in TIPS_MEASURES + SHARED_MEASURES)
+
+
 def trip_summary(clean: DataFrame, by: Sequence[str] = (SRC_YEAR,),
                  measures: SummaryMeasures | None = None) -> DataFrame:
     """Summary measures per group of ``by`` (keys last); with no ``by``, one row over everything."""

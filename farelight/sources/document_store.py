@@ -141,6 +141,13 @@ def write_quality_reports(reports: DataFrame, root: str, dataset: str = "fhvhv")
     _write_keyed(keyed, f"{root}/quality-reports/{dataset}")
 
 
+def write_documents(docs: DataFrame, root: str, kind: str) -> None:
+    """Store documents of one ``kind`` (``year``, ``month``, ``index`` or ``quality``) under ``root``."""
+    writers = {"year": write_year_documents, "month": write_month_documents,
+               "index": write_index_document, "quality": write_quality_reports}
+    writers[kind](docs, root)
+
+
 def published_documents(spark: SparkSession, root: str) -> DataFrame:
     """Documents published under ``root`` as a document store: ``doc_key``, ``written_at``, ``body``."""
     files = (spark.read.option("recursiveFileLookup", "true").option("wholetext", "true")

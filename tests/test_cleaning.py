@@ -97,3 +97,9 @@ def test_overall_summary_of_no_rows(spark):
     assert (s.total_trips, s.shared_trips) == (0, 0)
     assert all(v is None for v in (s.total_revenue, s.avg_fare, s.avg_distance, s.avg_duration,
                                    s.total_tips, s.avg_tips, s.shared_trip_rate))
+
+
+def test_optional_measures_follow_columns(spark, raw):
+    assert metrics.optional_measures(raw) == ("total_tips", "avg_tips", "shared_trips", "shared_trip_rate")
+    assert metrics.optional_measures(raw.drop("tips")) == ("shared_trips", "shared_trip_rate")
+    assert metrics.optional_measures(raw.drop("tips", "shared_request_flag")) == ()
