@@ -1,10 +1,12 @@
-"""Command line for spark-submit: clean months, publish documents, audit landing, run the stream.
+"""Command line: clean months, publish documents, audit landing, run the stream.
 
-    spark-submit -m farelight clean   --tables DIR --workspace DIR [--month 2024-01]
-    spark-submit -m farelight backfill --raw DIR --workspace DIR [--first 2021-01 --last 2025-12]
-    spark-submit -m farelight publish --tables DIR --workspace DIR
-    spark-submit -m farelight audit   --tables DIR [--force]
-    spark-submit -m farelight stream  --landing DIR --workspace DIR [--batch-size 5]
+    python -m farelight clean    --tables DIR --workspace DIR [--month 2024-01]
+    python -m farelight backfill --raw DIR --workspace DIR [--first 2021-01 --last 2025-12]
+    python -m farelight publish  --tables DIR --workspace DIR
+    python -m farelight audit    --tables DIR [--force]
+    python -m farelight stream   --landing DIR --workspace DIR [--batch-size 5]
+
+On a cluster: ``spark-submit --py-files farelight.zip farelight/cli.py clean ...``.
 
 Each command prints its small result table (month statuses, the audit) and
 exits with status 1 when a month failed.
