@@ -4,7 +4,7 @@
     python -m farelight backfill --raw DIR --workspace DIR [--first 2021-01 --last 2025-12]
     python -m farelight publish  --tables DIR --workspace DIR
     python -m farelight audit    --tables DIR [--force]
-    python -m farelight stream   --landing DIR --workspace DIR [--batch-size 5]
+    python -m farelight stream   --landing DIR --workspace DIR [--batch-size 5] [--every '5 minutes']
 
 On a cluster: ``spark-submit --py-files farelight.zip farelight/cli.py clean ...``.
 
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 
 from farelight.plans import batch, landing
 from farelight.session import build_session
-from farelight.streaming.incremental import incremental_clean
+from farelight.streaming.incremental import incremental_clean, start_incremental_clean
 
 
 def _period(text: str) -> tuple[int, int]:
@@ -60,6 +60,7 @@ def main(argv: list[str] | None = None) -> int:
     stream.add_argument("--workspace", required=True)
     stream.add_argument("--batch-size", type=int, default=5)
     stream.add_argument("--min-bytes", type=int, default=0)
+    stream.add_argument("--every", help="keep running, one micro-batch per interval (e.g. '5 minutes')")
     args = parser.parse_args(argv)
 
     spark = build_session(f"farelight-{args.command}")
@@ -77,6 +78,10 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "audit":
         landing.landing_audit(spark, args.tables, force=args.force).show(1000, truncate=False)
         return 0
+    if args.every:
+        start_incremental_clean(spark, args.landing, args.workspace, args.batch_size, args.min_bytes,
+                                every=args.every).awaitTermination()
+        return 0
     run = incremental_clean(spark, args.landing, args.workspace, args.batch_size, args.min_bytes)
     run.batches.orderBy("batch_id", "file").show(1000, truncate=False)
     return 1 if run.batches.where("status != 'success'").count() else 0

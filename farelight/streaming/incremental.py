@@ -20,6 +20,7 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -65,16 +66,29 @@ def raw_file_stream(spark: SparkSession, landing: str, batch_size: int = 5, min_
     })
 
 
-def incremental_clean(spark: SparkSession, landing: str, workspace: str | Workspace,
-                      batch_size: int = 5, min_bytes: int = 0, generated_at: str | None = None,
-                      checkpoint: str | None = None) -> IncrementalRun:
-    """Clean every file landed under ``landing`` that earlier runs did not take; return when drained."""
-    ws = workspace if isinstance(workspace, Workspace) else Workspace(workspace.rstrip("/"))
+def _workspace(workspace: str | Workspace) -> Workspace:
+    return workspace if isinstance(workspace, Workspace) else Workspace(workspace.rstrip("/"))
+
+
+def _batch_log(ws: Workspace) -> str:
+    return f"{ws.state}/incremental/batches"
+
+
+def start_incremental_clean(spark: SparkSession, landing: str, workspace: str | Workspace,
+                            batch_size: int = 5, min_bytes: int = 0, generated_at: str | None = None,
+                            checkpoint: str | None = None, every: str | None = "1 minute") -> StreamingQuery:
+    """Start the cleaning stream over ``landing``: a new micro-batch every ``every`` (a processing-time
+    interval), or, with ``every=None``, until the files present now are drained.
+
+    The returned query can be stopped at any point; starting again with the same workspace
+    resumes after the last committed micro-batch.
+    """
+    ws = _workspace(workspace)
     checkpoint = checkpoint or f"{ws.state}/incremental/checkpoint"
-    batch_log = f"{ws.state}/incremental/batches"
-    stamp = generated_at or now_iso()
+    batch_log = _batch_log(ws)
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        stamp = generated_at or now_iso()
         try:
             status = clean_periods(batch.drop("_file"), ws, None, stamp)
             files = batch.select(F.col("_file").alias("file"), SRC_YEAR, SRC_MONTH).distinct()
@@ -89,14 +103,21 @@ def incremental_clean(spark: SparkSession, landing: str, workspace: str | Worksp
             spark.createDataFrame([(int(batch_id), None, None, None, "failed", f"{type(err).__name__}: {err}"[:2000])],
                                   BATCH_LOG_SCHEMA).write.mode("append").parquet(batch_log)
 
-    query = (raw_file_stream(spark, landing, batch_size, min_bytes).writeStream
-             .foreachBatch(process)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True)
-             .start())
+    writer = (raw_file_stream(spark, landing, batch_size, min_bytes).writeStream
+              .foreachBatch(process)
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
+    return writer.start()
+
+
+def incremental_clean(spark: SparkSession, landing: str, workspace: str | Workspace,
+                      batch_size: int = 5, min_bytes: int = 0, generated_at: str | None = None,
+                      checkpoint: str | None = None) -> IncrementalRun:
+    """Clean every file landed under ``landing`` that earlier runs did not take; return when drained."""
+    ws = _workspace(workspace)
+    query = start_incremental_clean(spark, landing, ws, batch_size, min_bytes, generated_at, checkpoint, None)
     query.awaitTermination()
-    batches = read_batch_log(spark, batch_log)
-    return IncrementalRun(batches, clean_store.scan_clean(spark, ws.clean))
+    return IncrementalRun(read_batch_log(spark, _batch_log(ws)), clean_store.scan_clean(spark, ws.clean))
 
 
 def read_batch_log(spark: SparkSession, batch_log: str) -> DataFrame:

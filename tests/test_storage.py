@@ -221,3 +221,27 @@ def test_stream_takes_files_of_an_older_schema(spark, workdir):
     assert [r.status for r in run.batches.collect()] == ["success"]
     rows = run.rows.collect()
     assert len(rows) == 2 and {(r.src_year, r.src_month, r.tips, r.airport_fee) for r in rows} == {(2020, 5, 0.0, 0.0)}
+
+
+def test_stream_stopped_between_batches_resumes_without_repeats(spark, workdir):
+    import time
+
+    from farelight.streaming.incremental import start_incremental_clean
+
+    ws = Workspace(workdir)
+    landing = os.path.join(workdir, "landing")
+    for month in (1, 2, 3, 4):
+        rows = [row(src_month=month, pickup_datetime=dt.datetime(2024, month, 3, 8),
+                    dropoff_datetime=dt.datetime(2024, month, 3, 9))]
+        (frame(spark, rows).drop("src_year", "src_month").coalesce(1).write
+         .parquet(os.path.join(landing, "src_year=2024", f"src_month={month}")))
+    query = start_incremental_clean(spark, landing, ws, batch_size=1, every="2 seconds")
+    deadline = time.time() + 120
+    while time.time() < deadline and (query.lastProgress is None or query.lastProgress["batchId"] < 0):
+        time.sleep(0.5)
+    query.stop()
+    first = {r.file for r in incremental_clean(spark, landing, ws, batch_size=1).batches.collect()}
+    run = incremental_clean(spark, landing, ws, batch_size=1)
+    logged = [r.file for r in run.batches.collect()]
+    assert len(logged) == len(set(logged)) == 4 and set(logged) == first
+    assert sorted(r.src_month for r in run.rows.collect()) == [1, 2, 3, 4]
