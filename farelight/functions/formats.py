@@ -44,6 +44,11 @@ def duration_text(c: Column | str) -> Column:
     return F.concat(_pattern(c, "0.0"), F.lit(" min"))
 
 
+def percentage_text(c: Column | str) -> Column:
+    """Percent with one decimal: ``12.3%``."""
+    return F.concat(_pattern(c, "0.0"), F.lit("%"))
+
+
 def hour_text(c: Column | str) -> Column:
     """Hour as two digits and ``:00``: ``07:00``."""
     c = _col(c)

@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from farelight.functions import (
-    count_text, currency_text, day_name, distance_text, duration_text, fare_text, hour_text, round2,
+    count_text, currency_text, day_name, distance_text, duration_text, fare_text, hour_text,
+    percentage_text, round2,
 )
 
 
@@ -54,3 +55,8 @@ def test_wall_clock_parts_ignore_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert (r.trip_duration_minutes, r.h) == (80.0, 1)
+
+
+def test_percentage_text(spark):
+    df = spark.createDataFrame([(12.34,), (43.478,)], "p double")
+    assert [r[0] for r in df.select(percentage_text("p")).collect()] == ["12.3%", "43.5%"]
