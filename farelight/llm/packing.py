@@ -88,17 +88,19 @@ def _chunk_ids(definition: str) -> ChunkCache:
     tokenizer.no_padding()
     width = _width(tokenizer.get_vocab_size())
 
-    def encode_words(words: list[str]) -> list[bytes]:
-        encoded = tokenizer.encode(" ".join(words), add_special_tokens=False)
+    def encode_words(missing: list[str]) -> list[bytes]:
+        encoded = tokenizer.encode(" ".join(missing), add_special_tokens=False)
         ids, word_of = np.array(encoded.ids, width).tobytes(), np.array(encoded.word_ids)
         cuts = [0, *((np.flatnonzero(np.diff(word_of)) + 1) * np.dtype(width).itemsize).tolist(), len(ids)]
         return [ids[start:end] for start, end in zip(cuts, cuts[1:])]
 
+    words = ChunkCache(encode_words)
+
     def encode(missing: list[str]) -> Iterator[bytes]:
         # A word of letters is one unit to the tokenizer, and so is a full stop or comma after it.
         cut = [(c[:-1], c[-1]) if c[-1] in ".," else (c, "") for c in missing]
         letters = list({word for word, _ in cut if word.isalpha() and word.lower().isalpha()})
-        ids = dict(zip(letters, encode_words(letters), strict=True)) if letters else {}
+        ids = dict(zip(letters, words.values([letters])[0]))
         others = [c for c, (word, _) in zip(missing, cut) if word not in ids]
         rest = iter(tokenizer.encode_batch_fast([".", ",", *others], add_special_tokens=False))
         after = {mark: np.array(next(rest).ids, width).tobytes() for mark in ".,"} | {"": b""}

@@ -29,6 +29,14 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, or a longer one if the table has such a column already."""
+    taken = {column.lower() for column in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def spaced_chunks(text: str) -> list[str]:
     """The text in pieces of white space and the word after it; joined, they are the text."""
     return _SPACED_CHUNK.findall(text)
@@ -61,7 +69,7 @@ class ChunkCache:
     not used lately, so one Python worker's memory is bounded.
     """
 
-    def __init__(self, compute: Callable[[list], Iterable], limit: int = 250_000):
+    def __init__(self, compute: Callable[[list], Iterable], limit: int = 400_000):
         self._compute, self._limit = compute, limit
         self._recent: dict = {}
         self._older: dict = {}
@@ -72,9 +80,9 @@ class ChunkCache:
         missing = seen.difference(self._recent)
         if missing and len(self._recent) + len(missing) > self._limit:
             self._older, self._recent, missing = self._recent, {}, seen
-        kept = missing.intersection(self._older)
-        self._recent.update((chunk, self._older[chunk]) for chunk in kept)
-        new = list(missing - kept)
+        older = self._older
+        self._recent.update((chunk, older[chunk]) for chunk in missing if chunk in older)
+        new = [chunk for chunk in missing if chunk not in older]
         if new:
             self._recent.update(zip(new, self._compute(new)))
         get = self._recent.__getitem__
