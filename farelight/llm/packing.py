@@ -80,13 +80,31 @@ def curve_keys(id_lists: list[np.ndarray]) -> np.ndarray:
     return hilbert_keys((shares * (1 << CURVE_BITS)).astype(np.int64), CURVE_BITS)
 
 
+def read_definition(tokenizer_file: str) -> str:
+    """A tokenizer's definition, from a file that the driver can read."""
+    with open(tokenizer_file, encoding="utf-8") as file:
+        return file.read()
+
+
+def id_width(definition: str) -> str:
+    """Little-endian type that holds every id of a tokenizer."""
+    return "<u2" if vocabulary_size(definition) <= 1 << 16 else "<u4"
+
+
+@lru_cache(maxsize=2)
+def vocabulary_size(definition: str) -> int:
+    """Ids that a tokenizer may give."""
+    return Tokenizer.from_str(definition).get_vocab_size()
+
+
 @lru_cache(maxsize=2)
-def _chunk_ids(definition: str) -> ChunkCache:
+def chunk_ids(definition: str) -> ChunkCache:
+    """Packed ids of chunks of text between white space, of type ``id_width``."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    width = _width(tokenizer.get_vocab_size())
+    width = id_width(definition)
 
     def encode_words(missing: list[str]) -> list[bytes]:
         encoded = tokenizer.encode(" ".join(missing), add_special_tokens=False)
@@ -109,24 +127,17 @@ def _chunk_ids(definition: str) -> ChunkCache:
     return ChunkCache(encode)
 
 
-def _width(vocabulary: int) -> str:
-    """Little-endian type that holds every id of a vocabulary."""
-    return "<u2" if vocabulary <= 1 << 16 else "<u4"
-
-
 def token_table(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
     """``doc_id``, ``curve_key`` and packed ``ids`` of every whole text, each ended by ``end_id``.
 
     The tokenizer must split at white space before it merges, as word-level
     BPE does, since every run of other characters is encoded once by itself.
     """
-    with open(tokenizer_file, encoding="utf-8") as file:
-        definition = file.read()
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
-    width = _width(Tokenizer.from_str(definition).get_vocab_size())
+    definition = read_definition(tokenizer_file)
+    shared, width = docs.sparkSession.sparkContext.broadcast(definition), id_width(definition)
 
     def run(batches):
-        cache, end = _chunk_ids(shared.value), np.array([end_id], width).tobytes()
+        cache, end = chunk_ids(shared.value), np.array([end_id], width).tobytes()
         for doc_ids, texts in slices(batches):
             ids = [b"".join(parts) + end for parts in cache.values(list(map(chunks, texts)))]
             keys = curve_keys([np.frombuffer(x, width) for x in ids])
@@ -188,8 +199,7 @@ def _packed(docs: DataFrame, tokenizer_file: str, length: int, end_id: int, fiel
     spark = docs.sparkSession
     folder = f"{shared_folder(spark)}/farelight/tokens-{uuid.uuid4().hex[:12]}"
     token_table(docs, tokenizer_file, end_id).write.option("compression", "zstd").parquet(folder)
-    with open(tokenizer_file, encoding="utf-8") as file:
-        width = _width(Tokenizer.from_str(file.read()).get_vocab_size())
+    width = id_width(read_definition(tokenizer_file))
     schema = f"doc_id long, start long, {fields}, doc_tokens long, sequence_id long, offset long"
 
     def rows(batches):

@@ -27,10 +27,10 @@ from farelight.plans.tables import table_path
 
 #: Labelled documents that the lexicon and the regression are learned from at most.
 TRAINING_DOCUMENTS = 20_000
-#: Terms of the lexicon at most, and the toxic documents that each needs.
-LEXICON_SIZE, LEAST_TOXIC_DOCUMENTS = 2_000, 4
+#: Terms of the lexicon at most, and the toxic documents that each needs, by number and by share.
+LEXICON_SIZE, LEAST_TOXIC_DOCUMENTS, LEAST_TOXIC_SHARE = 2_000, 4, 0.005
 #: How many times likelier a term must be in toxic documents.
-LEAST_RATIO = 10.0
+LEAST_RATIO = 20.0
 #: Words on either side of a term that count as its context.
 WINDOW = 10
 _WORD = re.compile(r"[^\W\d_]+")
@@ -38,8 +38,8 @@ _QUOTES = {'"': '"', "“": "”", "„": "“", "«": "»"}
 
 
 def allowed_edits(length: int) -> int:
-    """Edits by which a word may differ from a term of ``length`` letters."""
-    return 0 if length < 5 else 1 if length < 9 else 2
+    """Edits by which a word may differ from a term of ``length`` letters: none from short ones, which are near too many words."""
+    return int(length >= 5)
 
 
 class LexiconAutomaton:
@@ -200,10 +200,12 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
                                              ["term", "clean", "toxic"])
 
     documents = {row.toxic: row["count"] for row in sample.groupBy("toxic").count().collect()}
-    ratio = (F.col("toxic") / max(1, documents.get(1, 0))) / ((F.col("clean") + 0.5) / max(1, documents.get(0, 0)))
+    share = F.col("toxic") / max(1, documents.get(1, 0))
+    often = (F.col("toxic") >= LEAST_TOXIC_DOCUMENTS) & (share >= LEAST_TOXIC_SHARE)
+    ratio = share / ((F.col("clean") + 0.5) / max(1, documents.get(0, 0)))
     terms = (sample.mapInArrow(words, "term string, clean long, toxic long")
              .groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-             .where((F.col("toxic") >= LEAST_TOXIC_DOCUMENTS) & (ratio >= LEAST_RATIO))
+             .where(often & (ratio >= LEAST_RATIO))
              .orderBy(F.desc("toxic"), "term").limit(LEXICON_SIZE))
     lexicon = [row.term for row in terms.collect()]
     shared = spark.sparkContext.broadcast(lexicon)
