@@ -29,8 +29,15 @@ def _period(text: str) -> tuple[int, int]:
     return int(year), int(month)
 
 
+def _print(table: DataFrame) -> None:
+    """Every row of a table that the calendar bounds."""
+    print("\t".join(table.columns))
+    for row in table.toLocalIterator():
+        print("\t".join("" if value is None else str(value) for value in row))
+
+
 def _report(status: DataFrame) -> int:
-    status.show(200, truncate=False)
+    _print(status)
     return 1 if status.where("status = 'failed'").count() else 0
 
 
@@ -72,18 +79,17 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "backfill":
         return _report(batch.backfill(spark, args.raw, args.workspace, args.first, args.last, args.dataset))
     if args.command == "publish":
-        batch.publish_documents(spark, args.tables, workspace=args.workspace).select("doc_key", "written_at").show(
-            1000, truncate=False)
+        _print(batch.publish_documents(spark, args.tables, workspace=args.workspace).select("doc_key", "written_at"))
         return 0
     if args.command == "audit":
-        landing.landing_audit(spark, args.tables, force=args.force).show(1000, truncate=False)
+        _print(landing.landing_audit(spark, args.tables, force=args.force))
         return 0
     if args.every:
         start_incremental_clean(spark, args.landing, args.workspace, args.batch_size, args.min_bytes,
                                 every=args.every).awaitTermination()
         return 0
     run = incremental_clean(spark, args.landing, args.workspace, args.batch_size, args.min_bytes)
-    run.batches.orderBy("batch_id", "file").show(1000, truncate=False)
+    _print(run.batches.orderBy("batch_id", "file"))
     return 1 if run.batches.where("status != 'success'").count() else 0
 
 

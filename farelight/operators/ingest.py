@@ -28,14 +28,15 @@ def landing_path(dataset: Column, year: Column, month: Column) -> Column:
 def expected_months(spark: SparkSession, datasets: Sequence[str] = DEFAULT_DATASETS,
                     start_year: int = DEFAULT_START_YEAR, end_year: int = DEFAULT_END_YEAR) -> DataFrame:
     """One row per dataset, year and month 1-12: ``dataset_order``, ``dataset``, ``year``,
-    ``month`` and the landing ``path``."""
+    ``month``, the landing ``path`` and the ``source_name`` of the file as it is published."""
     names = F.array(*[F.lit(d) for d in datasets]) if datasets else F.array().cast("array<string>")
     base = spark.range(1).select(F.posexplode(names).alias("dataset_order", "dataset"))
     months = (base
               .withColumn("year", F.explode(F.sequence(F.lit(start_year), F.lit(end_year))))
               .withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12)))))
     return months.select("dataset_order", "dataset", F.col("year").cast("int"), F.col("month").cast("int"),
-                         landing_path(F.col("dataset"), F.col("year"), F.col("month")).alias("path"))
+                         landing_path(F.col("dataset"), F.col("year"), F.col("month")).alias("path"),
+                         F.format_string("%s_tripdata_%04d-%02d.parquet", "dataset", "year", "month").alias("source_name"))
 
 
 def expected_periods(spark: SparkSession, first: tuple[int, int], last: tuple[int, int]) -> DataFrame:
@@ -59,7 +60,7 @@ def landing_audit(expected: DataFrame, listing: DataFrame, min_bytes: int = MIN_
              .when(F.col("length") >= F.lit(min_bytes), F.lit("valid"))
              .otherwise(F.lit("too_small")))
     needs = F.lit(True) if force else (state != F.lit("valid"))
-    out = joined.select(*[c for c in expected.columns if c != "path"], "path", "length",
+    out = joined.select(*[c for c in expected.columns if c not in ("path", "source_name")], "path", "length",
                         state.alias("state"), needs.alias("needs_fetch"))
     return out
 

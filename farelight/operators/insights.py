@@ -30,8 +30,8 @@ def overall_kpis(yearly: DataFrame, by: Sequence[str] = (), years_column: str |
     """
     years = F.first(years_column) if years_column else F.count(F.lit(1))
     aggs = [
-        F.sum("total_trips").alias("total_trips"),
-        F.sum("total_revenue").alias("total_revenue"),
+        F.coalesce(F.sum("total_trips"), F.lit(0)).alias("total_trips"),
+        F.coalesce(F.sum("total_revenue"), F.lit(0.0)).alias("total_revenue"),
         years.cast("bigint").alias("_years"),
     ]
     grouped = yearly.groupBy(*by).agg(*aggs) if by else yearly.agg(*aggs)

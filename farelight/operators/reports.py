@@ -13,17 +13,6 @@ from farelight.functions.formats import (
     count_text, currency_text, distance_text, duration_text, fare_text, hour_text,
 )
 
-# Dashboard headers of the yearly table, by output column.
-YEARLY_HEADERS = {
-    "year": "Año", "total_trips": "Total Viajes", "total_revenue": "Ingresos",
-    "avg_fare": "Tarifa Promedio", "avg_distance": "Distancia Promedio",
-}
-# Dashboard headers of the weekday table, by output column.
-WEEKLY_HEADERS = {
-    "day_name": "Día", "total_trips": "Viajes", "revenue": "Ingresos",
-    "avg_fare": "Tarifa Promedio", "avg_distance": "Distancia Promedio",
-}
-
 
 def yearly_report(yearly: DataFrame) -> DataFrame:
     """Year, trips as a count, revenue and average fare as currency, distance in miles."""

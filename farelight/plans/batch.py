@@ -15,7 +15,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,7 +26,7 @@ from farelight.operators.cube import roll_up, trip_cube
 from farelight.plans import tables
 from farelight.schema import PERIOD_COLUMNS, SRC_MONTH, SRC_YEAR
 from farelight.sources import clean_store, document_store
-from farelight.sources.raw import period_filter, period_range_filter, scan_raw_months
+from farelight.sources.raw import monthly_file_path, period_filter, period_range_filter, readable_files, scan_raw_months
 
 log = logging.getLogger(__name__)
 
@@ -70,12 +70,13 @@ def _clean_together(raw: DataFrame, ws: Workspace, expected: DataFrame | None,
     spark = raw.sparkSession
     aggregates = materialize(quality.quality_aggregates(raw), f"{run}/month_counts")
     present = aggregates.where(F.col("_raw") > 0)
+    # Reports first: a month whose report can't be stored is reported as failed and keeps its rows.
+    document_store.write_quality_reports(
+        quality.quality_report_from(present, generated_at), ws.documents)
     clean_store.write_clean(cleaning.clean_trips(raw), ws.clean)
     emptied = [(r[SRC_YEAR], r[SRC_MONTH])
                for r in present.where(F.col("_n") == 0).select(*PERIOD_COLUMNS).collect()]
     clean_store.empty_months(spark, ws.clean, emptied)
-    document_store.write_quality_reports(
-        quality.quality_report_from(present, generated_at), ws.documents)
     return _status_from(expected, aggregates)
 
 
@@ -113,7 +114,7 @@ def clean_month_by_month(spark: SparkSession, reader: Callable[[tuple[int, int]]
             statuses.extend(_clean_together(reader(period), ws, one, generated_at,
                                             f"{run}/{period[0]:04d}-{period[1]:02d}").collect())
         except Exception as err:
-            statuses.append((period[0], period[1], "failed", None, f"{type(err).__name__}: {err}"[:2000]))
+            statuses.append((period[0], period[1], "failed", None, f"{type(err).__name__}: {err}"))
     return materialize(spark.createDataFrame(statuses, STATUS_SCHEMA), f"{run}/status")
 
 
@@ -163,9 +164,9 @@ def backfill(spark: SparkSession, root: str, workspace: str, first: tuple[int, i
              generated_at: str | None = None) -> DataFrame:
     """Clean the monthly raw files ``{root}/raw-data/{dataset}/{YYYY}/{MM}.parquet`` of a range.
 
-    All months are read and cleaned together; if that fails (a missing or
-    unreadable file), each month is read and cleaned alone, and the months
-    that fail are reported without stopping the others.
+    Missing and unreadable files are found by their footers and reported as
+    failed; all other months are cleaned together.  Should that fail (damage
+    further inside a file), each month is cleaned alone.
     """
     ws = Workspace.resolve(spark, "backfill", workspace)
     periods = [(y, m) for y in range(first[0], last[0] + 1) for m in range(1, 13) if first <= (y, m) <= last]
@@ -173,13 +174,14 @@ def backfill(spark: SparkSession, root: str, workspace: str, first: tuple[int, i
     def reader(p: tuple[int, int]) -> DataFrame:
         return scan_raw_months(spark, root, [p], dataset)
 
-    try:
-        raw = scan_raw_months(spark, root, periods, dataset)
-    except Exception as err:
-        log.warning("reading all months together failed (%s); reading month by month", err)
-        return clean_month_by_month(spark, reader, ws, periods, generated_at or now_iso(),
-                                    ws.run_folder("backfill"))
-    return clean_periods(raw, ws, ingest.expected_periods(spark, first, last), generated_at, reader)
+    files = {monthly_file_path(root, dataset, *p): p for p in periods}
+    readable, errors = readable_files(spark, list(files))
+    failed = spark.createDataFrame([(*files[path], "failed", None, error) for path, error in errors.items()], STATUS_SCHEMA)
+    if not readable:
+        return failed
+    good = [files[path] for path in readable]
+    expected = spark.createDataFrame(good, "src_year int, src_month int")
+    return clean_periods(scan_raw_months(spark, root, good, dataset), ws, expected, generated_at, reader).union(failed)
 
 
 def run_summary(spark: SparkSession, folder: str, workspace: str | None = None) -> DataFrame:
@@ -187,9 +189,13 @@ def run_summary(spark: SparkSession, folder: str, workspace: str | None = None)
     return ingest.run_summary(clean_all_months(spark, folder, workspace=workspace))
 
 
-def _build_clean_table(spark: SparkSession, folder: str, ws: Workspace,
-                       generated_at: str | None = None) -> DataFrame:
-    return clean_periods(tables.trip_records(spark, folder), ws, None, generated_at)
+def _clean_missing(spark: SparkSession, folder: str, ws: Workspace, wanted: Column) -> None:
+    """Clean the wanted source months that the clean table has no rows of."""
+    raw = tables.trip_records(spark, folder).where(wanted)
+    present = clean_store.scan_clean(spark, ws.clean).where(wanted).select(*PERIOD_COLUMNS).distinct()
+    missing = raw.select(*PERIOD_COLUMNS).distinct().join(present, list(PERIOD_COLUMNS), "left_anti").collect()
+    if missing:
+        clean_periods(raw.where(period_filter([tuple(p) for p in missing])), ws)
 
 
 def rewrite_clean_month(spark: SparkSession, folder: str, src_year: int = DEFAULT_YEAR,
@@ -200,28 +206,18 @@ def rewrite_clean_month(spark: SparkSession, folder: str, src_year: int = DEFAUL
     running it again gives the same table.
     """
     ws = Workspace.resolve(spark, "rewrite-month", workspace)
-    if not _has_clean_table(spark, ws):
-        _build_clean_table(spark, folder, ws)
+    _clean_missing(spark, folder, ws, F.lit(True))
     period = (int(src_year), int(src_month))
     raw = tables.trip_records(spark, folder).where(period_filter([period]))
     clean_periods(raw, ws, ingest.expected_periods(spark, period, period))
     return clean_store.scan_clean(spark, ws.clean)
 
 
-def _has_clean_table(spark: SparkSession, ws: Workspace) -> bool:
-    try:
-        spark.read.parquet(ws.clean).schema
-    except Exception:
-        return False
-    return True
-
-
 def scan_clean_year(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR,
                     workspace: str | None = None) -> DataFrame:
-    """Clean trips of one source year read from the clean table (built first if absent)."""
+    """Clean trips of one source year read from the clean table (months it lacks are cleaned first)."""
     ws = Workspace.resolve(spark, "scan-year", workspace)
-    if not _has_clean_table(spark, ws):
-        _build_clean_table(spark, folder, ws)
+    _clean_missing(spark, folder, ws, F.col(SRC_YEAR) == int(year))
     rows = clean_store.scan_clean_year(spark, ws.clean, year)
     log.info("clean rows of %04d: %d", year, rows.count())
     return rows
@@ -229,10 +225,9 @@ def scan_clean_year(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR,
 
 def scan_clean_month(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR,
                      month: int = DEFAULT_MONTH, workspace: str | None = None) -> DataFrame:
-    """Clean trips of one source month read from the clean table (built first if absent)."""
+    """Clean trips of one source month read from the clean table (cleaned first if it lacks that month)."""
     ws = Workspace.resolve(spark, "scan-month", workspace)
-    if not _has_clean_table(spark, ws):
-        _build_clean_table(spark, folder, ws)
+    _clean_missing(spark, folder, ws, period_filter([(int(year), int(month))]))
     rows = clean_store.scan_clean_month(spark, ws.clean, year, month)
     log.info("clean rows of %04d-%02d: %d", year, month, rows.count())
     return rows

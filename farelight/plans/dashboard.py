@@ -99,7 +99,8 @@ def read_quality_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 def overall_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Headline figures over the indexed years, with the index's own year count."""
-    yearly = index_summaries(current_versions(spark, folder))
+    index = document_store.index_document(current_versions(spark, folder))
+    yearly = index.select("total_years", F.explode_outer("yearly_summaries").alias("s")).select("total_years", "s.*")
     return insights.overall_kpis(yearly, by=("total_years",), years_column="total_years")
 
 
@@ -194,7 +195,7 @@ def home_yearly_report(spark: SparkSession, folder: str) -> DataFrame:
 def hourly_report(spark: SparkSession, folder: str) -> DataFrame:
     """Formatted hourly table of each dashboard year."""
     hourly = _dashboard_hourly(spark, folder)
-    return reports.hourly_report(hourly.orderBy("year", "hour")).orderBy("year", "hour")
+    return reports.hourly_report(hourly).orderBy("year", "hour")
 
 
 def weekly_report(spark: SparkSession, folder: str) -> DataFrame:

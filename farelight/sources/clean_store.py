@@ -29,14 +29,9 @@ MAX_RECORDS_PER_FILE = 5_000_000
 def write_clean(clean: DataFrame, root: str, max_records_per_file: int = MAX_RECORDS_PER_FILE) -> None:
     """Replace the months present in ``clean`` under ``root``; other months are untouched.
 
-    Large inputs are written without a shuffle: raw files hold one month
-    each, so each task writes into one month's folder, in parallel.  An input
-    read in fewer splits than the cluster has cores (a few small files) is
-    spread by month first, so the write still uses every core.
+    There is no shuffle: each task writes the rows of its own input split, so
+    a month is written by as many tasks as it is read by.
     """
-    cores = clean.sparkSession.sparkContext.defaultParallelism
-    if clean.rdd.getNumPartitions() < cores:
-        clean = clean.repartition(cores, *PERIOD_COLUMNS)
     (clean.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .option("maxRecordsPerFile", max_records_per_file)

@@ -10,17 +10,16 @@ Bodies are parsed by ``from_json`` with the fixed document schemas; a field
 that is absent or holds a value of another type comes out null while the rest
 of the document is kept.
 
-Publishing writes each kind of document with the JSON writer, one folder per
-document: ``{root}/analysis-results/by-year/key=2024_analysis.json/``,
-``{root}/analysis-results/monthly/key=2024-01_analysis.json/``,
-``{root}/analysis-results/index.json/`` and
-``{root}/quality-reports/{dataset}/key=2024-01.json/``.  Rewriting a document
-replaces only its own folder (dynamic partition overwrite), in one parallel
-job per kind.  ``published_documents`` lists them back as a document store.
+Publishing stores each document as one JSON file at its key, such as
+``{root}/analysis-results/index.json``, replacing the earlier file.  There is
+one document per month or year, so the finished texts pass through the driver.
+``published_documents`` lists them back as a document store.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,9 +46,39 @@ def document_kind(key: Column | str) -> Column:
 
 
 def is_json_object(body: Column | str) -> Column:
-    """True when the text is one complete JSON object (``json_object_keys`` parses it fully)."""
+    """True when the text is one complete JSON object and nothing else.
+
+    Spark's parsers stop after the first value, so the text is also counted
+    as one element among others: text after the object changes a count.
+    """
     body = F.col(body) if isinstance(body, str) else body
-    return F.coalesce(F.json_object_keys(body).isNotNull() & body.rlike(r"\}\s*\z"), F.lit(False))
+    elements = lambda before, after: F.json_array_length(F.concat(F.lit(before), body, F.lit(after)))
+    alone = (elements("[", ",0]") == 2) & (elements("[0,", ",0,0]") == 4)
+    return F.coalesce(F.json_object_keys(body).isNotNull() & alone, F.lit(False))
+
+
+def _as_variants(kind: T.DataType) -> T.DataType:
+    """The type with variants in place of strings, which keep the JSON type of a value."""
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(f.name, _as_variants(f.dataType)) for f in kind])
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(_as_variants(kind.elementType))
+    return T.VariantType() if isinstance(kind, T.StringType) else kind
+
+
+def _strings_only(value: Column, kind: T.DataType) -> Column:
+    """Back from variants: those that hold a JSON string, the others null."""
+    if isinstance(kind, T.StructType):
+        fields = F.struct(*(_strings_only(value[f.name], f.dataType).alias(f.name) for f in kind))
+        return F.when(value.isNotNull(), fields)
+    if isinstance(kind, T.ArrayType):
+        return F.transform(value, lambda element: _strings_only(element, kind.elementType))
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string")) if isinstance(kind, T.StringType) else value
+
+
+def parse_document(body: Column | str, schema: T.StructType) -> Column:
+    """The document's fields; one that is absent or of another JSON type is null."""
+    return _strings_only(F.from_json(body, _as_variants(schema)), schema)
 
 
 def latest_versions(docs: DataFrame) -> DataFrame:
@@ -77,7 +106,7 @@ def year_documents(current: DataFrame) -> DataFrame:
     docs = usable(current, "year")
     return docs.select(
         F.regexp_extract("doc_key", YEAR_KEY, 1).cast("int").alias("key_year"),
-        F.from_json("body", YEAR_DOCUMENT_SCHEMA).alias("doc"),
+        parse_document("body", YEAR_DOCUMENT_SCHEMA).alias("doc"),
     ).select("key_year", "doc.*")
 
 
@@ -87,14 +116,14 @@ def month_documents(current: DataFrame) -> DataFrame:
     return docs.select(
         F.regexp_extract("doc_key", MONTH_KEY, 1).cast("int").alias("key_year"),
         F.regexp_extract("doc_key", MONTH_KEY, 2).cast("int").alias("key_month"),
-        F.from_json("body", MONTH_DOCUMENT_SCHEMA).alias("doc"),
+        parse_document("body", MONTH_DOCUMENT_SCHEMA).alias("doc"),
     ).select("key_year", "key_month", "doc.*")
 
 
 def index_document(current: DataFrame) -> DataFrame:
     """The parsed current index document (no row when it is absent or unparseable)."""
     docs = current.where(F.col("doc_key") == F.lit(INDEX_DOC_KEY)).where(F.col("parsed"))
-    return docs.select(F.from_json("body", INDEX_DOCUMENT_SCHEMA).alias("doc")).select("doc.*")
+    return docs.select(parse_document("body", INDEX_DOCUMENT_SCHEMA).alias("doc")).select("doc.*")
 
 
 def quality_documents(current: DataFrame) -> DataFrame:
@@ -104,41 +133,45 @@ def quality_documents(current: DataFrame) -> DataFrame:
         F.regexp_extract("doc_key", QUALITY_KEY, 1).alias("dataset"),
         F.regexp_extract("doc_key", QUALITY_KEY, 2).cast("int").alias("year"),
         F.regexp_extract("doc_key", QUALITY_KEY, 3).cast("int").alias("month"),
-        F.from_json("body", QUALITY_DOCUMENT_SCHEMA).alias("doc"),
+        parse_document("body", QUALITY_DOCUMENT_SCHEMA).alias("doc"),
     ).select("dataset", "year", "month", "doc.*")
 
 
 # ---- publishing ---------------------------------------------------------------
 
-def _write_keyed(docs: DataFrame, folder: str) -> None:
-    (docs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("key").json(folder))
+def _store(docs: DataFrame, key: Column, root: str, fields: Sequence[str]) -> None:
+    """Write the ``fields`` of each document as a JSON file at its key under ``root``, in place of an earlier one."""
+    jvm = docs.sparkSession._jvm
+    settings = docs.sparkSession._jsc.hadoopConfiguration()
+    for row in docs.select(key.alias("key"), F.to_json(F.struct(*fields)).alias("body")).toLocalIterator():
+        path = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{row.key}")
+        file = path.getFileSystem(settings).create(path, True)
+        try:
+            file.write(bytearray(row.body.encode()))
+        finally:
+            file.close()
 
 
 def write_year_documents(docs: DataFrame, root: str) -> None:
     """Store year documents, replacing earlier versions of the same years only."""
-    keyed = docs.withColumn("key", F.format_string("%04d_analysis.json", F.col("year")))
-    _write_keyed(keyed, f"{root}/analysis-results/by-year")
+    _store(docs, F.format_string("analysis-results/by-year/%04d_analysis.json", F.col("year")), root, docs.columns)
 
 
 def write_month_documents(docs: DataFrame, root: str) -> None:
     """Store month documents, replacing earlier versions of the same months only."""
-    keyed = docs.withColumn("key", F.format_string("%04d-%02d_analysis.json", F.col("year"), F.col("month")))
-    _write_keyed(keyed, f"{root}/analysis-results/monthly")
+    key = F.format_string("analysis-results/monthly/%04d-%02d_analysis.json", F.col("year"), F.col("month"))
+    _store(docs, key, root, docs.columns)
 
 
 def write_index_document(index: DataFrame, root: str) -> None:
     """Store the index, replacing the earlier one."""
-    index.coalesce(1).write.mode("overwrite").json(f"{root}/{INDEX_DOC_KEY}")
+    _store(index, F.lit(INDEX_DOC_KEY), root, index.columns)
 
 
 def write_quality_reports(reports: DataFrame, root: str, dataset: str = "fhvhv") -> None:
     """Store monthly quality reports (with ``src_year`` and ``src_month``), replacing those months only."""
-    keyed = reports.select(
-        F.format_string("%04d-%02d.json", F.col("src_year"), F.col("src_month")).alias("key"),
-        "timestamp", "data_quality", "statistics",
-    )
-    _write_keyed(keyed, f"{root}/quality-reports/{dataset}")
+    key = F.format_string(f"quality-reports/{dataset}/%04d-%02d.json", F.col("src_year"), F.col("src_month"))
+    _store(reports, key, root, ("timestamp", "data_quality", "statistics"))
 
 
 def write_documents(docs: DataFrame, root: str, kind: str) -> None:
@@ -150,21 +183,11 @@ def write_documents(docs: DataFrame, root: str, kind: str) -> None:
 
 def published_documents(spark: SparkSession, root: str) -> DataFrame:
     """Documents published under ``root`` as a document store: ``doc_key``, ``written_at``, ``body``."""
-    files = (spark.read.option("recursiveFileLookup", "true").option("wholetext", "true")
-             .option("pathGlobFilter", "*.json").text(root))
-    path = F.col("_metadata.file_path")
-    prefix = root.rstrip("/")
-    relative = F.regexp_replace(F.regexp_replace(path, r"^.*?" + _escape(prefix.split(":", 1)[-1]) + "/", ""),
-                                r"/[^/]+$", "")
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", "*.json").load(root))
+    prefix = root.rstrip("/").split(":", 1)[-1]
     return files.select(
-        F.regexp_replace(relative, r"(^|/)key=", "$1").alias("doc_key"),
-        F.col("_metadata.file_modification_time").cast(T.TimestampNTZType()).alias("written_at"),
-        F.trim(F.col("value")).alias("body"),
+        F.substring_index("path", prefix + "/", -1).alias("doc_key"),
+        F.col("modificationTime").cast(T.TimestampNTZType()).alias("written_at"),
+        F.col("content").cast("string").alias("body"),
     )
-
-
-def _escape(text: str) -> str:
-    out = []
-    for ch in text:
-        out.append("\\" + ch if ch in r".^$*+?()[]{}|\\" else ch)
-    return "".join(out)

@@ -12,6 +12,7 @@ unchanged) and unioned by name.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,7 +25,8 @@ from farelight.schema import RAW_TRIP_SCHEMA, SOURCE_FILE, SRC_MONTH, SRC_YEAR
 TIPS_MARKER = "_source_has_tips"
 SHARED_MARKER = "_source_has_shared_flag"
 
-_PERIOD_IN_PATH = r"/([0-9]{4})/([0-9]{1,2})\.parquet"
+# Both layouts of monthly files: .../{YYYY}/{MM}.parquet and .../src_year={YYYY}/src_month={M}/...
+_PERIOD_IN_PATH = r"/(?:src_year=)?([0-9]{4})/(?:src_month=)?([0-9]{1,2})(?:\.parquet|/)"
 _FILE_IN_PATH = r"((?:[^/]+/){2}[0-9]{4}/[0-9]{1,2}\.parquet)"
 
 
@@ -121,6 +123,20 @@ def scan_raw_months(spark: SparkSession, root: str, periods: Sequence[tuple[int,
     return scan_raw(spark, group_by_schema(spark, paths))
 
 
+def readable_files(spark: SparkSession, paths: Sequence[str]) -> tuple[list[str], dict[str, str]]:
+    """The files whose footers can be read, and the error of each other one."""
+    def problem(path: str) -> str | None:
+        try:
+            spark.read.parquet(path)
+        except Exception as err:  # whatever is wrong with one file must not stop the others
+            return f"{type(err).__name__}: {err}"
+        return None
+
+    with ThreadPoolExecutor(8) as pool:
+        problems = dict(zip(paths, pool.map(problem, paths)))
+    return [p for p in paths if problems[p] is None], {p: e for p, e in problems.items() if e is not None}
+
+
 def group_by_schema(spark: SparkSession, paths: Sequence[str]) -> list[list[str]]:
     """``paths`` grouped by file schema (one footer read per path), so each group is one scan."""
     groups: dict[str, list[str]] = {}

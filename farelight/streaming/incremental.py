@@ -1,37 +1,40 @@
 """Incremental cleaning of raw monthly files as they land, with Structured Streaming.
 
-The landing folder is read as a file stream with the canonical raw schema, at
-most ``batch_size`` new files per micro-batch.  The stream's checkpoint records
-which files were taken, by path, so a restart resumes at the first file not yet
-committed and never takes a file twice.  Each micro-batch goes through the
-same batch cleaning as a backfill: its months are replaced in the clean table
-and get their quality reports.  Replacing whole months makes a replayed batch
-harmless, so the clean table ends up exactly-once.
-
-A file whose month fails is recorded as failed in the batch log and left for
-a backfill; the stream goes on.  Files smaller than ``min_bytes`` are skipped
-(truncated downloads).  A file rewritten under the same path is not taken
-again by the stream; rerun its month with a backfill.
+The stream carries the names and sizes of newly landed files, at most
+``batch_size`` per micro-batch, never their rows.  Its checkpoint records
+which files were taken, by path, so a restart resumes at the first file not
+yet committed and never takes a file twice.
+
+For each micro-batch the months it touches are cleaned whole: all files of
+those months that have landed so far are read, and each month is replaced in
+the clean table.  So a month that lands as several files keeps every row, and
+a replayed batch does no harm.  A file that can't be read is logged by name
+with its error and its month left as it was; the other months go on.  A file
+smaller than ``min_bytes`` (a truncated download) is logged as ``too_small``.
+
+A file rewritten under the same path is not taken again by the stream; rerun
+its month with a backfill.  Empty files aren't listed; the landing audit finds
+them.
 """
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from farelight.config import Workspace, now_iso
 from farelight.plans.batch import clean_periods
-from farelight.schema import RAW_TRIP_SCHEMA, SOURCE_FILE, SRC_MONTH, SRC_YEAR
+from farelight.schema import SRC_MONTH, SRC_YEAR
 from farelight.sources import clean_store
-from farelight.sources.raw import period_from_path
-
-log = logging.getLogger(__name__)
+from farelight.sources.raw import group_by_schema, period_from_path, readable_files, scan_raw
 
+# The fixed columns of the binaryFile source; the contents are never read.
+FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 BATCH_LOG_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
     T.StructField("file", T.StringType()),
@@ -50,20 +53,15 @@ class IncrementalRun:
     rows: DataFrame
 
 
-def raw_file_stream(spark: SparkSession, landing: str, batch_size: int = 5, min_bytes: int = 0) -> DataFrame:
-    """Raw trips of newly landed files, ``batch_size`` files per micro-batch, with ``_file``."""
-    stream = (spark.readStream.schema(RAW_TRIP_SCHEMA)
-              .option("maxFilesPerTrigger", batch_size)
-              .parquet(landing))
-    path = F.col("_metadata.file_path")
-    year, month, source = period_from_path(path)
-    stream = stream.where(F.col("_metadata.file_size") >= F.lit(min_bytes))
-    return stream.withColumns({
-        SRC_YEAR: F.coalesce(F.col(SRC_YEAR), year),
-        SRC_MONTH: F.coalesce(F.col(SRC_MONTH), month),
-        SOURCE_FILE: F.coalesce(F.col(SOURCE_FILE), source),
-        "_file": path,
-    })
+def _with_period(files: DataFrame) -> DataFrame:
+    year, month, _ = period_from_path(F.col("path"))
+    return files.select("path", "length", year.alias(SRC_YEAR), month.alias(SRC_MONTH))
+
+
+def landed_file_stream(spark: SparkSession, landing: str, batch_size: int = 5) -> DataFrame:
+    """``path``, ``length`` and source period of newly landed files, ``batch_size`` files per micro-batch."""
+    return _with_period(spark.readStream.format("binaryFile").schema(FILE_SCHEMA)
+                        .option("recursiveFileLookup", "true").option("maxFilesPerTrigger", batch_size).load(landing))
 
 
 def _workspace(workspace: str | Workspace) -> Workspace:
@@ -74,6 +72,40 @@ def _batch_log(ws: Workspace) -> str:
     return f"{ws.state}/incremental/batches"
 
 
+def clean_landed(spark: SparkSession, landing: str, ws: Workspace, taken: DataFrame, min_bytes: int,
+                 generated_at: str) -> list[tuple]:
+    """Clean the months of the ``taken`` files from all their landed files.
+
+    Returns (file, year, month, status, error) of each taken file.
+    """
+    new = taken.collect()
+    months = {(f[SRC_YEAR], f[SRC_MONTH]) for f in new if f.length >= min_bytes and f[SRC_YEAR] is not None}
+    landed = _with_period(spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(landing))
+    of_months = [f for f in landed.where(F.col("length") >= min_bytes).collect() if (f[SRC_YEAR], f[SRC_MONTH]) in months]
+    _, errors = readable_files(spark, [f.path for f in of_months])
+    broken = {(f[SRC_YEAR], f[SRC_MONTH]) for f in of_months if f.path in errors}
+    paths: dict[tuple[int, int], list[str]] = {}
+    for f in of_months:
+        if (f[SRC_YEAR], f[SRC_MONTH]) not in broken:
+            paths.setdefault((f[SRC_YEAR], f[SRC_MONTH]), []).append(f.path)
+    outcome = {month: ("failed", "another file of the month can't be read") for month in broken}
+    if paths:
+        read = lambda files: scan_raw(spark, group_by_schema(spark, files))
+        expected = spark.createDataFrame(list(paths), "src_year int, src_month int")
+        status = clean_periods(read([p for files in paths.values() for p in files]), ws, expected, generated_at,
+                               lambda month: read(paths[month]))
+        outcome |= {(s[SRC_YEAR], s[SRC_MONTH]): (s.status, s.error) for s in status.collect()}
+
+    def result(f) -> tuple:
+        if f.length < min_bytes:
+            return "too_small", f"{f.length} bytes"
+        if f.path in errors:
+            return "failed", errors[f.path]
+        return outcome.get((f[SRC_YEAR], f[SRC_MONTH]), ("failed", "the path names no source month"))
+
+    return [(f.path, f[SRC_YEAR], f[SRC_MONTH], *result(f)) for f in new]
+
+
 def start_incremental_clean(spark: SparkSession, landing: str, workspace: str | Workspace,
                             batch_size: int = 5, min_bytes: int = 0, generated_at: str | None = None,
                             checkpoint: str | None = None, every: str | None = "1 minute") -> StreamingQuery:
@@ -84,28 +116,15 @@ def start_incremental_clean(spark: SparkSession, landing: str, workspace: str |
     resumes after the last committed micro-batch.
     """
     ws = _workspace(workspace)
-    checkpoint = checkpoint or f"{ws.state}/incremental/checkpoint"
-    batch_log = _batch_log(ws)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        stamp = generated_at or now_iso()
-        try:
-            status = clean_periods(batch.drop("_file"), ws, None, stamp)
-            files = batch.select(F.col("_file").alias("file"), SRC_YEAR, SRC_MONTH).distinct()
-            entries = files.join(status, [SRC_YEAR, SRC_MONTH], "left").select(
-                F.lit(int(batch_id)).cast("bigint").alias("batch_id"), "file", SRC_YEAR, SRC_MONTH,
-                F.coalesce(F.col("status"), F.lit("failed")).alias("status"),
-                F.when(F.col("status").isNull(), F.lit("month not cleaned")).otherwise(F.col("error"))
-                .alias("error"))
-            entries.write.mode("append").parquet(batch_log)
-        except Exception as err:
-            log.warning("micro-batch %d could not be cleaned: %s", batch_id, err)
-            spark.createDataFrame([(int(batch_id), None, None, None, "failed", f"{type(err).__name__}: {err}"[:2000])],
-                                  BATCH_LOG_SCHEMA).write.mode("append").parquet(batch_log)
-
-    writer = (raw_file_stream(spark, landing, batch_size, min_bytes).writeStream
+        results = clean_landed(batch.sparkSession, landing, ws, batch, min_bytes, generated_at or now_iso())
+        log = spark.createDataFrame([(int(batch_id), *result) for result in results], BATCH_LOG_SCHEMA)
+        log.coalesce(1).write.mode("append").parquet(_batch_log(ws))
+
+    writer = (landed_file_stream(spark, landing, batch_size).writeStream
               .foreachBatch(process)
-              .option("checkpointLocation", checkpoint))
+              .option("checkpointLocation", checkpoint or f"{ws.state}/incremental/checkpoint"))
     writer = writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
     return writer.start()
 
@@ -124,6 +143,8 @@ def read_batch_log(spark: SparkSession, batch_log: str) -> DataFrame:
     """The batch log without repeats (a replayed micro-batch logs its files again)."""
     try:
         df = spark.read.schema(BATCH_LOG_SCHEMA).parquet(batch_log)
-    except Exception:
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
         df = spark.createDataFrame([], BATCH_LOG_SCHEMA)
     return df.dropDuplicates(["batch_id", "file"])

@@ -43,7 +43,7 @@ def test_overall_kpis_ratio_of_totals(spark):
     r = insights.overall_kpis(yearly).first()
     assert (r.total_trips, r.total_revenue, r.total_years, r.avg_fare) == (4, 20.0, 2, 5.0)
     empty = yearly.where("false")
-    assert insights.overall_kpis(empty).first().avg_fare is None
+    assert tuple(insights.overall_kpis(empty).first()) == (0, 0.0, 0, 0.0)
     zero = spark.createDataFrame([(2024, 0, 0.0)], "year int, total_trips bigint, total_revenue double")
     assert insights.overall_kpis(zero).first().avg_fare == 0.0
 
