@@ -117,7 +117,7 @@ def chunk_ids(definition: str) -> ChunkCache:
     def encode(missing: list[str]) -> Iterator[bytes]:
         # A word of letters is one unit to the tokenizer, and so is a full stop or comma after it.
         cut = [(c[:-1], c[-1]) if c[-1] in ".," else (c, "") for c in missing]
-        letters = list({word for word, _ in cut if word.isalpha() and word.lower().isalpha()})
+        letters = list({word for word, _ in cut if word.isalpha() and (word.isascii() or word.lower().isalpha())})
         ids = dict(zip(letters, words.values([letters])[0]))
         others = [c for c, (word, _) in zip(missing, cut) if word not in ids]
         rest = iter(tokenizer.encode_batch_fast([".", ",", *others], add_special_tokens=False))

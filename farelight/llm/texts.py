@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, filterfalse
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _SPACED_CHUNK = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 _CHUNK = re.compile(f"[^{WHITE}]+")
 #: Control characters that Python's str.split() takes for white space, but Unicode doesn't.
-_SEPARATORS = re.compile("[\x1c-\x1f]")
+_SEPARATORS = "\x1c\x1d\x1e\x1f"
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,7 +45,7 @@ def spaced_chunks(text: str) -> list[str]:
 
 def chunks(text: str) -> list[str]:
     """The text's runs of other characters than white space."""
-    return _CHUNK.findall(text) if _SEPARATORS.search(text) else text.split()
+    return _CHUNK.findall(text) if any(mark in text for mark in _SEPARATORS) else text.split()
 
 
 def slices(batches: Iterable[pa.RecordBatch], max_chars: int = 1_000_000) -> Iterator[tuple[list, list[str]]]:
@@ -76,10 +77,9 @@ class ChunkCache:
 
     def values(self, lists: list[list]) -> list[list]:
         """For each list of chunks, the list of their values."""
-        seen = set().union(*lists)
-        missing = seen.difference(self._recent)
+        missing = set(filterfalse(self._recent.__contains__, chain.from_iterable(lists)))
         if missing and len(self._recent) + len(missing) > self._limit:
-            self._older, self._recent, missing = self._recent, {}, seen
+            self._older, self._recent, missing = self._recent, {}, set().union(*lists)
         older = self._older
         self._recent.update((chunk, older[chunk]) for chunk in missing if chunk in older)
         new = [chunk for chunk in missing if chunk not in older]
