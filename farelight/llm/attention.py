@@ -1,9 +1,9 @@
 """A small causal self-attention model in numpy.
 
 It predicts the class of the next subword from those before it; within a
-class, subwords follow their counts in the corpus.  One attention head, a
-residual connection and a linear output keep scoring a few hundred
-nanoseconds a token.
+class, subwords follow the corpus's counts of what comes after the last one.
+One attention head, a residual connection and a linear output keep scoring a
+few hundred nanoseconds a token.
 """
 
 from __future__ import annotations
@@ -12,10 +12,13 @@ from dataclasses import dataclass
 
 import numpy as np
 
-CLASSES, INPUTS, WIDTH, WINDOW, CONTEXT = 64, 1024, 16, 32, 8
+CLASSES, INPUTS, WIDTH, WINDOW, CONTEXT = 16, 1024, 16, 32, 8
 _SHAPES = {"embed": (INPUTS, WIDTH), "place": (WINDOW, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH),
            "value": (WIDTH, WIDTH), "mix": (WIDTH, WIDTH), "out": (WIDTH, CLASSES), "bias": (CLASSES,)}
 _FUTURE = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
+_PAST = np.tri(WINDOW, dtype=np.float32)
+#: Taken off each pair's count, for pairs that the corpus lacks.
+DISCOUNT = 0.75
 
 
 @dataclass(frozen=True)
@@ -41,6 +44,50 @@ class Subwords:
         return cls(class_of, input_of, np.log(smoothed / np.bincount(class_of, smoothed)[class_of]))
 
 
+@dataclass(frozen=True)
+class Followers:
+    """Log probability of an id within its class after the id before it, by absolute discounting of counted pairs.
+
+    ``keys`` (id before times the vocabulary's size, plus id) are sorted;
+    pairs that aren't there take ``log_rest`` of the id before and the class.
+    ``slots`` holds the place of the commonest key of each hash.
+    """
+
+    keys: np.ndarray
+    slots: np.ndarray
+    log_known: np.ndarray
+    log_rest: np.ndarray
+
+    @classmethod
+    def from_counts(cls, subwords: Subwords, keys: np.ndarray, counts: np.ndarray) -> Followers:
+        size = len(subwords.class_of)
+        before, following = np.divmod(keys, size)
+        group = before * CLASSES + subwords.class_of[following]
+        totals = np.bincount(group, counts, size * CLASSES)
+        rest = np.where(totals > 0, DISCOUNT * np.bincount(group, minlength=size * CLASSES) / np.maximum(totals, 1), 1)
+        known = (counts - DISCOUNT) / totals[group] + rest[group] * np.exp(subwords.log_within[following])
+        slots = np.zeros(1 << max(1, 4 * len(keys)).bit_length(), np.int32)
+        order = np.argsort(counts, kind="stable")
+        slots[_slot(keys[order], len(slots))] = order
+        return cls(keys, slots, np.log(known), np.log(rest).astype(np.float32))
+
+    def log_within(self, subwords: Subwords, ids: np.ndarray, end_id: int) -> np.ndarray:
+        """For each of a document's ids."""
+        before = np.append(end_id, ids[:-1]).astype(np.int64)
+        pairs = before * len(subwords.class_of) + ids
+        rest = subwords.log_within[ids] + self.log_rest[before * CLASSES + subwords.class_of[ids]]
+        if not len(self.keys):
+            return rest
+        at = self.slots[_slot(pairs, len(self.slots))]
+        others = np.flatnonzero(self.keys[at] != pairs)
+        at[others] = np.minimum(np.searchsorted(self.keys, pairs[others]), len(self.keys) - 1)
+        return np.where(self.keys[at] == pairs, self.log_known[at], rest)
+
+
+def _slot(keys: np.ndarray, slots: int) -> np.ndarray:
+    return keys * 0x9E3779B97F4A7C1 >> 20 & slots - 1
+
+
 def initial(subwords: Subwords, counts: np.ndarray) -> dict[str, np.ndarray]:
     """Parameters before training; they predict the classes' overall shares."""
     random = np.random.default_rng(11)
@@ -79,7 +126,7 @@ def gradients(w: dict[str, np.ndarray], inputs: np.ndarray, classes: np.ndarray,
     error = np.exp(log_chance)
     np.put_along_axis(error, classes[..., None], np.take_along_axis(error, classes[..., None], 2) - 1, 2)
     error *= used[..., None] / np.float32(max(1, used.sum()))
-    to_weights = lambda left, right: np.einsum("bti,btj->ij", left, right)
+    to_weights = lambda left, right: left.reshape(-1, left.shape[2]).T @ right.reshape(-1, right.shape[2])
     d_state = error @ w["out"].T
     d_seen = d_state @ w["mix"].T
     d_weights = d_seen @ value.transpose(0, 2, 1)
@@ -87,7 +134,7 @@ def gradients(w: dict[str, np.ndarray], inputs: np.ndarray, classes: np.ndarray,
     d_query, d_key, d_value = d_scores @ key, d_scores.transpose(0, 2, 1) @ query, weights.transpose(0, 2, 1) @ d_seen
     d_x = d_state + d_query @ w["query"].T + d_key @ w["key"].T + d_value @ w["value"].T
     d_embed = np.zeros_like(w["embed"])
-    np.add.at(d_embed, inputs, d_x)
+    np.add.at(d_embed.ravel(), (inputs[..., None] * WIDTH + np.arange(WIDTH)).ravel(), d_x.ravel())
     return {"embed": d_embed, "place": d_x.sum(axis=0), "query": to_weights(x, d_query), "key": to_weights(x, d_key),
             "value": to_weights(x, d_value), "mix": to_weights(seen, d_state), "out": to_weights(state, error),
             "bias": error.sum(axis=(0, 1))}
@@ -128,12 +175,28 @@ def train_on(vector: np.ndarray, subwords: Subwords, id_lists: list[np.ndarray],
     return flat(w)
 
 
-def log_probabilities(w: dict[str, np.ndarray], subwords: Subwords, id_lists: list[np.ndarray], end_id: int) -> np.ndarray:
+def class_scores(w: dict[str, np.ndarray], inputs: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """Log probability of the class at each place of windows: the forward pass with its linear steps joined."""
+    x = w["embed"][inputs] + w["place"]
+    joined = np.hstack([w["query"] @ w["key"].T / np.float32(np.sqrt(WIDTH)), w["value"] @ w["mix"]])
+    asked, given = np.split((x.reshape(-1, WIDTH) @ joined).reshape(*inputs.shape, 2 * WIDTH), 2, axis=2)
+    weights = asked @ x.transpose(0, 2, 1)
+    np.exp(np.clip(weights, -80, 80, out=weights), out=weights)
+    weights *= _PAST
+    state = x + weights @ given / weights.sum(axis=2, keepdims=True)
+    logits = state.reshape(-1, WIDTH) @ w["out"] + w["bias"]
+    np.clip(logits, -80, 80, out=logits)
+    found = logits[np.arange(len(logits)), classes.ravel()]
+    return (found - np.log(np.exp(logits, out=logits) @ np.ones(CLASSES, np.float32))).reshape(inputs.shape)
+
+
+def log_probabilities(w: dict[str, np.ndarray], subwords: Subwords, followers: Followers, id_lists: list[np.ndarray],
+                      end_id: int) -> np.ndarray:
     """Natural log probability of each document's ids."""
     inputs, classes, used, owner = windows(subwords, id_lists, end_id)
-    total = np.array([subwords.log_within[ids].sum() for ids in id_lists])
-    for start in range(0, len(inputs), 512):
-        rows = slice(start, start + 512)
-        found = np.take_along_axis(_forward(w, inputs[rows])[-1], classes[rows][..., None], 2)[..., 0]
+    total = np.array([followers.log_within(subwords, ids, end_id).sum() for ids in id_lists])
+    for start in range(0, len(inputs), 64):
+        rows = slice(start, start + 64)
+        found = class_scores(w, inputs[rows], classes[rows])
         total += np.bincount(owner[rows], np.where(used[rows], found, 0).sum(axis=1), len(total))
     return total

@@ -1,9 +1,10 @@
 """Language-model scores of documents: a word-count baseline and a causal self-attention model.
 
-Both learn from all documents but a held-out fold.  Words and subword ids are
-counted over the whole of it.  The attention model is trained where the data
-lies: each task trains its own copy on a fixed share of its documents, Spark
-averages the copies parameter by parameter, and the next round starts there.
+Both learn from all documents but a held-out fold.  Words and pairs of subword
+ids are counted over the whole of it.  The attention model is trained where
+the data lies: each task trains its own copy on a fixed share of its documents,
+Spark averages the copies parameter by parameter, and the next round starts
+there.  Texts are tokenized once, into a table that all steps read.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from farelight.llm.texts import chunks, id_and_text, read_documents, slices
 
 #: Words whose counts every task holds; those of rarer words are joined.
 FREQUENT_WORDS = 500_000
+#: Pairs of ids whose counts every task holds; rarer ones follow the counts of their second id.
+FREQUENT_PAIRS = 1_000_000
 #: One of so many training documents trains the attention model in a round; every round takes others.
 TRAINING_SHARE, ROUNDS = 16, 2
 
@@ -40,25 +43,34 @@ def word_keys(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)).view(np.int64)
 
 
-def count_words_and_ids(texts: DataFrame, definition: str) -> DataFrame:
-    """``kind`` (word or id), ``key`` and ``n`` of every word and subword id of the texts."""
-    shared = texts.sparkSession.sparkContext.broadcast(definition)
+def encode_texts(texts: DataFrame, definition: str, end_id: int) -> DataFrame:
+    """``doc_id``, ``text`` and its packed ``ids``, ended by ``end_id``."""
+    shared, width = texts.sparkSession.sparkContext.broadcast(definition), id_width(definition)
 
     def run(batches):
-        cache, width = chunk_ids(shared.value), id_width(shared.value)
-        ids = np.zeros(0, np.int64)
-        for _, part in slices(batches, 4_000_000):
+        cache, end = chunk_ids(shared.value), np.array([end_id], width).tobytes()
+        for doc_ids, part in slices(batches):
+            ids = [b"".join(p) + end for p in cache.values(list(map(chunks, part)))]
+            yield pa.RecordBatch.from_arrays([pa.array(doc_ids, pa.int64()), pa.array(part, pa.string()), pa.array(ids, pa.binary())],
+                                             ["doc_id", "text", "ids"])
+
+    return texts.mapInArrow(run, "doc_id long, text string, ids binary")
+
+
+def count_words_and_pairs(encoded: DataFrame, width: str, size: int, end_id: int) -> DataFrame:
+    """``kind`` (word or pair), ``key`` and ``n`` of every word and pair of ids; ``end_id`` stands before a text.
+
+    A pair's key is its first id times ``size``, the vocabulary's, plus its second.
+    """
+    def run(batches):
+        for packed, part in slices(batches, 4_000_000):
             words = Counter(word for text in part for word in text.encode().lower().split())
-            known, counts = list(words), np.fromiter(words.values(), np.int64, len(words))
-            pieces = [b"".join(p) for p in cache.values([chunks(word.decode()) for word in known])]
-            sizes = np.fromiter(map(len, pieces), np.int64, len(pieces)) // np.dtype(width).itemsize
-            found = np.bincount(np.frombuffer(b"".join(pieces), width), np.repeat(counts, sizes)).astype(np.int64)
-            ids = np.pad(ids, (0, max(0, len(found) - len(ids))))
-            ids[:len(found)] += found
-            yield _counts("word", word_keys(known), counts)
-        yield _counts("id", np.flatnonzero(ids), ids[ids > 0])
+            yield _counts("word", word_keys(list(words)), np.fromiter(words.values(), np.int64, len(words)))
+            ids = np.frombuffer(b"".join(packed), width).astype(np.int64)
+            yield _counts("pair", *np.unique(np.append(end_id, ids[:-1]) * size + ids, return_counts=True))
 
-    return texts.mapInArrow(run, "kind string, key long, n long").groupBy("kind", "key").agg(F.sum("n").alias("n"))
+    counts = encoded.select("ids", "text").mapInArrow(run, "kind string, key long, n long")
+    return counts.groupBy("kind", "key").agg(F.sum("n").alias("n"))
 
 
 def _counts(kind: str, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
@@ -66,25 +78,24 @@ def _counts(kind: str, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
                                       ["kind", "key", "n"])
 
 
-def train_attention(texts: DataFrame, definition: str, subwords: attention.Subwords, start: np.ndarray, end_id: int) -> np.ndarray:
-    """Parameters trained over all partitions of ``texts``, whose number of documents grows with the input."""
-    spark = texts.sparkSession
+def train_attention(encoded: DataFrame, width: str, subwords: attention.Subwords, start: np.ndarray, end_id: int) -> np.ndarray:
+    """Parameters trained over all partitions of ``encoded``, on a number of documents that grows with the input."""
+    spark = encoded.sparkSession
     for turn in range(ROUNDS):
-        shared = spark.sparkContext.broadcast((definition, subwords, start))
+        shared = spark.sparkContext.broadcast((subwords, start))
 
         def run(batches):
-            text_definition, known, vector = shared.value
-            cache, width = chunk_ids(text_definition), id_width(text_definition)
+            known, vector = shared.value
             trained = 0
-            for _, part in slices(batches, 2_000_000):
-                ids = [np.frombuffer(b"".join(p), width) for p in cache.values(list(map(chunks, part)))]
-                vector = attention.train_on(vector, known, [np.append(x, end_id) for x in ids], end_id)
-                trained += sum(map(len, ids)) + len(ids)
+            for packed, _ in slices(batches, 2_000_000):
+                ids = [np.frombuffer(x, width) for x in packed]
+                vector = attention.train_on(vector, known, ids, end_id)
+                trained += sum(map(len, ids))
             if trained:
                 yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(vector))), pa.array(vector.astype(float)),
                                                   pa.array(np.full(len(vector), trained))], ["place", "value", "weight"])
 
-        chosen = texts.where(F.pmod(F.xxhash64("text", "doc_id"), F.lit(TRAINING_SHARE)) == turn)
+        chosen = encoded.where(F.pmod(F.xxhash64("ids", "doc_id"), F.lit(TRAINING_SHARE)) == turn).select("ids", "text")
         copies = chosen.mapInArrow(run, "place long, value double, weight long").groupBy("place")
         rows = copies.agg((F.sum(F.col("value") * F.col("weight")) / F.sum("weight")).alias("value")).orderBy("place").toArrow()
         start = rows["value"].to_numpy() if rows.num_rows else start
@@ -102,9 +113,11 @@ def score_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 1) -> Da
     """
     spark, definition = docs.sparkSession, read_definition(tokenizer_file)
     folder = f"{shared_folder(spark)}/farelight/scores-{uuid.uuid4().hex[:12]}"
-    texts = id_and_text(docs)
-    training = texts.where(~is_held_out(F.col("doc_id")))
-    count_words_and_ids(training, definition).write.parquet(f"{folder}/counts")
+    width, size = id_width(definition), vocabulary_size(definition)
+    encode_texts(id_and_text(docs), definition, end_id).write.option("compression", "zstd").parquet(f"{folder}/encoded")
+    encoded = spark.read.parquet(f"{folder}/encoded")
+    training = encoded.where(~is_held_out(F.col("doc_id")))
+    count_words_and_pairs(training, width, size, end_id).write.parquet(f"{folder}/counts")
     counts = spark.read.parquet(f"{folder}/counts")
     words = counts.where("kind = 'word'").select("key", "n")
     ends = training.count()
@@ -114,21 +127,24 @@ def score_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 1) -> Da
     order = np.argsort(frequent["key"].to_numpy())
     frequent_keys, frequent_counts = frequent["key"].to_numpy()[order], frequent["n"].to_numpy()[order]
 
-    ids = counts.where("kind = 'id'").toArrow()
-    id_counts = np.zeros(vocabulary_size(definition), np.int64)
-    id_counts[ids["key"].to_numpy()] = ids["n"].to_numpy()
-    id_counts[end_id] += ends
+    pairs = counts.where("kind = 'pair'").select("key", "n")
+    ids = pairs.groupBy((F.col("key") % size).alias("id")).agg(F.sum("n").alias("n")).toArrow()
+    id_counts = np.zeros(size, np.int64)
+    id_counts[ids["id"].to_numpy()] = ids["n"].to_numpy()
     subwords = attention.Subwords.from_counts(id_counts)
-    vector = train_attention(training, definition, subwords, attention.flat(attention.initial(subwords, id_counts)), end_id)
-    shared = spark.sparkContext.broadcast((definition, subwords, vector, frequent_keys, frequent_counts))
+    common = pairs.orderBy(F.desc("n"), "key").limit(FREQUENT_PAIRS).toArrow()
+    order = np.argsort(common["key"].to_numpy())
+    followers = attention.Followers.from_counts(subwords, common["key"].to_numpy()[order], common["n"].to_numpy()[order])
+    vector = train_attention(training, width, subwords, attention.flat(attention.initial(subwords, id_counts)), end_id)
+    shared = spark.sparkContext.broadcast((subwords, followers, vector, frequent_keys, frequent_counts))
 
     def run(batches):
-        text_definition, known, parameters, keys, key_counts = shared.value
-        cache, width = chunk_ids(text_definition), id_width(text_definition)
+        known, after, parameters, keys, key_counts = shared.value
         weights, row = attention.shaped(parameters), TaskContext.get().partitionId() << 40
-        for doc_ids, part in slices(batches):
-            id_lists = [np.append(np.frombuffer(b"".join(p), width), end_id) for p in cache.values(list(map(chunks, part)))]
-            scores = attention.log_probabilities(weights, known, id_lists, end_id) / np.log(10)
+        for documents, part in slices(batches):
+            doc_ids = [document["doc_id"] for document in documents]
+            id_lists = [np.frombuffer(document["ids"], width) for document in documents]
+            scores = attention.log_probabilities(weights, known, after, id_lists, end_id) / np.log(10)
             rows = []
             for text in part:
                 found = word_keys(text.encode().lower().split())
@@ -143,7 +159,8 @@ def score_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 1) -> Da
                 ["row", "doc_id", "n_tokens", "hits", "logs", "rare", "score"])
             row += len(part)
 
-    texts.mapInArrow(run, "row long, doc_id long, n_tokens long, hits long, logs double, rare array<long>, score double").write.parquet(f"{folder}/scored")
+    documents = encoded.select(F.struct("doc_id", "ids").alias("document"), "text")
+    documents.mapInArrow(run, "row long, doc_id long, n_tokens long, hits long, logs double, rare array<long>, score double").write.parquet(f"{folder}/scored")
     scored = spark.read.parquet(f"{folder}/scored")
     rare = scored.select("row", F.explode("rare").alias("key")).groupBy("row", "key").agg(F.count("*").alias("times"))
     rare = rare.join(words, "key").groupBy("row").agg(F.sum("times").alias("rare_hits"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("rare_logs"))

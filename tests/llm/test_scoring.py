@@ -23,12 +23,20 @@ def small():
     return subwords, attention.initial(subwords, counts)
 
 
-def test_next_ids_have_probabilities_that_sum_to_one(small):
+def followers(subwords, pairs):
+    """Counts of pairs of the 40 ids."""
+    keys = np.array(sorted(a * 40 + b for a, b in pairs), np.int64)
+    return attention.Followers.from_counts(subwords, keys, np.array([pairs[divmod(int(k), 40)] for k in keys], np.int64))
+
+
+@pytest.mark.parametrize("pairs", [{}, {(39, 3): 2, (39, 38): 5, (39, 39): 1, (5, 39): 7}])
+def test_next_ids_have_probabilities_that_sum_to_one(small, pairs):
     subwords, weights = small
+    known = followers(subwords, pairs)
     before = [3, 5, 5, 39]
     texts = [np.array([*before, following]) for following in range(40)]
-    whole = attention.log_probabilities(weights, subwords, texts, 1)
-    start = attention.log_probabilities(weights, subwords, [np.array(before)], 1)
+    whole = attention.log_probabilities(weights, subwords, known, texts, 1)
+    start = attention.log_probabilities(weights, subwords, known, [np.array(before)], 1)
     assert np.exp(whole - start).sum() == pytest.approx(1, abs=1e-4)
 
 
@@ -39,6 +47,13 @@ def test_every_id_is_scored_once(small):
     assert np.bincount(owner, used.sum(axis=1)).tolist() == sizes
 
 
+def test_joined_steps_equal_the_forward_pass(small):
+    subwords, weights = small
+    inputs, classes, _, _ = attention.windows(subwords, [np.arange(70) * 7 % 40], 1)
+    expected = np.take_along_axis(attention._forward(weights, inputs)[-1], classes[..., None], 2)[..., 0]
+    assert attention.class_scores(weights, inputs, classes) == pytest.approx(expected, abs=1e-4)
+
+
 def test_slopes_equal_differences(small):
     subwords, weights = small
     inputs, classes, used, _ = attention.windows(subwords, [np.arange(70) * 7 % 40], 1)
@@ -61,7 +76,7 @@ def test_training_learns_an_order(small):
     subwords, weights = small
     texts = [np.tile([30, 38, 35, 39], 100)] * 400
     trained = attention.shaped(attention.train_on(attention.flat(weights), subwords, texts, 1))
-    before, after = (attention.log_probabilities(w, subwords, texts[:1], 1)[0] for w in (weights, trained))
+    before, after = (attention.log_probabilities(w, subwords, followers(subwords, {}), texts[:1], 1)[0] for w in (weights, trained))
     assert after > before / 2
 
 
