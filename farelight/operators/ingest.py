@@ -65,6 +65,14 @@ def landing_audit(expected: DataFrame, listing: DataFrame, min_bytes: int = MIN_
     return out
 
 
+def landing_reconciliation(expected: DataFrame, listing: DataFrame) -> DataFrame:
+    """Every path that is expected, listed or both, as ``landed``, ``missing`` or ``unexpected``; paths match exactly."""
+    files = listing.select("path", "length", "modified_at", F.lit(True).alias("listed"))
+    status = (F.when(F.col("listed").isNull(), "missing").when(F.col("source_name").isNull(), "unexpected").otherwise("landed"))
+    return expected.select("path", "source_name").join(files, "path", "full").select(
+        "path", "source_name", status.alias("status"), "length", "modified_at")
+
+
 def fetch_batches(audit: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
     """Files still needing a fetch, numbered in dataset, year and month order and cut into batches.
 

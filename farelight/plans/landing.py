@@ -32,3 +32,10 @@ def fetch_batches(spark: SparkSession, folder: str, datasets: Sequence[str] = in
     """Files still to fetch, numbered and cut into batches of ``batch_size``."""
     audit = _audit(spark, folder, datasets, start_year, end_year, min_bytes, force)
     return ingest.fetch_batches(audit, batch_size).orderBy("position")
+
+
+def landing_reconciliation(spark: SparkSession, folder: str, datasets: Sequence[str] = ingest.DEFAULT_DATASETS,
+                           start_year: int = ingest.DEFAULT_START_YEAR, end_year: int = ingest.DEFAULT_END_YEAR) -> DataFrame:
+    """Expected monthly files matched with the listing both ways: what is missing, and what shouldn't be there."""
+    expected = ingest.expected_months(spark, datasets, start_year, end_year)
+    return ingest.landing_reconciliation(expected, tables.landing_files(spark, folder)).orderBy("path")

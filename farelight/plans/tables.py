@@ -3,7 +3,7 @@
 ``trip_records`` holds the raw monthly trip files of the current feed with
 their source period; ``legacy_trips`` an older export with the schema of its
 time; ``landing_files`` the listing of landed files; ``analysis_docs`` the
-stored result documents (every version).
+stored result documents (every version); ``zones`` the names of zone ids.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ TRIP_RECORDS = "trip_records"
 LEGACY_TRIPS = "legacy_trips"
 LANDING_FILES = "landing_files"
 ANALYSIS_DOCS = "analysis_docs"
+ZONES = "zones"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -44,3 +45,7 @@ def landing_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def analysis_docs(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, ANALYSIS_DOCS))
+
+
+def zones(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(table_path(folder, ZONES))

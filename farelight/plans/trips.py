@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from farelight.config import now_iso
-from farelight.operators import analysis, cleaning, insights, metrics, quality
+from farelight.operators import analysis, cleaning, comparisons, insights, metrics, quality
 from farelight.operators.metrics import SummaryMeasures
 from farelight.plans import tables
 from farelight.schema import PERIOD_COLUMNS, RAW_TRIP_COLUMNS, SRC_YEAR
@@ -134,6 +134,31 @@ def overall_kpis_from_trips(spark: SparkSession, folder: str) -> DataFrame:
     return insights.overall_kpis(metrics.trip_summary(_clean(spark, folder), BY_YEAR))
 
 
+def quality_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Change of the quality score from month to month, to find months whose share of valid rows drops."""
+    return comparisons.quality_trend(tables.trip_records(spark, folder)).orderBy(*PERIOD_COLUMNS)
+
+
+def operator_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """The operators compared by source month: market share, revenue, drivers' part and riders' wait."""
+    return comparisons.operator_scorecard(_clean(spark, folder)).orderBy(*PERIOD_COLUMNS, "operator")
+
+
+def zone_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """Where riders go from each zone, per source year."""
+    return comparisons.zone_flows(_clean(spark, folder), tables.zones(spark, folder)).orderBy(*comparisons.FLOW_KEYS)
+
+
+def zone_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips, imbalance and revenue of each named zone, per source year."""
+    return comparisons.zone_report(_clean(spark, folder), tables.zones(spark, folder)).orderBy("year", "zone_id")
+
+
+def resent_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Records sent more than once, and the trips and revenue that they wrongly add to each source month."""
+    return comparisons.resent_trips(tables.trip_records(spark, folder)).orderBy(*PERIOD_COLUMNS)
+
+
 def year_analysis(spark: SparkSession, folder: str, generated_at: str | None = None) -> DataFrame:
     """Year analysis documents of every source year in one aggregation."""
     return analysis.year_analysis(tables.trip_records(spark, folder), generated_at or now_iso()).orderBy("year")
