@@ -180,10 +180,10 @@ def class_scores(w: dict[str, np.ndarray], inputs: np.ndarray, classes: np.ndarr
     x = w["embed"][inputs] + w["place"]
     joined = np.hstack([w["query"] @ w["key"].T / np.float32(np.sqrt(WIDTH)), w["value"] @ w["mix"]])
     asked, given = np.split((x.reshape(-1, WIDTH) @ joined).reshape(*inputs.shape, 2 * WIDTH), 2, axis=2)
-    weights = asked @ x.transpose(0, 2, 1)
+    weights = asked @ np.ascontiguousarray(x.transpose(0, 2, 1))
     np.exp(np.clip(weights, -80, 80, out=weights), out=weights)
     weights *= _PAST
-    state = x + weights @ given / weights.sum(axis=2, keepdims=True)
+    state = x + weights @ given / (weights @ np.ones((WINDOW, 1), np.float32))
     logits = state.reshape(-1, WIDTH) @ w["out"] + w["bias"]
     np.clip(logits, -80, 80, out=logits)
     found = logits[np.arange(len(logits)), classes.ravel()]
