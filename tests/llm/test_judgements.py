@@ -8,6 +8,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from farelight.llm import quality, secrets, toxicity, url_rules
 from farelight.llm.texts import read_documents
@@ -67,6 +68,19 @@ def test_quality_keeps_prose_and_drops_junk(spark):
     assert good.columns == docs.columns and 0.7 < good.count() / docs.count() < 0.95
 
 
+@pytest.mark.parametrize("size", [12, 45])
+def test_quality_judges_small_languages_by_their_own_median(spark, size):
+    docs = read_documents(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    labels = toxicity.read_labels(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    long = docs.where(F.size(F.split("text", r"\s+")) > 60).join(labels.where("quality = 1"), "doc_id", "left_semi")
+    few = long.where("lang = 'de'").orderBy("doc_id").limit(size)
+    unknown = long.where("lang = 'fr'").orderBy("doc_id").limit(20).withColumn("lang", F.lit(None).cast("string"))
+    english = docs.where("lang = 'en'").orderBy("doc_id").limit(1000)
+    rows = quality.judged(english.union(few).union(unknown))[0].where("not base_failed").collect()
+    assert np.mean([r.kept for r in rows if r.lang == "de"]) > 0.85
+    assert all(r.kept for r in rows if r.lang is None)
+
+
 def edit_distance(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
