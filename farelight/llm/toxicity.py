@@ -38,8 +38,11 @@ _QUOTES = {'"': '"', "“": "”", "„": "“", "«": "»"}
 
 
 def allowed_edits(length: int) -> int:
-    """Edits by which a word may differ from a term of ``length`` letters: none from short ones, which are near too many words."""
-    return int(length >= 5)
+    """Edits by which a word may differ from a term of ``length`` letters: none from short ones, which are near too many words.
+
+    Two swapped letters are two edits.
+    """
+    return 0 if length < 5 else 1 if length < 9 else 2
 
 
 class LexiconAutomaton:

@@ -100,6 +100,12 @@ def test_automaton_equals_edit_distances():
         assert automaton.edits(word) == min(near, default=None), word
 
 
+def test_long_terms_are_found_with_swapped_letters():
+    automaton = toxicity.LexiconAutomaton(["worthless", "disgusting", "stupid"])
+    # Misspelled for the test.
+    assert [automaton.edits(word) for word in ("worhtless", "disgutsing", "wrthles", "stpuid")] == [2, 2, 2, None]
+
+
 def test_quotation_is_told_from_use():
     text = 'they wrote "what a clown" and left\nyou clown "fine"'
     places = [m.span() for m in re.finditer("clown", text)]
