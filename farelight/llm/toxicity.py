@@ -34,6 +34,8 @@ LEAST_RATIO = 20.0
 #: Words on either side of a term that count as its context.
 WINDOW = 10
 _WORD = re.compile(r"[^\W\d_]+")
+#: Words with only one or two digits or symbols between them, which may stand for letters of a single word.
+_JOINED_WORDS = re.compile(r"[^\W\d_]+(?:(?:[^\w\s]|[\d_]){1,2}[^\W\d_]+)*")
 _QUOTES = {'"': '"', "“": "”", "„": "“", "«": "»"}
 
 
@@ -117,29 +119,59 @@ class TermFinder:
     """Figures of a text's terms: exact and misspelled ones, quoted ones, and how closely they stand."""
 
     def __init__(self, terms: list[str]):
-        automaton = LexiconAutomaton(terms)
-        # 1 for a term, 2 for a misspelled one, else 0.
-        self._found = ChunkCache(lambda words: ((0 if e is None else 1 + (e > 0)) for e in map(automaton.edits, words)))
+        self._automaton = LexiconAutomaton(terms)
+        self._found = ChunkCache(lambda chunks: map(self._words, chunks))
+
+    def _kind(self, word: str) -> int:
+        """1 for a term, 2 for a misspelled one, else 0."""
+        edits = self._automaton.edits(word)
+        return 0 if edits is None else 1 + (edits > 0)
+
+    def _words(self, joined: str) -> tuple[tuple[int, int, int], ...]:
+        """Kind, start and end of each of the joined words; none if no term is among them.
+
+        Words that aren't terms may be one together with the marks between
+        them.  Each mark is an edit, so no more than three words are.
+        """
+        if joined.isalpha():
+            kind = self._kind(joined)
+            return ((kind, 0, len(joined)),) if kind else ()
+        alone = [(self._kind(match[0]), *match.span()) for match in _WORD.finditer(joined)]
+        words, place = [], 0
+        while place < len(alone):
+            word, size = alone[place], 1
+            while not word[0] and size < 3 and place + size < len(alone) and not alone[place + size][0]:
+                start, end = alone[place][1], alone[place + size][2]
+                size += 1
+                if kind := self._kind(joined[start:end]):
+                    word = kind, start, end
+            words.append(word)
+            place += size if word[0] else 1
+        return tuple(words) if any(kind for kind, _, _ in words) else ()
 
     def figures(self, texts: list[str]) -> np.ndarray:
         lowered = [text.lower() for text in texts]
         rows = np.zeros((len(texts), 5))
-        for row, text, found in zip(rows, lowered, self._found.values([_WORD.findall(text) for text in lowered])):
+        for row, text, found in zip(rows, lowered, self._found.values([_JOINED_WORDS.findall(text) for text in lowered])):
             if any(found):
                 row[:] = self._of_text(text, found)
         return rows
 
     @staticmethod
-    def _of_text(text: str, found: list[int]) -> list[float]:
-        kinds, places = Counter(), []
-        for place, (match, kind) in enumerate(zip(_WORD.finditer(text), found)):
-            if kind and is_quoted(text, match.start(), match.end()):
-                kinds[3] += 1
-            elif kind:
-                kinds[kind] += 1
-                places.append(place)
+    def _of_text(text: str, found: list[tuple[tuple[int, int, int], ...]]) -> list[float]:
+        kinds, places, n_words = Counter(), [], 0
+        for match, words in zip(_JOINED_WORDS.finditer(text), found):
+            if not words:
+                n_words += len(_WORD.findall(match[0]))
+            for kind, start, end in words:
+                if kind and is_quoted(text, match.start() + start, match.start() + end):
+                    kinds[3] += 1
+                elif kind:
+                    kinds[kind] += 1
+                    places.append(n_words)
+                n_words += 1
         near = np.searchsorted(places, np.array(places) + WINDOW, "right") - np.arange(len(places)) if places else [0]
-        rate = 1000 * len(places) / len(found)
+        rate = 1000 * len(places) / n_words
         return np.log1p([kinds[1], kinds[2], kinds[3], max(near) - 1 if places else 0, rate]).tolist()
 
 

@@ -106,6 +106,15 @@ def test_long_terms_are_found_with_swapped_letters():
     assert [automaton.edits(word) for word in ("worhtless", "disgutsing", "wrthles", "stpuid")] == [2, 2, 2, None]
 
 
+def test_terms_are_found_with_digits_and_symbols_for_letters():
+    finder = toxicity.TermFinder(["idiot", "stupid", "clown", "worthless"])
+    # Made up for the test: text, terms as they are, misspelled ones, quoted ones.
+    cases = [("an id1ot", 0, 1, 0), ("st*pid", 0, 1, 0), ("you-cl0wn", 0, 1, 0), ("w0rthl3ss", 0, 1, 0), ("worth**ss", 0, 1, 0),
+             ("idiot-clown,stupid", 3, 0, 0), ("a-worthless/thing", 1, 0, 0), ('said"cl_wn"twice', 0, 0, 1), ("id 1 ot a1b2c3 i.d.i.o.t", 0, 0, 0)]
+    figures = np.expm1(finder.figures([text for text, *_ in cases]))
+    assert figures[:, :3].round().astype(int).tolist() == [counts for _, *counts in cases]
+
+
 def test_quotation_is_told_from_use():
     text = 'they wrote "what a clown" and left\nyou clown "fine"'
     places = [m.span() for m in re.finditer("clown", text)]
