@@ -9,6 +9,7 @@ spanning forest of its links, not all its pairs.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Iterator
 from itertools import combinations
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from farelight.config import shared_folder
 from farelight.llm.components import connected_components
-from farelight.llm.texts import id_and_text, read_documents, slices
+from farelight.llm.texts import free_name, id_and_text, read_documents, slices
 
 SHINGLE_WORDS, MOST_DIFFERING_BITS, SHARED_BLOCKS = 4, 4, 3
 #: Fingerprints of one key that a task compares at most; larger groups are compared part by part, each with each.
@@ -52,14 +53,15 @@ def _bit_counts(hashes: np.ndarray) -> np.ndarray:
 
 
 def fingerprints(docs: DataFrame, words_each: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (long) of every whole text; those of null and empty texts are 0."""
+    """``doc_id``, ``fingerprint`` (long) and ``digest`` of every whole text; the fingerprints of null and empty texts are 0."""
     def run(batches):
         for doc_ids, texts in slices(batches):
             found = [fingerprint(text, words_each) for text in texts]
-            yield pa.RecordBatch.from_arrays([pa.array(doc_ids, pa.int64()), pa.array(found, pa.int64())],
-                                             ["doc_id", "fingerprint"])
+            digests = [hashlib.sha256(text.encode()).hexdigest() for text in texts]
+            yield pa.RecordBatch.from_arrays([pa.array(doc_ids, pa.int64()), pa.array(found, pa.int64()), pa.array(digests, pa.string())],
+                                             ["doc_id", "fingerprint", "digest"])
 
-    return id_and_text(docs).mapInArrow(run, "doc_id long, fingerprint long")
+    return id_and_text(docs).mapInArrow(run, "doc_id long, fingerprint long, digest string")
 
 
 def block_keys(value: Column, bits: int, shared: int) -> Column:
@@ -119,6 +121,20 @@ def _groups(batches) -> Iterator[np.ndarray]:
         yield rest[2]
 
 
+def _stored_fingerprints(docs: DataFrame, words_each: int) -> DataFrame:
+    table = f"{shared_folder(docs.sparkSession)}/farelight/fingerprints-{uuid.uuid4().hex[:12]}"
+    fingerprints(docs, words_each).write.parquet(table)
+    return docs.sparkSession.read.parquet(table)
+
+
+def _firsts(prints: DataFrame, first: Column, bits: int) -> DataFrame:
+    """Each distinct ``fingerprint`` with the least value of ``first`` in its group, as ``first``."""
+    distinct = prints.groupBy("fingerprint").agg(F.min(first).alias("own_first"))
+    roots = connected_components(links(distinct, bits)).withColumnRenamed("node", "fingerprint")
+    rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    return rooted.join(rooted.groupBy("root").agg(F.min("own_first").alias("first")), "root").select("fingerprint", "first")
+
+
 def near_duplicates(docs: DataFrame, words_each: int = SHINGLE_WORDS, bits: int = MOST_DIFFERING_BITS) -> DataFrame:
     """``doc_id``, ``fingerprint`` (long) and ``component_id`` of every document.
 
@@ -127,24 +143,23 @@ def near_duplicates(docs: DataFrame, words_each: int = SHINGLE_WORDS, bits: int
     documents without words have one fingerprint and so are linked.  Repeated
     rows stay.
     """
-    spark = docs.sparkSession
-    table = f"{shared_folder(spark)}/farelight/fingerprints-{uuid.uuid4().hex[:12]}"
-    fingerprints(docs, words_each).write.parquet(table)
-    prints = spark.read.parquet(table)
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    roots = connected_components(links(distinct, bits)).withColumnRenamed("node", "fingerprint")
-    rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return prints.join(rooted.join(smallest, "root").select("fingerprint", "component_id"), "fingerprint")
+    prints = _stored_fingerprints(docs, words_each)
+    firsts = _firsts(prints, F.col("doc_id"), bits).select("fingerprint", F.col("first").alias("component_id"))
+    return prints.select("doc_id", "fingerprint").join(firsts, "fingerprint")
 
 
 def keep_one_each(docs: DataFrame) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates, with all columns.
+    """One document of each group of near-duplicates, with all columns.
 
-    Rows that share an id count as one document, and so do rows without one.
+    It is the one with the smallest id, and of several with that id the one
+    with the least digest; those without an id come last.
     """
-    kept = near_duplicates(docs).select(F.col("component_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi").dropDuplicates(["doc_id"])
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("kept_id"), F.col("digest").alias("kept_digest"))
+    kept = _firsts(_stored_fingerprints(docs, SHINGLE_WORDS), order, MOST_DIFFERING_BITS).select("first.kept_id", "first.kept_digest").distinct()
+    name = free_name(docs, "digest")
+    marked = docs.withColumn(name, F.sha2(F.coalesce("text", F.lit("")), 256))
+    same = marked["doc_id"].eqNullSafe(kept["kept_id"]) & (marked[name] == kept["kept_digest"])
+    return marked.join(kept, same, "left_semi").dropDuplicates(["doc_id", name]).drop(name)
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -50,6 +50,16 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(expected))
 
 
+def test_one_of_each_group_stays_whatever_the_ids(spark):
+    pick = random.Random(8)
+    a, b, c, d, e = (" ".join(str(pick.random()) for _ in range(60)) for _ in range(5))
+    rows = [(None, a), (None, b), (None, b), (1, c), (1, d), (2, c), (None, d), (3, e), (3, a)]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, digest string")
+    kept = simhash.keep_one_each(docs)
+    assert kept.columns == docs.columns
+    assert {(r.doc_id, r.text) for r in kept.collect()} == {(3, a), (None, b), (1, c), (1, d), (3, e)} and kept.count() == 5
+
+
 def test_parts_of_a_large_group_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(simhash, "LARGEST_GROUP", 8)
     pick = random.Random(4)
