@@ -59,13 +59,14 @@ class Followers:
     log_rest: np.ndarray
 
     @classmethod
-    def from_counts(cls, subwords: Subwords, keys: np.ndarray, counts: np.ndarray) -> Followers:
-        size = len(subwords.class_of)
-        before, following = np.divmod(keys, size)
-        group = before * CLASSES + subwords.class_of[following]
-        totals = np.bincount(group, counts, size * CLASSES)
-        rest = np.where(totals > 0, DISCOUNT * np.bincount(group, minlength=size * CLASSES) / np.maximum(totals, 1), 1)
-        known = (counts - DISCOUNT) / totals[group] + rest[group] * np.exp(subwords.log_within[following])
+    def from_counts(cls, subwords: Subwords, keys: np.ndarray, counts: np.ndarray, totals: np.ndarray | None = None,
+                    distinct: np.ndarray | None = None) -> Followers:
+        """From these pairs; ``totals`` and ``distinct`` count all pairs of each of ``pair_groups``, if there are more."""
+        if totals is None:
+            group, groups = pair_groups(subwords, keys), len(subwords.class_of) * CLASSES
+            totals, distinct = np.bincount(group, counts, groups), np.bincount(group, minlength=groups)
+        rest = np.where(totals > 0, DISCOUNT * distinct / np.maximum(totals, 1), 1)
+        known = pair_chances(subwords, keys, counts, totals, rest)
         slots = np.zeros(1 << max(1, 4 * len(keys)).bit_length(), np.int32)
         order = np.argsort(counts, kind="stable")
         slots[_slot(keys[order], len(slots))] = order
@@ -78,10 +79,31 @@ class Followers:
         rest = subwords.log_within[ids] + self.log_rest[before * CLASSES + subwords.class_of[ids]]
         if not len(self.keys):
             return rest
+        at = self._places(pairs)
+        return np.where(self.keys[at] == pairs, self.log_known[at], rest)
+
+    def _places(self, pairs: np.ndarray) -> np.ndarray:
         at = self.slots[_slot(pairs, len(self.slots))]
         others = np.flatnonzero(self.keys[at] != pairs)
         at[others] = np.minimum(np.searchsorted(self.keys, pairs[others]), len(self.keys) - 1)
-        return np.where(self.keys[at] == pairs, self.log_known[at], rest)
+        return at
+
+    def missing(self, subwords: Subwords, ids: np.ndarray, end_id: int) -> np.ndarray:
+        """Keys of a document's pairs that aren't in ``keys``."""
+        pairs = np.append(end_id, ids[:-1]).astype(np.int64) * len(subwords.class_of) + ids
+        return pairs[self.keys[self._places(pairs)] != pairs] if len(self.keys) else pairs
+
+
+def pair_groups(subwords: Subwords, keys: np.ndarray) -> np.ndarray:
+    """Number of each pair's group: those with the same id before and the same class after it."""
+    before, following = np.divmod(keys, len(subwords.class_of))
+    return before * CLASSES + subwords.class_of[following]
+
+
+def pair_chances(subwords: Subwords, keys: np.ndarray, counts: np.ndarray, totals: np.ndarray, rest: np.ndarray) -> np.ndarray:
+    """Probability of each counted pair's second id within its class, from its groups' totals and shares left for other pairs."""
+    group = pair_groups(subwords, keys)
+    return (counts - DISCOUNT) / totals[group] + rest[group] * np.exp(subwords.log_within[keys % len(subwords.class_of)])
 
 
 def _slot(keys: np.ndarray, slots: int) -> np.ndarray:

@@ -27,7 +27,7 @@ from farelight.llm.texts import chunks, id_and_text, read_documents, slices
 
 #: Words whose counts every task holds; those of rarer words are joined.
 FREQUENT_WORDS = 500_000
-#: Pairs of ids whose counts every task holds; rarer ones follow the counts of their second id.
+#: Pairs of ids whose counts every task holds; those of rarer pairs are joined.
 FREQUENT_PAIRS = 1_000_000
 #: One of so many training documents trains the attention model in a round; every round takes others.
 TRAINING_SHARE, ROUNDS = 16, 2
@@ -78,6 +78,36 @@ def _counts(kind: str, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
                                       ["kind", "key", "n"])
 
 
+def count_groups(pairs: DataFrame, subwords: attention.Subwords) -> tuple[np.ndarray, np.ndarray]:
+    """How often the pairs of each of ``attention.pair_groups`` occur, and how many different ones there are."""
+    shared = pairs.sparkSession.sparkContext.broadcast(subwords)
+
+    def run(batches):
+        for batch in batches:
+            groups = attention.pair_groups(shared.value, batch["key"].to_numpy())
+            yield pa.RecordBatch.from_arrays([pa.array(groups), batch["n"]], ["place", "n"])
+
+    found = pairs.mapInArrow(run, "place long, n long").groupBy("place").agg(F.sum("n").alias("n"), F.count("*").alias("distinct")).toArrow()
+    totals, distinct = np.zeros((2, len(subwords.class_of) * attention.CLASSES))
+    totals[found["place"].to_numpy()], distinct[found["place"].to_numpy()] = found["n"].to_numpy(), found["distinct"].to_numpy()
+    return totals, distinct
+
+
+def pair_gains(pairs: DataFrame, subwords: attention.Subwords, totals: np.ndarray, log_rest: np.ndarray) -> DataFrame:
+    """``key`` of each pair and its ``gain``: how far its log probability exceeds that of a pair without a count."""
+    shared = pairs.sparkSession.sparkContext.broadcast((subwords, totals, log_rest))
+
+    def run(batches):
+        known, sums, rest = shared.value
+        for batch in batches:
+            keys = batch["key"].to_numpy()
+            chances = attention.pair_chances(known, keys, batch["n"].to_numpy(), sums, np.exp(rest))
+            gains = np.log(chances) - known.log_within[keys % len(known.class_of)] - rest[attention.pair_groups(known, keys)]
+            yield pa.RecordBatch.from_arrays([batch["key"], pa.array(gains.astype(float))], ["key", "gain"])
+
+    return pairs.mapInArrow(run, "key long, gain double")
+
+
 def train_attention(encoded: DataFrame, width: str, subwords: attention.Subwords, start: np.ndarray, end_id: int) -> np.ndarray:
     """Parameters trained over all partitions of ``encoded``, on a number of documents that grows with the input."""
     spark = encoded.sparkSession
@@ -134,7 +164,9 @@ def score_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 1) -> Da
     subwords = attention.Subwords.from_counts(id_counts)
     common = pairs.orderBy(F.desc("n"), "key").limit(FREQUENT_PAIRS).toArrow()
     order = np.argsort(common["key"].to_numpy())
-    followers = attention.Followers.from_counts(subwords, common["key"].to_numpy()[order], common["n"].to_numpy()[order])
+    totals, distinct_pairs = count_groups(pairs, subwords)
+    followers = attention.Followers.from_counts(subwords, common["key"].to_numpy()[order], common["n"].to_numpy()[order], totals, distinct_pairs)
+    has_rarer = bool(distinct_pairs.sum() > common.num_rows)
     vector = train_attention(training, width, subwords, attention.flat(attention.initial(subwords, id_counts)), end_id)
     shared = spark.sparkContext.broadcast((subwords, followers, vector, frequent_keys, frequent_counts))
 
@@ -153,20 +185,28 @@ def score_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 1) -> Da
                 own = key_counts[at[hit]] if len(keys) else np.zeros(0)
                 rows.append((len(found) + 1, int(hit.sum()), float(np.log10(own + 1.0).sum()), found[~hit]))
             sizes, hits, logs, rare = zip(*rows)
+            rare_pairs = [after.missing(known, ids, end_id) if has_rarer else [] for ids in id_lists]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.arange(row, row + len(part))), pa.array(doc_ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(hits, pa.int64()),
-                 pa.array(logs, pa.float64()), pa.array(rare, pa.list_(pa.int64())), pa.array(scores)],
-                ["row", "doc_id", "n_tokens", "hits", "logs", "rare", "score"])
+                 pa.array(logs, pa.float64()), pa.array(rare, pa.list_(pa.int64())),
+                 pa.array(rare_pairs, pa.list_(pa.int64())), pa.array(scores)],
+                ["row", "doc_id", "n_tokens", "hits", "logs", "rare", "rare_pairs", "score"])
             row += len(part)
 
     documents = encoded.select(F.struct("doc_id", "ids").alias("document"), "text")
-    documents.mapInArrow(run, "row long, doc_id long, n_tokens long, hits long, logs double, rare array<long>, score double").write.parquet(f"{folder}/scored")
+    columns = "row long, doc_id long, n_tokens long, hits long, logs double, rare array<long>, rare_pairs array<long>, score double"
+    documents.mapInArrow(run, columns).write.parquet(f"{folder}/scored")
     scored = spark.read.parquet(f"{folder}/scored")
     rare = scored.select("row", F.explode("rare").alias("key")).groupBy("row", "key").agg(F.count("*").alias("times"))
     rare = rare.join(words, "key").groupBy("row").agg(F.sum("times").alias("rare_hits"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("rare_logs"))
+    if has_rarer:
+        gains = scored.select("row", F.explode("rare_pairs").alias("key")).groupBy("row", "key").agg(F.count("*").alias("times"))
+        gains = gains.join(pair_gains(pairs, subwords, totals, followers.log_rest), "key").groupBy("row")
+        gains = gains.agg((F.sum(F.col("times") * F.col("gain")) / float(np.log(10))).alias("gain"))
+        scored = scored.join(gains, "row", "left").withColumn("score", F.col("score") + F.coalesce("gain", F.lit(0))).drop("gain")
     zero = lambda name: F.coalesce(name, F.lit(0))
     end = float(np.log10(ends + 1))
-    return scored.drop("rare").join(rare, "row", "left").select(
+    return scored.drop("rare", "rare_pairs").join(rare, "row", "left").select(
         "doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "n_tokens",
         (F.col("hits") + zero("rare_hits") + int(ends > 0)).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
         (F.col("logs") + zero("rare_logs") + end - F.col("n_tokens") * float(np.log10(smoothing))).alias("base_score"), "score")

@@ -100,3 +100,12 @@ def test_baseline_equals_plain_counts_with_rare_words_joined(spark, monkeypatch)
 
 def test_an_empty_table_has_no_scores(spark):
     assert scoring.score_documents(spark.createDataFrame([], "doc_id long, text string"), TOKENIZER).count() == 0
+
+
+def test_rarer_pairs_count_as_much_when_joined(spark, monkeypatch):
+    texts = ["the cat sat on the mat", "a cat and a dog sat", "the dog and the cat ran on", "on the mat ran a dog"] * 6
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    held = {r.doc_id: r.score for r in scoring.score_documents(docs, TOKENIZER).collect()}
+    monkeypatch.setattr(scoring, "FREQUENT_PAIRS", 3)
+    joined = {r.doc_id: r.score for r in scoring.score_documents(docs, TOKENIZER).collect()}
+    assert joined == pytest.approx(held, rel=1e-4)
