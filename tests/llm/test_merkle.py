@@ -40,3 +40,18 @@ def test_one_document_follows_itself_and_none_gives_none(spark):
     one = spark.createDataFrame([(5, "abc")], "doc_id long, text string")
     assert merkle.fingerprint_with_edits(one).first().edited_sha256 == hashlib.sha256(b"aba").hexdigest()
     assert merkle.fingerprint_with_edits(one.limit(0)).count() == 0
+
+
+def test_texts_without_sentence_ends_are_alike_where_unchanged(spark):
+    spaced = [" ".join(f"w{i}x{n}" for n in range(600)) for i in range(2)]
+    unspaced = ["".join(chr(0x4E00 + 700 * i + n) for n in range(600)) for i in range(2, 4)]
+    for texts in (spaced, unspaced):
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        for row in merkle.fingerprint_with_edits(docs).collect():
+            assert 0.5 < row.near_edited < 0.8 and row.near_next < 0.1
+
+
+def test_marks_in_a_text_count(spark):
+    texts = ["a b", "a \x1e1b", "a \x1eb", "a \x1e0b", "a\n\nb", "a\nb"]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select(merkle.merkle_tree(F.col("text")).root).distinct()
+    assert rows.count() == len(texts)
