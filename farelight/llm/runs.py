@@ -20,10 +20,10 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelight.llm.texts import id_and_text, read_documents, slices
+from farelight.llm.texts import id_and_text, slices
 
 LEAST_WORDS = 12
 #: The smallest scale; periods of less than three times this are found by shifting.
@@ -223,8 +223,3 @@ def run_report(docs: DataFrame) -> DataFrame:
                                       F.sha2(listed, 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256")).select(
         "doc_id", "n_runs", "longest.start", (-F.col("longest.less")).alias("length"), "longest.period",
         F.expr("1000 * -longest.less div longest.period").alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
-
-
-def document_runs(spark: SparkSession, folder: str) -> DataFrame:
-    """Runs of every document as it is."""
-    return run_report(read_documents(spark, folder))
