@@ -26,7 +26,7 @@ from farelight.operators.cube import roll_up, trip_cube
 from farelight.plans import tables
 from farelight.schema import PERIOD_COLUMNS, SRC_MONTH, SRC_YEAR
 from farelight.sources import clean_store, document_store
-from farelight.sources.raw import monthly_file_path, period_filter, period_range_filter, readable_files, scan_raw_months
+from farelight.sources.raw import file_schemas, monthly_file_path, period_filter, period_range_filter, same_schema, scan_raw, scan_raw_months
 
 log = logging.getLogger(__name__)
 
@@ -175,13 +175,13 @@ def backfill(spark: SparkSession, root: str, workspace: str, first: tuple[int, i
         return scan_raw_months(spark, root, [p], dataset)
 
     files = {monthly_file_path(root, dataset, *p): p for p in periods}
-    readable, errors = readable_files(spark, list(files))
+    schemas, errors = file_schemas(spark, list(files))
     failed = spark.createDataFrame([(*files[path], "failed", None, error) for path, error in errors.items()], STATUS_SCHEMA)
-    if not readable:
+    if not schemas:
         return failed
-    good = [files[path] for path in readable]
+    good = [files[path] for path in schemas]
     expected = spark.createDataFrame(good, "src_year int, src_month int")
-    return clean_periods(scan_raw_months(spark, root, good, dataset), ws, expected, generated_at, reader).union(failed)
+    return clean_periods(scan_raw(spark, same_schema(schemas)), ws, expected, generated_at, reader).union(failed)
 
 
 def run_summary(spark: SparkSession, folder: str, workspace: str | None = None) -> DataFrame:

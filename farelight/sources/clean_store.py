@@ -39,6 +39,14 @@ def write_clean(clean: DataFrame, root: str, max_records_per_file: int = MAX_REC
      .parquet(root))
 
 
+def add_clean(clean: DataFrame, root: str, max_records_per_file: int = MAX_RECORDS_PER_FILE) -> None:
+    """Add rows to the months under ``root``, keeping those that are there."""
+    (clean.write.mode("append")
+     .option("maxRecordsPerFile", max_records_per_file)
+     .partitionBy(*PERIOD_COLUMNS)
+     .parquet(root))
+
+
 def empty_months(spark: SparkSession, root: str, months: Iterable[tuple[int, int]]) -> None:
     """Leave each (year, month) of ``root`` with no rows, as a rerun that kept nothing must."""
     months = list(months)

@@ -46,7 +46,7 @@ def document_kind(key: Column | str) -> Column:
 
 
 def is_json_object(body: Column | str) -> Column:
-    """True when the text is one complete JSON object and nothing else.
+    """True when the text is one complete, strictly valid JSON object and nothing else; keys may repeat.
 
     Spark's parsers stop after the first value, so the text is also counted
     as one element among others: text after the object changes a count.
@@ -54,7 +54,8 @@ def is_json_object(body: Column | str) -> Column:
     body = F.col(body) if isinstance(body, str) else body
     elements = lambda before, after: F.json_array_length(F.concat(F.lit(before), body, F.lit(after)))
     alone = (elements("[", ",0]") == 2) & (elements("[0,", ",0,0]") == 4)
-    return F.coalesce(F.json_object_keys(body).isNotNull() & alone, F.lit(False))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    return F.coalesce(F.from_json(body, "map<string,string>", strict).isNotNull() & alone, F.lit(False))
 
 
 def _as_variants(kind: T.DataType) -> T.DataType:

@@ -84,7 +84,8 @@ def read_trip_files(spark: SparkSession, path: str, add_missing: bool = True) ->
 
 
 def scan_raw(spark: SparkSession, paths: Sequence[str | Sequence[str]],
-             periods: Sequence[tuple[int, int]] | None = None, mark_sources: bool = False) -> DataFrame:
+             periods: Sequence[tuple[int, int]] | None = None, mark_sources: bool = False,
+             file_column: str | None = None) -> DataFrame:
     """Raw trips of several schema versions as one frame with the canonical columns.
 
     Each entry of ``paths`` is one schema version: a path, or a list of paths
@@ -93,10 +94,14 @@ def scan_raw(spark: SparkSession, paths: Sequence[str | Sequence[str]],
     a filter that reaches the scan.  ``mark_sources`` adds boolean marker
     columns saying whether a row's source had ``tips`` and
     ``shared_request_flag``, so summaries can tell "never recorded" from zero.
+    ``file_column`` adds a column of that name with the path of each row's file.
     """
     frames = []
     for p in paths:
-        df = with_source_period(spark.read.parquet(*([p] if isinstance(p, str) else p)))
+        df = spark.read.parquet(*([p] if isinstance(p, str) else p))
+        if file_column:
+            df = df.withColumn(file_column, F.col("_metadata.file_path"))
+        df = with_source_period(df)
         if mark_sources:
             df = df.withColumns({TIPS_MARKER: F.lit("tips" in df.columns),
                                  SHARED_MARKER: F.lit("shared_request_flag" in df.columns)})
@@ -123,28 +128,35 @@ def scan_raw_months(spark: SparkSession, root: str, periods: Sequence[tuple[int,
     return scan_raw(spark, group_by_schema(spark, paths))
 
 
-def readable_files(spark: SparkSession, paths: Sequence[str]) -> tuple[list[str], dict[str, str]]:
-    """The files whose footers can be read, and the error of each other one."""
-    def problem(path: str) -> str | None:
+def file_schemas(spark: SparkSession, paths: Sequence[str]) -> tuple[dict[str, str], dict[str, str]]:
+    """The schema of each file whose footer can be read, and the error of each other one."""
+    def footer(path: str) -> tuple[str | None, str | None]:
         try:
-            spark.read.parquet(path)
+            return spark.read.parquet(path).schema.json(), None
         except Exception as err:  # whatever is wrong with one file must not stop the others
-            return f"{type(err).__name__}: {err}"
-        return None
+            return None, f"{type(err).__name__}: {err}"
 
     with ThreadPoolExecutor(8) as pool:
-        problems = dict(zip(paths, pool.map(problem, paths)))
-    return [p for p in paths if problems[p] is None], {p: e for p, e in problems.items() if e is not None}
+        found = dict(zip(paths, pool.map(footer, paths)))
+    return {p: s for p, (s, _) in found.items() if s is not None}, {p: e for p, (_, e) in found.items() if e is not None}
 
 
-def group_by_schema(spark: SparkSession, paths: Sequence[str]) -> list[list[str]]:
-    """``paths`` grouped by file schema (one footer read per path), so each group is one scan."""
+def same_schema(schemas: dict[str, str]) -> list[list[str]]:
+    """Files grouped by their schema, so each group is one scan."""
     groups: dict[str, list[str]] = {}
-    for p in paths:
-        groups.setdefault(spark.read.parquet(p).schema.json(), []).append(p)
+    for path, schema in schemas.items():
+        groups.setdefault(schema, []).append(path)
     return list(groups.values())
 
 
+def group_by_schema(spark: SparkSession, paths: Sequence[str]) -> list[list[str]]:
+    """``paths`` grouped by file schema (one footer read per path); one that can't be read raises."""
+    schemas, errors = file_schemas(spark, paths)
+    if errors:
+        raise OSError("; ".join(f"{path}: {error}" for path, error in errors.items()))
+    return same_schema(schemas)
+
+
 def period_filter(periods: Sequence[tuple[int, int]]) -> Column:
     """Rows whose source period is one of ``periods``."""
     cond = None

@@ -5,12 +5,16 @@ The stream carries the names and sizes of newly landed files, at most
 which files were taken, by path, so a restart resumes at the first file not
 yet committed and never takes a file twice.
 
-For each micro-batch the months it touches are cleaned whole: all files of
-those months that have landed so far are read, and each month is replaced in
-the clean table.  So a month that lands as several files keeps every row, and
-a replayed batch does no harm.  A file that can't be read is logged by name
-with its error and its month left as it was; the other months go on.  A file
-smaller than ``min_bytes`` (a truncated download) is logged as ``too_small``.
+Each micro-batch cleans its own files and no others.  The first files of a
+month replace what the clean table holds of it, later ones are added, so a
+month that lands as many files is never cleaned again from the start.  Before
+files are added their names are noted; if a stop in between has a batch come
+again, that shows, and the month is written anew from the files noted so far.
+Counts are kept for each file and added up for the month's quality report.
+
+A file that can't be read is logged by name with its error; the others go on.
+A file smaller than ``min_bytes`` (a truncated download) is logged as
+``too_small``.
 
 A file rewritten under the same path is not taken again by the stream; rerun
 its month with a backfill.  Empty files aren't listed; the landing audit finds
@@ -19,6 +23,7 @@ them.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -28,10 +33,12 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from farelight.config import Workspace, now_iso
-from farelight.plans.batch import clean_periods
-from farelight.schema import SRC_MONTH, SRC_YEAR
-from farelight.sources import clean_store
-from farelight.sources.raw import group_by_schema, period_from_path, readable_files, scan_raw
+from farelight.operators import cleaning, quality
+from farelight.schema import PERIOD_COLUMNS, RAW_TRIP_COLUMNS, SRC_MONTH, SRC_YEAR
+from farelight.sources import clean_store, document_store
+from farelight.sources.raw import file_schemas, period_filter, period_from_path, same_schema, scan_raw
+
+log = logging.getLogger(__name__)
 
 # The fixed columns of the binaryFile source; the contents are never read.
 FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
@@ -43,6 +50,9 @@ BATCH_LOG_SCHEMA = T.StructType([
     T.StructField("status", T.StringType()),
     T.StructField("error", T.StringType()),
 ])
+NOTED_SCHEMA = "file string, src_year int, src_month int"
+FILE_COLUMN = "landed_file"
+Month = tuple[int, int]
 
 
 @dataclass(frozen=True)
@@ -53,14 +63,15 @@ class IncrementalRun:
     rows: DataFrame
 
 
-def _with_period(files: DataFrame) -> DataFrame:
+def with_period(files: DataFrame) -> DataFrame:
+    """``path`` and ``length`` of listed files with the source year and month that their paths name."""
     year, month, _ = period_from_path(F.col("path"))
     return files.select("path", "length", year.alias(SRC_YEAR), month.alias(SRC_MONTH))
 
 
 def landed_file_stream(spark: SparkSession, landing: str, batch_size: int = 5) -> DataFrame:
     """``path``, ``length`` and source period of newly landed files, ``batch_size`` files per micro-batch."""
-    return _with_period(spark.readStream.format("binaryFile").schema(FILE_SCHEMA)
+    return with_period(spark.readStream.format("binaryFile").schema(FILE_SCHEMA)
                         .option("recursiveFileLookup", "true").option("maxFilesPerTrigger", batch_size).load(landing))
 
 
@@ -72,36 +83,80 @@ def _batch_log(ws: Workspace) -> str:
     return f"{ws.state}/incremental/batches"
 
 
-def clean_landed(spark: SparkSession, landing: str, ws: Workspace, taken: DataFrame, min_bytes: int,
-                 generated_at: str) -> list[tuple]:
-    """Clean the months of the ``taken`` files from all their landed files.
-
-    Returns (file, year, month, status, error) of each taken file.
+def _noted_files(spark: SparkSession, ws: Workspace, months: list[Month]) -> dict[Month, set[str]]:
+    """Files of the months that earlier batches added, or were about to."""
+    noted = _stored(spark, f"{ws.state}/incremental/noted", NOTED_SCHEMA).where(period_filter(months))
+    failed = _stored(spark, _batch_log(ws), BATCH_LOG_SCHEMA).where("status = 'failed'").select("file")
+    found: dict[Month, set[str]] = {month: set() for month in months}
+    for file, year, month in noted.join(failed, "file", "left_anti").distinct().collect():
+        found[year, month].add(file)
+    return found
+
+
+def _add_files(spark: SparkSession, ws: Workspace, files: dict[str, Month], noted: dict[Month, set[str]], generated_at: str) -> None:
+    """Put the clean rows of ``files`` in the clean table and bring their months' quality reports up to date."""
+    repeated = {month for file, month in files.items() if file in noted[month]}
+    added = {file: month for file, month in files.items() if noted[month] and month not in repeated}
+    replacing = {file: month for file, month in files.items() if file not in added}
+    replacing |= {file: month for month in repeated for file in noted[month]}
+    counts = f"{ws.state}/incremental/counts"
+    for part, write in ((replacing, clean_store.write_clean), (added, clean_store.add_clean)):
+        if part:
+            schemas, errors = file_schemas(spark, list(part))
+            if errors:
+                raise OSError(f"files noted earlier can't be read: {errors}")
+            raw = scan_raw(spark, same_schema(schemas), file_column=FILE_COLUMN)
+            quality.quality_aggregates(raw, (*PERIOD_COLUMNS, FILE_COLUMN)).write.mode("append").parquet(counts)
+            write(cleaning.clean_trips(raw.select(*RAW_TRIP_COLUMNS)), ws.clean)
+    months = sorted(set(files.values()))
+    of_files = spark.read.parquet(counts).where(period_filter(months)).dropDuplicates([*PERIOD_COLUMNS, FILE_COLUMN])
+    totals = of_files.groupBy(*PERIOD_COLUMNS).agg(*(F.sum(c).alias(c) for c in of_files.columns if c.startswith("_")))
+    document_store.write_quality_reports(quality.quality_report_from(totals, generated_at), ws.documents)
+    emptied = totals.where("_n = 0").select(*PERIOD_COLUMNS).collect()
+    clean_store.empty_months(spark, ws.clean, map(tuple, emptied))
+
+
+def _unreadable(spark: SparkSession, files: dict[str, Month]) -> dict[str, str]:
+    """The errors of the files whose rows can't all be read."""
+    errors = {}
+    for file in files:
+        try:
+            spark.read.parquet(file).write.format("noop").mode("overwrite").save()
+        except Exception as err:  # whatever is wrong with one file must not stop the others
+            errors[file] = f"{type(err).__name__}: {err}"
+    return errors
+
+
+def clean_landed(spark: SparkSession, ws: Workspace, taken: DataFrame, min_bytes: int, generated_at: str) -> list[tuple]:
+    """Clean the ``taken`` files, a few at a time, and add them to their months.
+
+    Returns (file, year, month, status, error) of each.
     """
     new = taken.collect()
-    months = {(f[SRC_YEAR], f[SRC_MONTH]) for f in new if f.length >= min_bytes and f[SRC_YEAR] is not None}
-    landed = _with_period(spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(landing))
-    of_months = [f for f in landed.where(F.col("length") >= min_bytes).collect() if (f[SRC_YEAR], f[SRC_MONTH]) in months]
-    _, errors = readable_files(spark, [f.path for f in of_months])
-    broken = {(f[SRC_YEAR], f[SRC_MONTH]) for f in of_months if f.path in errors}
-    paths: dict[tuple[int, int], list[str]] = {}
-    for f in of_months:
-        if (f[SRC_YEAR], f[SRC_MONTH]) not in broken:
-            paths.setdefault((f[SRC_YEAR], f[SRC_MONTH]), []).append(f.path)
-    outcome = {month: ("failed", "another file of the month can't be read") for month in broken}
-    if paths:
-        read = lambda files: scan_raw(spark, group_by_schema(spark, files))
-        expected = spark.createDataFrame(list(paths), "src_year int, src_month int")
-        status = clean_periods(read([p for files in paths.values() for p in files]), ws, expected, generated_at,
-                               lambda month: read(paths[month]))
-        outcome |= {(s[SRC_YEAR], s[SRC_MONTH]): (s.status, s.error) for s in status.collect()}
+    files = {f.path: (f[SRC_YEAR], f[SRC_MONTH]) for f in new if f.length >= min_bytes and f[SRC_YEAR] is not None}
+    _, errors = file_schemas(spark, list(files))
+    files = {file: month for file, month in files.items() if file not in errors}
+    if files:
+        noted = _noted_files(spark, ws, sorted(set(files.values())))
+        rows = [(file, *month) for file, month in files.items()]
+        spark.createDataFrame(rows, NOTED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{ws.state}/incremental/noted")
+        try:
+            _add_files(spark, ws, files, noted, generated_at)
+        except Exception as err:
+            log.warning("adding %d files failed (%s); looking for those that can't be read", len(files), err)
+            errors |= _unreadable(spark, files) or dict.fromkeys(files, f"{type(err).__name__}: {err}")
+            files = {file: month for file, month in files.items() if file not in errors}
+            for file, month in files.items():  # parts of them may be stored, so their months are written anew
+                noted[month].add(file)
+            if files:
+                _add_files(spark, ws, files, noted, generated_at)
 
     def result(f) -> tuple:
         if f.length < min_bytes:
             return "too_small", f"{f.length} bytes"
-        if f.path in errors:
-            return "failed", errors[f.path]
-        return outcome.get((f[SRC_YEAR], f[SRC_MONTH]), ("failed", "the path names no source month"))
+        if f.path in files:
+            return "success", None
+        return "failed", errors.get(f.path, "the path names no source month")
 
     return [(f.path, f[SRC_YEAR], f[SRC_MONTH], *result(f)) for f in new]
 
@@ -118,7 +173,7 @@ def start_incremental_clean(spark: SparkSession, landing: str, workspace: str |
     ws = _workspace(workspace)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        results = clean_landed(batch.sparkSession, landing, ws, batch, min_bytes, generated_at or now_iso())
+        results = clean_landed(batch.sparkSession, ws, batch, min_bytes, generated_at or now_iso())
         log = spark.createDataFrame([(int(batch_id), *result) for result in results], BATCH_LOG_SCHEMA)
         log.coalesce(1).write.mode("append").parquet(_batch_log(ws))
 
@@ -139,12 +194,16 @@ def incremental_clean(spark: SparkSession, landing: str, workspace: str | Worksp
     return IncrementalRun(read_batch_log(spark, _batch_log(ws)), clean_store.scan_clean(spark, ws.clean))
 
 
-def read_batch_log(spark: SparkSession, batch_log: str) -> DataFrame:
-    """The batch log without repeats (a replayed micro-batch logs its files again)."""
+def _stored(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
+    """A table of the stream's own notes; empty before the first batch."""
     try:
-        df = spark.read.schema(BATCH_LOG_SCHEMA).parquet(batch_log)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err):
             raise
-        df = spark.createDataFrame([], BATCH_LOG_SCHEMA)
-    return df.dropDuplicates(["batch_id", "file"])
+        return spark.createDataFrame([], schema)
+
+
+def read_batch_log(spark: SparkSession, batch_log: str) -> DataFrame:
+    """The batch log without repeats (a replayed micro-batch logs its files again)."""
+    return _stored(spark, batch_log, BATCH_LOG_SCHEMA).dropDuplicates(["batch_id", "file"])

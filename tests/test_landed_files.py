@@ -10,13 +10,14 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from farelight.config import Workspace
 from farelight.operators import analysis, cleaning, ingest
 from farelight.plans import batch, dashboard
 from farelight.sources import clean_store, document_store
 from farelight.sources.raw import monthly_file_path
-from farelight.streaming.incremental import incremental_clean
+from farelight.streaming.incremental import clean_landed, incremental_clean, with_period
 from tests.rows import frame, row
 
 
@@ -55,6 +56,35 @@ def test_a_month_in_two_batches_keeps_every_row(spark, workdir):
     assert sorted(r.trip_miles for r in run.rows.collect()) == [1.0, 2.0, 3.0, 4.0, 5.0]
 
 
+def test_later_files_of_a_month_are_added_without_reading_the_earlier_ones(spark, workdir):
+    landing, ws = os.path.join(workdir, "landing"), Workspace(os.path.join(workdir, "ws"))
+    for part in range(4):
+        land(spark, landing, 1, f"part{part}", [part + 1.0, 600.0])
+    incremental_clean(spark, landing, ws, batch_size=2)
+    month = os.path.join(landing, "src_year=2024", "src_month=1")
+    for folder, _, names in os.walk(month):  # what was cleaned already can no longer be read
+        for name in names:
+            write_text(os.path.join(folder, name), "damaged on purpose")
+    land(spark, landing, 1, "part9", [9.0])
+    run = incremental_clean(spark, landing, ws, batch_size=2)
+    assert sorted(r.trip_miles for r in run.rows.collect()) == [1.0, 2.0, 3.0, 4.0, 9.0]
+    assert run.batches.where("status = 'success'").count() == 5
+    report = document_store.quality_documents(document_store.current_documents(document_store.published_documents(spark, ws.documents))).first()
+    assert (report.data_quality.original_records, report.data_quality.clean_records) == (9, 5)
+
+
+def test_a_batch_that_comes_again_adds_nothing(spark, workdir):
+    landing, ws = os.path.join(workdir, "landing"), Workspace(os.path.join(workdir, "ws"))
+    clean_store.write_clean(cleaning.clean_trips(frame(spark, [row(trip_miles=99.0)])), ws.clean)  # an earlier run's rows
+    for part in ("a", "b"):
+        land(spark, landing, 1, part, [1.0, 2.0] if part == "a" else [3.0])
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(landing).where(F.col("path").contains(f"/{part}/"))
+        for _ in range(3):
+            assert [r[3] for r in clean_landed(spark, ws, with_period(files), 0, "t")] == ["success"]
+        expected = [1.0, 2.0] if part == "a" else [1.0, 2.0, 3.0]
+        assert sorted(r.trip_miles for r in clean_store.scan_clean(spark, ws.clean).collect()) == expected
+
+
 def test_a_month_is_written_by_as_many_tasks_as_read_it(spark, workdir):
     rows = frame(spark, [row(trip_miles=float(i)) for i in range(1, 10)]).repartition(3)
     clean_store.write_clean(cleaning.clean_trips(rows), workdir)
@@ -97,6 +127,7 @@ def test_documents_are_files_at_their_keys(spark, workdir):
 
 @pytest.mark.parametrize("body, whole", [
     ('{"a":1}', True), (' {"a":[{}]}\n', True), ('{"a":1}{"b":2}', False), ('{"a":1} x }', False), ('{"a":1},{"b":2}', False),
+    ("{'a':1}", False), ('{"a":{"b":[\'x\']}}', False), ('{"a":1,"a":2}', True), ('{"a":"it\'s"}', True), ('{"a":NaN}', False),
     ('{"a":1},0] }', False), ('{"a":1', False), ("[1]", False), ("", False), (None, False),
 ])
 def test_a_body_is_one_object_and_nothing_else(spark, body, whole):
