@@ -34,3 +34,8 @@ def day_name(dow: Column | str, names: tuple[str, ...] = DAY_NAMES) -> Column:
     dow = F.col(dow) if isinstance(dow, str) else dow
     return F.when(dow.between(1, len(names)),
                   F.element_at(F.array(*[F.lit(n) for n in names]), dow.cast("int")))
+
+
+def hour_start(ts: Column | str) -> Column:
+    """The full hour that a wall-clock time lies in, whatever the session's time zone."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))

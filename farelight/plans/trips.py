@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from farelight.config import now_iso
-from farelight.operators import analysis, cleaning, comparisons, insights, metrics, quality
+from farelight.operators import analysis, cleaning, comparisons, fares, forecast, insights, metrics, occupancy, quality
 from farelight.operators.metrics import SummaryMeasures
 from farelight.plans import tables
 from farelight.schema import PERIOD_COLUMNS, RAW_TRIP_COLUMNS, SRC_YEAR
@@ -159,6 +159,21 @@ def resent_trips(spark: SparkSession, folder: str) -> DataFrame:
     return comparisons.resent_trips(tables.trip_records(spark, folder)).orderBy(*PERIOD_COLUMNS)
 
 
+def trips_under_way(spark: SparkSession, folder: str) -> DataFrame:
+    """The most trips under way at the same moment, per pickup zone and day."""
+    return occupancy.trips_under_way(_clean(spark, folder)).orderBy("zone_id", "day")
+
+
+def fare_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips whose fare is far from what their route usually costs."""
+    return fares.fare_outliers(tables.trip_records(spark, folder))
+
+
+def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected trips per pickup zone and hour in the month after the last one."""
+    return forecast.demand_forecast(_clean(spark, folder))
+
+
 def year_analysis(spark: SparkSession, folder: str, generated_at: str | None = None) -> DataFrame:
     """Year analysis documents of every source year in one aggregation."""
     return analysis.year_analysis(tables.trip_records(spark, folder), generated_at or now_iso()).orderBy("year")

@@ -18,6 +18,7 @@ one document per month or year, so the finished texts pass through the driver.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -140,28 +141,51 @@ def quality_documents(current: DataFrame) -> DataFrame:
 
 # ---- publishing ---------------------------------------------------------------
 
+def year_key() -> Column:
+    """Key of a year document, from its ``year``."""
+    return F.format_string("analysis-results/by-year/%04d_analysis.json", F.col("year"))
+
+
+def month_key() -> Column:
+    """Key of a month document, from its ``year`` and ``month``."""
+    return F.format_string("analysis-results/monthly/%04d-%02d_analysis.json", F.col("year"), F.col("month"))
+
+
+def quality_key(dataset: str = "fhvhv") -> Column:
+    """Key of a quality report, from its ``src_year`` and ``src_month``."""
+    return F.format_string(f"quality-reports/{dataset}/%04d-%02d.json", F.col("src_year"), F.col("src_month"))
+
+
 def _store(docs: DataFrame, key: Column, root: str, fields: Sequence[str]) -> None:
-    """Write the ``fields`` of each document as a JSON file at its key under ``root``, in place of an earlier one."""
-    jvm = docs.sparkSession._jvm
+    """Write the ``fields`` of each document as a JSON file at its key under ``root``.
+
+    The file is written beside an earlier one and then takes its place at
+    once, so readers never meet half a document.
+    """
+    hadoop = docs.sparkSession._jvm.org.apache.hadoop.fs
     settings = docs.sparkSession._jsc.hadoopConfiguration()
+    overwrite = docs.sparkSession.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    overwrite[0] = hadoop.Options.Rename.OVERWRITE
     for row in docs.select(key.alias("key"), F.to_json(F.struct(*fields)).alias("body")).toLocalIterator():
-        path = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{row.key}")
-        file = path.getFileSystem(settings).create(path, True)
+        path = hadoop.Path(f"{root.rstrip('/')}/{row.key}")
+        path = path.getFileSystem(settings).makeQualified(path)
+        new = hadoop.Path(path.getParent(), f"_{path.getName()}.{uuid.uuid4().hex}")
+        file = path.getFileSystem(settings).create(new, True)
         try:
             file.write(bytearray(row.body.encode()))
         finally:
             file.close()
+        hadoop.FileContext.getFileContext(path.toUri(), settings).rename(new, path, overwrite)
 
 
 def write_year_documents(docs: DataFrame, root: str) -> None:
     """Store year documents, replacing earlier versions of the same years only."""
-    _store(docs, F.format_string("analysis-results/by-year/%04d_analysis.json", F.col("year")), root, docs.columns)
+    _store(docs, year_key(), root, docs.columns)
 
 
 def write_month_documents(docs: DataFrame, root: str) -> None:
     """Store month documents, replacing earlier versions of the same months only."""
-    key = F.format_string("analysis-results/monthly/%04d-%02d_analysis.json", F.col("year"), F.col("month"))
-    _store(docs, key, root, docs.columns)
+    _store(docs, month_key(), root, docs.columns)
 
 
 def write_index_document(index: DataFrame, root: str) -> None:
@@ -171,8 +195,7 @@ def write_index_document(index: DataFrame, root: str) -> None:
 
 def write_quality_reports(reports: DataFrame, root: str, dataset: str = "fhvhv") -> None:
     """Store monthly quality reports (with ``src_year`` and ``src_month``), replacing those months only."""
-    key = F.format_string(f"quality-reports/{dataset}/%04d-%02d.json", F.col("src_year"), F.col("src_month"))
-    _store(reports, key, root, ("timestamp", "data_quality", "statistics"))
+    _store(reports, quality_key(dataset), root, ("timestamp", "data_quality", "statistics"))
 
 
 def write_documents(docs: DataFrame, root: str, kind: str) -> None:
