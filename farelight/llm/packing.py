@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from farelight.config import shared_folder
-from farelight.llm.texts import ChunkCache, chunks, id_and_text, read_documents, slices
+from farelight.llm.texts import ChunkCache, chunks, id_and_text, kept_in_worker, read_documents, slices
 
 HASHED_DIMENSIONS, CURVE_DIMENSIONS, CURVE_BITS = 64, 3, 12
 _HASH = np.uint64(0x9E3779B97F4A7C15)
@@ -97,7 +97,6 @@ def vocabulary_size(definition: str) -> int:
     return Tokenizer.from_str(definition).get_vocab_size()
 
 
-@lru_cache(maxsize=2)
 def chunk_ids(definition: str) -> ChunkCache:
     """Packed ids of chunks of text between white space, of type ``id_width``."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -137,7 +136,7 @@ def token_table(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
     shared, width = docs.sparkSession.sparkContext.broadcast(definition), id_width(definition)
 
     def run(batches):
-        cache, end = chunk_ids(shared.value), np.array([end_id], width).tobytes()
+        cache, end = kept_in_worker(chunk_ids, shared.value), np.array([end_id], width).tobytes()
         for doc_ids, texts in slices(batches):
             ids = [b"".join(parts) + end for parts in cache.values(list(map(chunks, texts)))]
             keys = curve_keys([np.frombuffer(x, width) for x in ids])

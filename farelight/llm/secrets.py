@@ -10,7 +10,6 @@ corpus's own identifiers: names and words compress, random strings don't.
 from __future__ import annotations
 
 import re
-from functools import lru_cache
 
 import pandas as pd
 import pyarrow as pa
@@ -19,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelight.llm.texts import id_and_text, read_documents, slices
+from farelight.llm.texts import id_and_text, kept_in_worker, read_documents, slices
 
 KINDS = ("assign", "access", "hex", "novel")
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
@@ -27,7 +26,8 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{16,}")
 #: What makes a context sensitive, in lower case.
 SENSITIVE = ("auth", "bearer", "cred", "key", "passw", "private", "pwd", "secret", "signature", "token")
-_CANDIDATE = re.compile(rf"""(?:{"|".join(SENSITIVE)})[a-z_]*["'\x20:=]{{1,6}}([a-z0-9+/_.=-]{{12,}})""", re.I | re.A)
+#: A whole name that holds one of them, so that each name is tried once, and the string after it.
+_CANDIDATE = re.compile(rf"""(?<![a-z_])(?=[a-z_]*(?:{"|".join(SENSITIVE)}))[a-z_]++["'\x20:=]{{1,6}}([a-z0-9+/_.=-]{{12,}})""", re.I | re.A)
 _IDENTIFIER = re.compile(r"""([A-Za-z_][A-Za-z_.]{2,60})["']?\x20*[:=(]""", re.A)
 #: Characters around a candidate that it is measured against, on each side.
 CONTEXT = 200
@@ -91,11 +91,6 @@ def identifier_dictionary(docs: DataFrame, size: int = 100_000) -> bytes:
     return "\n".join([*names[::-1], *SENSITIVE]).encode()
 
 
-@lru_cache(maxsize=2)
-def _meter(identifiers: bytes) -> NoveltyMeter:
-    return NoveltyMeter(identifiers)
-
-
 def _shared_dictionary(docs: DataFrame) -> Broadcast:
     return docs.sparkSession.sparkContext.broadcast(identifier_dictionary(docs))
 
@@ -109,7 +104,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 
     def run(batches):
-        meter = _meter(shared.value)
+        meter = kept_in_worker(NoveltyMeter, shared.value)
         for doc_ids, texts in slices(batches):
             found = [[{"kind": KINDS[k], "start": a, "end": b} for a, k, b in secret_spans(t, meter)] for t in texts]
             yield pa.RecordBatch.from_arrays([pa.array(doc_ids, pa.int64()), pa.array(found, pa.list_(span))],
@@ -127,7 +122,7 @@ def mask_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
 
     @F.pandas_udf("string")
     def masked(texts: pd.Series) -> pd.Series:
-        meter = _meter(shared.value)
+        meter = kept_in_worker(NoveltyMeter, shared.value)
         return texts.map(lambda text: _masked(text, secret_spans(text, meter), mark), na_action="ignore")
 
     clean = docs.withColumn("text", masked("text"))

@@ -66,20 +66,23 @@ def slices(batches: Iterable[pa.RecordBatch], max_chars: int = 1_000_000) -> Ite
 class ChunkCache:
     """Values of distinct chunks of text, computed together for those not seen yet.
 
-    It holds at most ``limit`` entries and twice as many while it drops those
-    not used lately, so one Python worker's memory is bounded.
+    It holds at most ``limit`` entries and ``most_chars`` characters of chunks,
+    and twice as many while it drops those not used lately, so one Python
+    worker's memory is bounded.
     """
 
-    def __init__(self, compute: Callable[[list], Iterable], limit: int = 400_000):
-        self._compute, self._limit = compute, limit
+    def __init__(self, compute: Callable[[list], Iterable], limit: int = 400_000, most_chars: int = 8_000_000):
+        self._compute, self._limit, self._most_chars, self._chars = compute, limit, most_chars, 0
         self._recent: dict = {}
         self._older: dict = {}
 
     def values(self, lists: list[list]) -> list[list]:
         """For each list of chunks, the list of their values."""
         missing = set(filterfalse(self._recent.__contains__, chain.from_iterable(lists)))
-        if missing and len(self._recent) + len(missing) > self._limit:
+        self._chars += sum(map(len, missing))
+        if missing and (len(self._recent) + len(missing) > self._limit or self._chars > self._most_chars):
             self._older, self._recent, missing = self._recent, {}, set().union(*lists)
+            self._chars = sum(map(len, missing))
         older = self._older
         self._recent.update((chunk, older[chunk]) for chunk in missing if chunk in older)
         new = [chunk for chunk in missing if chunk not in older]
@@ -87,3 +90,23 @@ class ChunkCache:
             self._recent.update(zip(new, self._compute(new)))
         get = self._recent.__getitem__
         return [list(map(get, chunk_list)) for chunk_list in lists]
+
+
+_kept: dict = {}
+
+
+def kept_in_worker(make: Callable, source):
+    """``make(source)``, kept for later tasks of the same worker process until another value is asked for.
+
+    Only one value is kept, so the caches of one stage are gone before those
+    of the next fill.  The other stages call ``forget_kept``.
+    """
+    if (make, source) not in _kept:
+        _kept.clear()
+        _kept[make, source] = make(source)
+    return _kept[make, source]
+
+
+def forget_kept() -> None:
+    """Drop what an earlier stage left in this worker process."""
+    _kept.clear()

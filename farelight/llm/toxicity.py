@@ -12,6 +12,7 @@ regression turns these figures into a score.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -22,13 +23,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelight.llm.texts import ChunkCache, free_name, id_and_text, read_documents, slices
+from farelight.llm.texts import ChunkCache, forget_kept, free_name, id_and_text, read_documents, slices
 from farelight.plans.tables import table_path
 
 #: Labelled documents that the lexicon and the regression are learned from at most.
 TRAINING_DOCUMENTS = 20_000
-#: Terms of the lexicon at most, and the toxic documents that each needs, by number and by share.
-LEXICON_SIZE, LEAST_TOXIC_DOCUMENTS, LEAST_TOXIC_SHARE = 2_000, 4, 0.005
+#: Toxic documents that a term of the lexicon needs, by number and by share; so the sample bounds how many terms there are.
+LEAST_TOXIC_DOCUMENTS, LEAST_TOXIC_SHARE = 4, 0.005
 #: How many times likelier a term must be in toxic documents.
 LEAST_RATIO = 20.0
 #: Words on either side of a term that count as its context.
@@ -159,12 +160,12 @@ class TermFinder:
 
     @staticmethod
     def _of_text(text: str, found: list[tuple[tuple[int, int, int], ...]]) -> list[float]:
-        kinds, places, n_words = Counter(), [], 0
+        kinds, places, n_words, is_quoted = Counter(), [], 0, Quotations(text)
         for match, words in zip(_JOINED_WORDS.finditer(text), found):
             if not words:
                 n_words += len(_WORD.findall(match[0]))
             for kind, start, end in words:
-                if kind and is_quoted(text, match.start() + start, match.start() + end):
+                if kind and is_quoted(match.start() + start, match.start() + end):
                     kinds[3] += 1
                 elif kind:
                     kinds[kind] += 1
@@ -175,13 +176,33 @@ class TermFinder:
         return np.log1p([kinds[1], kinds[2], kinds[3], max(near) - 1 if places else 0, rate]).tolist()
 
 
-def is_quoted(text: str, start: int, end: int) -> bool:
-    """Whether quotation marks open before and close after this stretch, in its own line."""
-    before = text[text.rfind("\n", 0, start) + 1:start]
-    line_end = text.find("\n", end)
-    after = text[end:line_end if line_end >= 0 else len(text)]
-    return any(closing in after and (before.count(opening) % 2 == 1 if opening == closing else
-                                     before.rfind(opening) > before.rfind(closing)) for opening, closing in _QUOTES.items())
+class Quotations:
+    """Tells which stretches of a text are quoted, after finding its marks and line breaks once."""
+
+    def __init__(self, text: str):
+        self._places = {mark: [m.start() for m in re.finditer(re.escape(mark), text)] for mark in {"\n", *_QUOTES, *_QUOTES.values()}}
+
+    def _before(self, mark: str, at: int) -> int:
+        """How many such marks lie before a place."""
+        return bisect_left(self._places[mark], at)
+
+    def __call__(self, start: int, end: int) -> bool:
+        """Whether quotation marks open before and close after this stretch, in its own line."""
+        breaks = self._places["\n"]
+        first, after = self._before("\n", start), self._before("\n", end)
+        line_start = breaks[first - 1] + 1 if first else 0
+        line_end = breaks[after] if after < len(breaks) else float("inf")
+
+        def last(mark: str) -> int:
+            count = self._before(mark, start)
+            return max(self._places[mark][count - 1], line_start - 1) if count else line_start - 1
+
+        for opening, closing in _QUOTES.items():
+            following = self._before(closing, end)
+            if following < len(self._places[closing]) and self._places[closing][following] < line_end:
+                if (self._before(opening, start) - self._before(opening, line_start)) % 2 == 1 if opening == closing else last(opening) > last(closing):
+                    return True
+        return False
 
 
 @dataclass(frozen=True)
@@ -241,7 +262,7 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     terms = (sample.mapInArrow(words, "term string, clean long, toxic long")
              .groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
              .where(often & (ratio >= LEAST_RATIO))
-             .orderBy(F.desc("toxic"), "term").limit(LEXICON_SIZE))
+             .orderBy(F.desc("toxic"), "term"))
     lexicon = [row.term for row in terms.collect()]
     shared = spark.sparkContext.broadcast(lexicon)
 
@@ -262,6 +283,7 @@ def with_scores(docs: DataFrame, model: ToxicityModel, name: str) -> DataFrame:
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        forget_kept()
         scorer = shared.value.scorer()
         for texts in batches:
             parts = [texts.iloc[i:i + 500] for i in range(0, len(texts), 500)]

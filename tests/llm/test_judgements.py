@@ -30,7 +30,7 @@ def brute_repeats(words: list[str]) -> int:
 
 
 def test_quality_figures_equal_plain_counts(spark, odd):
-    rows = {(r.doc_id, r.n_words): r for r in quality.judged(odd)[0].collect()}
+    rows = {(r.doc_id, r.n_words): r for r in quality.judged(odd).collect()}
     for doc_id, text in enumerate(ODD):
         words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
         lines = [line for line in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
@@ -51,7 +51,7 @@ def test_repeated_words_equal_brute_force():
 
 def test_kneser_ney_probabilities_sum_to_one():
     keys, sizes = quality.word_ngrams([b"banana", b"bandana", b"nab"])
-    model = quality.KneserNey(*np.unique(keys, return_counts=True))
+    model = quality.KneserNey.of_ngrams(*np.unique(keys, return_counts=True))
     assert sizes.tolist() == [7, 8, 4]
     for context in (b"ban", b"zzz", b"   ", b"ana"):
         after = np.array([int.from_bytes(context + bytes([b]), "big") for b in range(256)], np.uint64)
@@ -76,7 +76,7 @@ def test_quality_judges_small_languages_by_their_own_median(spark, size):
     few = long.where("lang = 'de'").orderBy("doc_id").limit(size)
     unknown = long.where("lang = 'fr'").orderBy("doc_id").limit(20).withColumn("lang", F.lit(None).cast("string"))
     english = docs.where("lang = 'en'").orderBy("doc_id").limit(1000)
-    rows = quality.judged(english.union(few).union(unknown))[0].where("not base_failed").collect()
+    rows = quality.judged(english.union(few).union(unknown)).where("not base_failed").collect()
     assert np.mean([r.kept for r in rows if r.lang == "de"]) > 0.85
     assert all(r.kept for r in rows if r.lang is None)
 
@@ -118,7 +118,7 @@ def test_terms_are_found_with_digits_and_symbols_for_letters():
 def test_quotation_is_told_from_use():
     text = 'they wrote "what a clown" and left\nyou clown "fine"'
     places = [m.span() for m in re.finditer("clown", text)]
-    assert [toxicity.is_quoted(text, *span) for span in places] == [True, False]
+    assert [toxicity.Quotations(text)(*span) for span in places] == [True, False]
 
 
 def test_toxicity_on_held_out_labels(spark):
@@ -189,3 +189,29 @@ def test_empty_tables_give_empty_results(spark, odd):
     assert toxicity.drop_toxic(none, labels).count() == 0
     assert secrets.find_secrets(none).count() == 0
     assert url_rules.judge_urls(spark.createDataFrame([], "page_id long, url string")).count() == 0
+
+
+def test_a_model_of_all_ngrams_from_spark_equals_one_from_the_text(spark, monkeypatch):
+    words = "banana bandana nab ban ban élan vital Zürich".split() * 3 + ["band"]
+    docs = spark.createDataFrame([(i, word) for i, word in enumerate(words)], "doc_id long, text string")
+    keys, sizes = quality.word_ngrams([word.encode() for word in words])
+    whole = quality.KneserNey.of_ngrams(*np.unique(keys, return_counts=True))
+    unseen = quality.word_ngrams([b"bandit", b"xyz"])[0]
+    for ngrams in (keys, unseen):
+        assert np.allclose(quality.train(docs).probabilities(ngrams), whole.probabilities(ngrams))
+    monkeypatch.setattr(quality, "MODEL_SIZE", 25)  # what the model can't hold must not take probability from the rest
+    smaller = quality.train(docs)
+    every_byte = np.arange(256, dtype=np.uint64) | np.uint64(int.from_bytes(b"ban", "big") << 8)
+    assert np.isclose(whole.probabilities(every_byte).sum(), 1) and np.isclose(smaller.probabilities(every_byte).sum(), 1)
+
+
+def test_long_lines_and_names_take_no_longer_than_their_length_allows():
+    meter = secrets.NoveltyMeter(b"key token")
+    for text in ("key" * 300_000, "password_" * 100_000, "key = " * 100_000):
+        secrets.secret_spans(text, meter)
+    hidden = "name my_api_key_value: zX9qLw3vTk8RbN2m"  # made up for the test
+    assert [span[1:] for span in secrets.secret_spans(hidden, meter)] == [(3, len(hidden))]
+    line = 'he said "idiot" and idiot ' * 20_000
+    quoted = toxicity.Quotations(line)
+    assert [quoted(at, at + 5) for at in (9, 20)] == [True, False]
+    assert sum(quoted(at, at + 5) for at in range(9, len(line), 26)) == 20_000
