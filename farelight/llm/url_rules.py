@@ -9,8 +9,10 @@ the other pages.
 from __future__ import annotations
 
 import json
+import math
 import string
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,8 +24,8 @@ from farelight.plans.tables import table_path
 LISTED = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/"))
 #: Share of the labelled pages that a token combination needs, and share of those with it that have the verdict.
 MIN_SUPPORT, MIN_CONFIDENCE = 0.01, 0.6
-#: Association rules kept at most, the most reliable ones.
-MOST_RULES = 1000
+#: Names whose combinations are listed at once; URLs with more common names are first taken apart by their rarest ones.
+MOST_NAMES = 8
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
 
@@ -54,18 +56,65 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.array_distinct(F.concat(named(host, r"\.", "."), named(path, "/", "/")))
 
 
+def _transactions(labelled: DataFrame, least: int) -> DataFrame:
+    """``items`` to mine from ``tokens`` and ``verdict``, few in each row, in which no combination is lost.
+
+    Pages that share a deep path have a combination for every subset of its
+    names.  So a page with many names becomes one row for each name, which
+    holds it as found and only the commoner names as open.  A name that all
+    pages with the found ones have adds nothing to them and goes, which leaves
+    little of a shared path.  Each combination stays in the rows of one found
+    part, so it occurs as often as before.
+    """
+    found, names = F.col("found"), F.col("names")
+    rows, parts = labelled.select(F.lit("").alias("found"), F.col("tokens").alias("names"), "verdict"), []
+    while True:
+        counts = rows.select("found", F.explode(F.array_append(names, "")).alias("name")).groupBy("found", "name").count()
+        common: dict[str, dict[str, int]] = {}
+        for row in counts.where(F.col("count") >= least).collect():
+            common.setdefault(row.found, {})[row.name] = row["count"]
+        rising = {key: sorted((name for name in own if name and (not key or own[name] < own[""])), key=lambda name: (own[name], name))
+                  for key, own in common.items()}
+        order = F.from_json(F.lit(json.dumps(rising)), "map<string,array<string>>")
+        rows = rows.withColumn("names", F.array_intersect(order[found], names)).where(names.isNotNull())
+        deep = [row.found for row in rows.where(F.size(names) > MOST_NAMES).select("found").distinct().collect()]
+        # What is found so far is a combination too, whatever is open.
+        parts.append(rows.withColumn("names", F.when(found.isin(deep), F.array().cast("array<string>")).otherwise(names)))
+        if not deep:
+            break
+        apart = F.transform(names, lambda name, at: F.struct(F.concat(found, name, F.lit("#")).alias("found"),
+                                                             F.slice(names, at + 2, F.size(names)).alias("names")))
+        rows = rows.where(found.isin(deep)).select(F.explode(apart).alias("part"), "verdict").select("part.*", "verdict")
+    items = F.concat(F.when(found != "", F.array(found)).otherwise(F.array().cast("array<string>")),
+                     F.transform(names, lambda name: F.concat(found, name)), F.array(F.concat(F.lit("="), "verdict")))
+    return reduce(DataFrame.union, parts).select(items.alias("items"))
+
+
 def mine_rules(labelled: DataFrame) -> list[dict]:
     """Association rules from ``tokens`` to ``verdict``, the most reliable first.
 
-    Each has its ``tokens``, ``verdict``, ``confidence`` and ``support``.
+    Each has its ``tokens``, ``verdict``, ``confidence`` and ``support``.  A
+    rule that fits only where a better one does is left out.  How many there
+    are depends on the names that many pages share, not on the number of pages.
     """
-    marked = labelled.select(F.concat("tokens", F.array(F.concat(F.lit("="), "verdict"))).alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=MIN_SUPPORT, minConfidence=MIN_CONFIDENCE).fit(marked)
+    pages = labelled.count()
+    least = math.ceil(MIN_SUPPORT * pages)
+    transactions = _transactions(labelled, least)
+    size = transactions.count()
+    if size < max(least, 1):
+        return []
+    model = FPGrowth(itemsCol="items", minSupport=(least - 0.5) / size, minConfidence=MIN_CONFIDENCE).fit(transactions)
     verdict = F.col("consequent")[0]
-    rules = model.associationRules.where(verdict.startswith("=") & (F.size("consequent") == 1))
-    rules = rules.select(F.sort_array("antecedent").alias("tokens"), F.substring(verdict, 2, 9).alias("verdict"), "confidence", "support")
-    rules = rules.orderBy(F.desc("confidence"), F.desc("support"), "tokens", "verdict").limit(MOST_RULES)
-    return [row.asDict() for row in rules.collect()]
+    tokens = F.array_remove(F.flatten(F.transform("antecedent", lambda item: F.split(item, "#"))), "")
+    rules = model.associationRules.where(verdict.startswith("=")).select(
+        F.array_sort(F.array_distinct(tokens)).alias("tokens"), F.substring(verdict, 2, 9).alias("verdict"), "confidence",
+        (F.col("support") * size / pages).alias("support"))
+    kept: dict[str, list[dict]] = {}
+    for row in sorted(rules.collect(), key=lambda r: (-r.confidence, -r.support, r.verdict != "block", len(r.tokens), r.tokens)):
+        own = set(row.tokens)
+        if not any(own.issuperset(rule["tokens"]) for token in row.tokens for rule in kept.get(token, ())):
+            kept.setdefault(row.tokens[0], []).append(row.asDict())
+    return [rule for same_start in kept.values() for rule in same_start]
 
 
 def mined_verdict(tokens: Column, rules: list[dict]) -> Column:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -182,6 +184,42 @@ def test_url_rules_and_mined_verdicts(spark):
         assert row.verdict == verdict or verdict is None and row.verdict in ("allow", "block")
 
 
+def best_verdict(tokens, labelled):
+    """Verdict of the most reliable of all combinations of the tokens."""
+    found = [(0, 0, None)]
+    for size in range(1, len(tokens) + 1):
+        for names in itertools.combinations(tokens, size):
+            verdicts = Counter(verdict for own, verdict in labelled if own.issuperset(names))
+            found += [(n / sum(verdicts.values()), n, verdict) for verdict, n in verdicts.items()
+                      if n >= url_rules.MIN_SUPPORT * len(labelled) and n / sum(verdicts.values()) >= url_rules.MIN_CONFIDENCE]
+    return max(found, key=lambda rule: (rule[0], rule[1], rule[2] == "block"))[2]
+
+
+@pytest.mark.parametrize("at_once", [0, 2, 8])
+def test_mined_verdicts_equal_those_of_all_combinations(spark, monkeypatch, at_once):
+    monkeypatch.setattr(url_rules, "MOST_NAMES", at_once)
+    monkeypatch.setattr(url_rules, "MIN_SUPPORT", 0.05)
+    random = np.random.default_rng(at_once)
+    names = np.array([".org", ".a", "/b", "/c", "/d", "/e"])
+    draw = lambda: names[random.random(6) < [0.9, 0.5, 0.5, 0.4, 0.3, 0.1]].tolist()
+    rows = [(draw(), str(random.choice(["allow", "block"]))) for _ in range(60)]
+    rows += [(["/b", "/c", "/d", "/e"], "block")] * 5
+    rules = url_rules.mine_rules(spark.createDataFrame(rows, "tokens array<string>, verdict string"))
+    asked = [draw() for _ in range(40)]
+    found = spark.createDataFrame(list(enumerate(asked)), "id long, tokens array<string>").coalesce(1)
+    found = found.select("id", url_rules.mined_verdict(F.col("tokens"), rules).alias("verdict")).collect()
+    labelled = [(set(tokens), verdict) for tokens, verdict in rows]
+    assert {r.id: r.verdict for r in found} == {i: best_verdict(tokens, labelled) for i, tokens in enumerate(asked)}
+
+
+def test_deep_shared_paths_are_mined_in_little_time(spark):
+    folders = "/".join(f"part{i}" for i in range(30))
+    urls = [f"x://a.com/de/{folders}/{i}" for i in range(200)] + [f"x://b.com/fr/part{i % 30}" for i in range(300)]
+    urls += [f"x://c.net/{folders}", "x://c.net/fr/part3"]
+    rows = url_rules.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).where("page_id >= 500").collect()
+    assert {r.page_id: r.verdict for r in rows} == {500: "block", 501: "allow"}
+
+
 def test_empty_tables_give_empty_results(spark, odd):
     none = odd.limit(0)
     labels = spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, toxic int")
