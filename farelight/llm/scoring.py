@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from farelight.config import shared_folder
 from farelight.llm import attention
+from farelight.llm.counts import common_counts
 from farelight.llm.packing import chunk_ids, id_width, read_definition, vocabulary_size
 from farelight.llm.texts import chunks, id_and_text, read_documents, slices
 
@@ -29,8 +30,8 @@ from farelight.llm.texts import chunks, id_and_text, read_documents, slices
 FREQUENT_WORDS = 500_000
 #: Pairs of ids whose counts every task holds; those of rarer pairs are joined.
 FREQUENT_PAIRS = 1_000_000
-#: One of so many training documents trains the attention model in a round; every round takes others.
-TRAINING_SHARE, ROUNDS = 16, 2
+#: Rounds of training.  Each takes its own share of the documents, so every one trains the attention model once.
+ROUNDS = 4
 
 
 def is_held_out(doc_id: Column) -> Column:
@@ -108,8 +109,13 @@ def pair_gains(pairs: DataFrame, subwords: attention.Subwords, totals: np.ndarra
     return pairs.mapInArrow(run, "key long, gain double")
 
 
+def training_round(ids: Column, doc_id: Column) -> Column:
+    """Number of the round in which a document trains the attention model."""
+    return F.pmod(F.xxhash64(ids, doc_id), F.lit(ROUNDS))
+
+
 def train_attention(encoded: DataFrame, width: str, subwords: attention.Subwords, start: np.ndarray, end_id: int) -> np.ndarray:
-    """Parameters trained over all partitions of ``encoded``, on a number of documents that grows with the input."""
+    """Parameters trained on all documents of ``encoded``, each in one round."""
     spark = encoded.sparkSession
     for turn in range(ROUNDS):
         shared = spark.sparkContext.broadcast((subwords, start))
@@ -125,7 +131,7 @@ def train_attention(encoded: DataFrame, width: str, subwords: attention.Subwords
                 yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(vector))), pa.array(vector.astype(float)),
                                                   pa.array(np.full(len(vector), trained))], ["place", "value", "weight"])
 
-        chosen = encoded.where(F.pmod(F.xxhash64("ids", "doc_id"), F.lit(TRAINING_SHARE)) == turn).select("ids", "text")
+        chosen = encoded.where(training_round(F.col("ids"), F.col("doc_id")) == turn).select("ids", "text")
         copies = chosen.mapInArrow(run, "place long, value double, weight long").groupBy("place")
         rows = copies.agg((F.sum(F.col("value") * F.col("weight")) / F.sum("weight")).alias("value")).orderBy("place").toArrow()
         start = rows["value"].to_numpy() if rows.num_rows else start
@@ -153,7 +159,7 @@ def score_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 1) -> Da
     ends = training.count()
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     total, smoothing = total + ends, total + ends + distinct + (ends > 0) + 1
-    frequent = words.orderBy(F.desc("n"), "key").limit(FREQUENT_WORDS).toArrow()
+    frequent = words.where(common_counts(words, FREQUENT_WORDS)[0]).toArrow()
     order = np.argsort(frequent["key"].to_numpy())
     frequent_keys, frequent_counts = frequent["key"].to_numpy()[order], frequent["n"].to_numpy()[order]
 
@@ -162,7 +168,7 @@ def score_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 1) -> Da
     id_counts = np.zeros(size, np.int64)
     id_counts[ids["id"].to_numpy()] = ids["n"].to_numpy()
     subwords = attention.Subwords.from_counts(id_counts)
-    common = pairs.orderBy(F.desc("n"), "key").limit(FREQUENT_PAIRS).toArrow()
+    common = pairs.where(common_counts(pairs, FREQUENT_PAIRS)[0]).toArrow()
     order = np.argsort(common["key"].to_numpy())
     totals, distinct_pairs = count_groups(pairs, subwords)
     followers = attention.Followers.from_counts(subwords, common["key"].to_numpy()[order], common["n"].to_numpy()[order], totals, distinct_pairs)

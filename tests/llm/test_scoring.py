@@ -7,6 +7,7 @@ import os
 import re
 import zlib
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -80,6 +81,16 @@ def test_training_learns_an_order(small):
     assert after > before / 2
 
 
+def test_every_document_trains_the_model_once(spark, monkeypatch):
+    def count(vector, known, id_lists, end_id):
+        return vector + np.bincount([ids[0] for ids in id_lists], minlength=len(vector))
+
+    monkeypatch.setattr(scoring, "attention", SimpleNamespace(train_on=count))
+    rows = [(i if i % 3 else None, "", np.array([i, 7], "<u2").tobytes()) for i in range(100)]
+    encoded = spark.createDataFrame(rows, "doc_id long, text string, ids binary").coalesce(1)
+    assert scoring.train_attention(encoded, "<u2", None, np.zeros(100), 1).tolist() == [1] * 100
+
+
 def test_baseline_equals_plain_counts_with_rare_words_joined(spark, monkeypatch):
     monkeypatch.setattr(scoring, "FREQUENT_WORDS", 2)
     texts = [None, "", "A b a", "b C d", "É é a a a", "new\nwords a", "a b c d e f g", " x\ty "] * 3
@@ -102,10 +113,11 @@ def test_an_empty_table_has_no_scores(spark):
     assert scoring.score_documents(spark.createDataFrame([], "doc_id long, text string"), TOKENIZER).count() == 0
 
 
-def test_rarer_pairs_count_as_much_when_joined(spark, monkeypatch):
+@pytest.mark.parametrize("held_pairs", [3, 9])
+def test_rarer_pairs_count_as_much_when_joined(spark, monkeypatch, held_pairs):
     texts = ["the cat sat on the mat", "a cat and a dog sat", "the dog and the cat ran on", "on the mat ran a dog"] * 6
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
     held = {r.doc_id: r.score for r in scoring.score_documents(docs, TOKENIZER).collect()}
-    monkeypatch.setattr(scoring, "FREQUENT_PAIRS", 3)
+    monkeypatch.setattr(scoring, "FREQUENT_PAIRS", held_pairs)
     joined = {r.doc_id: r.score for r in scoring.score_documents(docs, TOKENIZER).collect()}
     assert joined == pytest.approx(held, rel=1e-4)
