@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelight.config import Workspace, now_iso
-from farelight.operators import insights, reports
+from farelight.operators import insights, reports, revisions
 from farelight.plans import tables
 from farelight.schema import SUMMARY_NAMES
 from farelight.sources import document_store
@@ -201,3 +201,8 @@ def hourly_report(spark: SparkSession, folder: str) -> DataFrame:
 def weekly_report(spark: SparkSession, folder: str) -> DataFrame:
     """Formatted weekday table of each dashboard year."""
     return reports.weekly_report(_dashboard_dow(spark, folder)).orderBy("year", "day_of_week")
+
+
+def document_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every value that differs between a stored document and its version before, to trace corrected figures."""
+    return revisions.document_changes(tables.analysis_docs(spark, folder)).orderBy("doc_key", "written_at", "path")

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from farelight.config import now_iso
-from farelight.operators import analysis, cleaning, comparisons, fares, forecast, insights, metrics, occupancy, quality
+from farelight.operators import analysis, breaks, cleaning, comparisons, fares, forecast, insights, metrics, occupancy, quality
 from farelight.operators.metrics import SummaryMeasures
 from farelight.plans import tables
 from farelight.schema import PERIOD_COLUMNS, RAW_TRIP_COLUMNS, SRC_YEAR
@@ -174,6 +174,11 @@ def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.demand_forecast(_clean(spark, folder))
 
 
+def demand_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Days on which a pickup zone's daily trips moved to a lasting new level."""
+    return breaks.demand_breaks(_clean(spark, folder)).orderBy("zone_id", "break_day")
+
+
 def year_analysis(spark: SparkSession, folder: str, generated_at: str | None = None) -> DataFrame:
     """Year analysis documents of every source year in one aggregation."""
     return analysis.year_analysis(tables.trip_records(spark, folder), generated_at or now_iso()).orderBy("year")
