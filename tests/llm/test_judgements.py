@@ -243,6 +243,19 @@ def test_a_model_of_all_ngrams_from_spark_equals_one_from_the_text(spark, monkey
     assert np.isclose(whole.probabilities(every_byte).sum(), 1) and np.isclose(smaller.probabilities(every_byte).sum(), 1)
 
 
+def test_ngrams_beyond_the_model_in_memory_change_no_figure(spark, monkeypatch):
+    docs = read_documents(spark, FOLDER).where("doc_id % 4 = 0")
+    docs = docs.union(docs.limit(3)).withColumn("judged_row", F.lit(1)).localCheckpoint()
+    figures = lambda: sorted((r.doc_id, r.log_perplexity, r.kept) for r in quality.judged(docs).collect())
+    whole = figures()
+    for size in (2_000, 0):
+        monkeypatch.setattr(quality, "MODEL_SIZE", size)
+        few = figures()
+        assert [(r[0], r[2]) for r in few] == [(r[0], r[2]) for r in whole]
+        assert np.allclose([r[1] for r in few], [r[1] for r in whole], rtol=1e-9)
+    assert sorted(r.doc_id for r in quality.keep_good(docs).collect()) == [r[0] for r in whole if r[2]]
+
+
 def test_long_lines_and_names_take_no_longer_than_their_length_allows():
     meter = secrets.NoveltyMeter(b"key token")
     for text in ("key" * 300_000, "password_" * 100_000, "key = " * 100_000):
