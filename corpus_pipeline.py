@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from farelight.config import shared_folder
-from farelight.llm.packing import piece_checksums
+from farelight.llm.packing import pack
 from farelight.llm.quality import keep_good
 from farelight.llm.secrets import mask_secrets
 from farelight.llm.simhash import keep_one_each
@@ -37,8 +37,8 @@ def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pieces of the documents in training sequences of 2,048 tokens."""
-    return piece_checksums(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """Pieces of the documents, with their token ids, in training sequences of 2,048 tokens."""
+    return pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
 STAGES = [("quality rules", quality_rules), ("toxicity", toxicity), ("near dedup", near_dedup),

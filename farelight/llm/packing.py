@@ -179,21 +179,28 @@ def pack(docs: DataFrame, tokenizer_file: str, length: int = 2048, end_id: int =
     """One row per piece of a document, with its ids and its place among the sequences.
 
     Columns: ``doc_id``, ``start`` (the document's ids before the piece),
-    ``ids`` (array of int), ``doc_tokens``, ``sequence_id`` and ``offset``.
+    ``ids`` (array of int), their number ``length`` and CRC-32 ``ids_crc32``
+    (of unsigned 32-bit little-endian ids), ``doc_tokens``, ``sequence_id``
+    and ``offset``.
     An empty or null text is its end id alone.  Repeated rows are packed as
     often as they occur.  The token table is written to the cluster's shared
     folder first, so texts are tokenized once and a lost task reads it again.
     """
-    return _packed(docs, tokenizer_file, length, end_id, "ids array<int>", lambda ids: ids.astype(np.int32))
+    packed = _packed(docs, tokenizer_file, length, end_id, "ids array<int>, ids_crc32 long, length long",
+                     lambda ids: ids.astype(np.int32), _checksum, len)
+    return packed.select("doc_id", "start", "ids", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
 def piece_checksums(docs: DataFrame, tokenizer_file: str, length: int = 2048, end_id: int = 1) -> DataFrame:
-    """As ``pack``, with each piece's ``length`` and the CRC-32 of its ids (unsigned 32-bit, little-endian) for them."""
-    packed = _packed(docs, tokenizer_file, length, end_id, "ids_crc32 long, length long",
-                     lambda ids: zlib.crc32(ids.astype("<u4").tobytes()), len)
+    """As ``pack``, without the ids."""
+    packed = _packed(docs, tokenizer_file, length, end_id, "ids_crc32 long, length long", _checksum, len)
     return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
+def _checksum(ids: np.ndarray) -> int:
+    return zlib.crc32(ids.astype("<u4").tobytes())
+
+
 def _packed(docs: DataFrame, tokenizer_file: str, length: int, end_id: int, fields: str, *values) -> DataFrame:
     spark = docs.sparkSession
     folder = f"{shared_folder(spark)}/farelight/tokens-{uuid.uuid4().hex[:12]}"

@@ -20,4 +20,5 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, workdir):
             assert docs.columns == columns and docs.count() == len(kept[-1])
     everything, good, civil, distinct, masked, packed = kept
     assert len(everything) > len(good) > len(civil) > len(distinct) == len(masked) == len(packed) > len(everything) / 3
+    assert docs.where("size(ids) = length and length > 0").count() == docs.count()  # the tokens themselves, to train on
     assert docs.selectExpr("sum(length)").first()[0] == docs.groupBy("doc_id").agg({"doc_tokens": "max"}).selectExpr("sum(`max(doc_tokens)`)").first()[0]
