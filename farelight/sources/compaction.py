@@ -31,10 +31,17 @@ def month_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _write_months(rows: DataFrame, root: str, parts: dict[tuple[int, int], int], overwrite: str = "dynamic") -> None:
-    """Replace months under ``root`` by ``rows``, each in at most its number of files."""
-    files = F.create_map(*(F.lit(value) for (year, month), count in parts.items() for value in (year * 100 + month, count)))
-    number = F.pmod(F.xxhash64(*CLEAN_TRIP_SCHEMA.fieldNames()), files[F.col("src_year") * 100 + F.col("src_month")])
-    (rows.repartition(sum(parts.values()), *PERIOD_COLUMNS, number).write.mode("overwrite")
+    """Replace months under ``root`` by ``rows``, each in at most its number of files.
+
+    Every file has a task of its own, so no task sorts more rows than one file holds.
+    """
+    files, total = [], 0
+    for (year, month), count in parts.items():
+        files += [F.lit(year * 100 + month), F.struct(F.lit(total).alias("first"), F.lit(count).alias("count"))]
+        total += count
+    of_month = F.create_map(*files)[F.col("src_year") * 100 + F.col("src_month")]
+    number = of_month["first"] + F.pmod(F.xxhash64(*CLEAN_TRIP_SCHEMA.fieldNames()), of_month["count"])
+    (rows.repartitionById(total, number.cast("int")).write.mode("overwrite")
      .option("partitionOverwriteMode", overwrite).option("maxRecordsPerFile", 0).partitionBy(*PERIOD_COLUMNS).parquet(root))
 
 

@@ -68,6 +68,15 @@ def test_demand_breaks_of_zones(spark):
     assert breaks.demand_breaks(cleaning.clean_trips(frame(spark, []))).count() == 0
 
 
+def test_merged_files_are_written_by_a_task_each(spark, workdir):
+    trips = [row(src_month=month, trip_miles=1.0 + at) for month in range(1, 13) for at in range(4)]
+    clean_store.write_clean(cleaning.clean_trips(frame(spark, trips)).repartition(4), f"{workdir}/clean")
+    compaction.compact_months(spark, f"{workdir}/clean", f"{workdir}/copies")
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(f"{workdir}/clean").select("path").collect()
+    tasks = {r.path.rsplit("/", 1)[1].split("-")[1] for r in files}  # a file's name begins with its task's number
+    assert len(files) == len(tasks) == 12
+
+
 def test_merging_files_keeps_rows_even_if_interrupted(spark, workdir, monkeypatch):
     trips = [row(src_month=month, trip_miles=1.0 + at % 50) for month in (1, 2) for at in range(200)] + [row(src_month=3)]
     root, copies = f"{workdir}/clean", f"{workdir}/copies"
