@@ -16,7 +16,8 @@ from farelight.config import Workspace
 from farelight.operators import analysis, cleaning, ingest
 from farelight.plans import batch, dashboard
 from farelight.sources import clean_store, document_store
-from farelight.sources.raw import monthly_file_path
+from farelight.sources.raw import file_schemas, monthly_file_path
+from farelight.streaming import incremental
 from farelight.streaming.incremental import clean_landed, incremental_clean, with_period
 from tests.rows import frame, row
 
@@ -56,6 +57,20 @@ def test_a_month_in_two_batches_keeps_every_row(spark, workdir):
     assert sorted(r.trip_miles for r in run.rows.collect()) == [1.0, 2.0, 3.0, 4.0, 5.0]
 
 
+def test_landed_files_are_opened_once_for_their_schema(spark, workdir, monkeypatch):
+    landing, ws, opened = os.path.join(workdir, "landing"), Workspace(os.path.join(workdir, "ws")), []
+
+    def noting(session, paths):
+        opened.extend(paths)
+        return file_schemas(session, paths)
+
+    monkeypatch.setattr(incremental, "file_schemas", noting)
+    for part in range(3):
+        land(spark, landing, 1, f"part{part}", [part + 1.0])
+    assert incremental_clean(spark, landing, ws, batch_size=2).rows.count() == 3
+    assert len(opened) == len(set(opened)) == 3
+
+
 def test_later_files_of_a_month_are_added_without_reading_the_earlier_ones(spark, workdir):
     landing, ws = os.path.join(workdir, "landing"), Workspace(os.path.join(workdir, "ws"))
     for part in range(4):
