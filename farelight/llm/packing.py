@@ -15,19 +15,24 @@ import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from farelight.config import shared_folder
-from farelight.llm.texts import ChunkCache, chunks, id_and_text, kept_in_worker, read_documents, slices
+from farelight.llm.bpe import byte_letters
+from farelight.llm.texts import chunk_lists, id_and_text, kept_in_worker, read_documents, slices
 
 HASHED_DIMENSIONS, CURVE_DIMENSIONS, CURVE_BITS = 64, 3, 12
+#: Characters of text that are encoded at once: the more, the fewer words are encoded again.
+SLICE_CHARS = 16_000_000
 _HASH = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -97,48 +102,76 @@ def vocabulary_size(definition: str) -> int:
     return Tokenizer.from_str(definition).get_vocab_size()
 
 
-def chunk_ids(definition: str) -> ChunkCache:
-    """Packed ids of chunks of text between white space, of type ``id_width``."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    width = id_width(definition)
+class WordEncoder:
+    """Packed token ids of texts, of type ``id_width``; each different chunk of the texts is encoded once.
 
-    def encode_words(missing: list[str]) -> list[bytes]:
-        encoded = tokenizer.encode(" ".join(missing), add_special_tokens=False)
-        ids, word_of = np.array(encoded.ids, width).tobytes(), np.array(encoded.word_ids)
-        cuts = [0, *((np.flatnonzero(np.diff(word_of)) + 1) * np.dtype(width).itemsize).tolist(), len(ids)]
-        return [ids[start:end] for start, end in zip(cuts, cuts[1:])]
-
-    words = ChunkCache(encode_words)
+    The tokenizer must split at white space before it merges, as word-level
+    BPE does.  Words of letters, most of any text, go straight to its merges.
+    """
 
-    def encode(missing: list[str]) -> Iterator[bytes]:
+    def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._merge, self._width = self._tokenizer.model.tokenize, np.dtype(id_width(definition))
+        self._normalize = self._tokenizer.normalizer.normalize_str if self._tokenizer.normalizer else str
+        self._letter_of = {b: c for c, b in byte_letters().items() if b != 0x20} if '"ByteLevel"' in definition else None
+        self._marks = self._library_ids(["", ".", ","])
+
+    def encode(self, texts: list[str], end_id: int) -> list[bytes]:
+        """The ids of each text, then ``end_id``."""
+        lists, end = chunk_lists(texts), np.array([end_id], self._width).tobytes()
+        found = lists.flatten().dictionary_encode()
+        if not len(found):
+            return [end] * len(texts)
+        _, places, ids = self._chunk_ids(found.dictionary).take(found.indices).buffers()
+        cuts = np.frombuffer(places, np.int32)[lists.offsets.to_numpy()].tolist()
+        ids = memoryview(ids or b"")
+        return [b"".join((ids[start:stop], end)) for start, stop in zip(cuts, cuts[1:])]
+
+    def _chunk_ids(self, found: pa.StringArray) -> pa.BinaryArray:
         # A word of letters is one unit to the tokenizer, and so is a full stop or comma after it.
-        cut = [(c[:-1], c[-1]) if c[-1] in ".," else (c, "") for c in missing]
-        letters = list({word for word, _ in cut if word.isalpha() and (word.isascii() or word.lower().isalpha())})
-        ids = dict(zip(letters, words.values([letters])[0]))
-        others = [c for c, (word, _) in zip(missing, cut) if word not in ids]
-        rest = iter(tokenizer.encode_batch_fast([".", ",", *others], add_special_tokens=False))
-        after = {mark: np.array(next(rest).ids, width).tobytes() for mark in ".,"} | {"": b""}
-        return (ids[word] + after[mark] if word in ids else np.array(next(rest).ids, width).tobytes() for word, mark in cut)
+        mark = np.where(pc.ends_with(found, "."), 1, np.where(pc.ends_with(found, ","), 2, 0))
+        stems = pc.if_else(pa.array(mark > 0), pc.utf8_slice_codeunits(found, 0, -1), found)
+        letters = np.flatnonzero(pc.utf8_is_alpha(stems))
+        spelled = pa.array(self._normalize(" ".join(_strings(stems.take(pa.array(letters))))).split(" ")[:len(letters)], pa.string())
+        # Some letters become a letter and a sign.
+        still = pc.utf8_is_alpha(spelled)
+        letters, spelled = letters[np.asarray(still, bool)], spelled.filter(still).dictionary_encode()
+        others = np.setdiff1d(np.arange(len(found)), letters, assume_unique=True)
+        ids = pc.binary_join_element_wise(self._word_ids(_strings(spelled.dictionary)).take(spelled.indices),
+                                          self._marks.take(pa.array(mark[letters])), b"")
+        ids = pa.concat_arrays([ids, self._library_ids(_strings(found.take(pa.array(others))))])
+        return ids.take(pa.array(np.argsort(np.append(letters, others))))
 
-    return ChunkCache(encode)
+    def _word_ids(self, words: list[str]) -> pa.BinaryArray:
+        if self._letter_of:
+            words = " ".join(words).encode().decode("latin-1").translate(self._letter_of).split(" ")[:len(words)]
+        return self._packed([[token.id for token in self._merge(word)] for word in words])
 
+    def _library_ids(self, texts: list[str]) -> pa.BinaryArray:
+        return self._packed([encoded.ids for encoded in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
 
-def token_table(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
-    """``doc_id``, ``curve_key`` and packed ``ids`` of every whole text, each ended by ``end_id``.
+    def _packed(self, id_lists: list[list[int]]) -> pa.BinaryArray:
+        places = np.cumsum([0, *map(len, id_lists)]) * self._width.itemsize
+        ids = np.fromiter(chain.from_iterable(id_lists), self._width)
+        return pa.Array.from_buffers(pa.binary(), len(id_lists), [None, pa.py_buffer(places.astype(np.int32)), pa.py_buffer(ids)])
 
-    The tokenizer must split at white space before it merges, as word-level
-    BPE does, since every run of other characters is encoded once by itself.
-    """
+
+def _strings(array: pa.StringArray) -> list[str]:
+    return array.to_numpy(zero_copy_only=False).tolist()
+
+
+def token_table(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
+    """``doc_id``, ``curve_key`` and packed ``ids`` of every whole text, each ended by ``end_id``; see ``WordEncoder``."""
     definition = read_definition(tokenizer_file)
     shared, width = docs.sparkSession.sparkContext.broadcast(definition), id_width(definition)
 
     def run(batches):
-        cache, end = kept_in_worker(chunk_ids, shared.value), np.array([end_id], width).tobytes()
-        for doc_ids, texts in slices(batches):
-            ids = [b"".join(parts) + end for parts in cache.values(list(map(chunks, texts)))]
+        encoder = kept_in_worker(WordEncoder, shared.value)
+        for doc_ids, texts in slices(batches, SLICE_CHARS):
+            ids = encoder.encode(texts, end_id)
             keys = curve_keys([np.frombuffer(x, width) for x in ids])
             yield pa.RecordBatch.from_arrays([pa.array(doc_ids, pa.int64()), pa.array(keys), pa.array(ids, pa.binary())],
                                              ["doc_id", "curve_key", "ids"])

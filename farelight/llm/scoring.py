@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from farelight.config import shared_folder
 from farelight.llm import attention
 from farelight.llm.counts import common_counts
-from farelight.llm.packing import chunk_ids, id_width, read_definition, vocabulary_size
-from farelight.llm.texts import chunks, id_and_text, read_documents, slices
+from farelight.llm.packing import SLICE_CHARS, WordEncoder, id_width, read_definition, vocabulary_size
+from farelight.llm.texts import id_and_text, kept_in_worker, read_documents, slices
 
 #: Words whose counts every task holds; those of rarer words are joined.
 FREQUENT_WORDS = 500_000
@@ -46,12 +46,12 @@ def word_keys(words: list[bytes]) -> np.ndarray:
 
 def encode_texts(texts: DataFrame, definition: str, end_id: int) -> DataFrame:
     """``doc_id``, ``text`` and its packed ``ids``, ended by ``end_id``."""
-    shared, width = texts.sparkSession.sparkContext.broadcast(definition), id_width(definition)
+    shared = texts.sparkSession.sparkContext.broadcast(definition)
 
     def run(batches):
-        cache, end = chunk_ids(shared.value), np.array([end_id], width).tobytes()
-        for doc_ids, part in slices(batches):
-            ids = [b"".join(p) + end for p in cache.values(list(map(chunks, part)))]
+        encoder = kept_in_worker(WordEncoder, shared.value)
+        for doc_ids, part in slices(batches, SLICE_CHARS):
+            ids = encoder.encode(part, end_id)
             yield pa.RecordBatch.from_arrays([pa.array(doc_ids, pa.int64()), pa.array(part, pa.string()), pa.array(ids, pa.binary())],
                                              ["doc_id", "text", "ids"])
 

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Iterator
 from itertools import chain, filterfalse
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,6 +49,13 @@ def chunks(text: str) -> list[str]:
     return _CHUNK.findall(text) if any(mark in text for mark in _SEPARATORS) else text.split()
 
 
+def chunk_lists(texts: list[str]) -> pa.ListArray:
+    """The ``chunks`` of each text; there may be an empty one at its start or end."""
+    if any(mark in text for text in texts for mark in _SEPARATORS):
+        return pa.array(map(chunks, texts), pa.list_(pa.string()))
+    return pc.utf8_split_whitespace(pa.array(texts, pa.string()))
+
+
 def slices(batches: Iterable[pa.RecordBatch], max_chars: int = 1_000_000) -> Iterator[tuple[list, list[str]]]:
     """(ids, texts) of whole rows, cut so that a slice's texts hold about ``max_chars`` characters."""
     for batch in batches:

@@ -13,7 +13,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from farelight.llm.bpe import encode_documents, encoding_digests
-from farelight.llm.packing import hilbert_keys, lay_out, pack, piece_checksums
+from farelight.llm.packing import WordEncoder, hilbert_keys, lay_out, pack, piece_checksums
 from farelight.llm.token_counts import count_tokens
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -90,6 +90,19 @@ def test_packed_pieces_hold_every_id_once(docs):
         assert held == [copies] * len(ids)
 
 
+def test_words_are_encoded_once_and_as_the_library_does(monkeypatch):
+    # Made up for the test: letters that normalizing turns into a letter and a sign, and words apart by case or a full stop only.
+    texts = ["\u0958\u0932\u092e \ufb2a\u05dc\u05d5\u05dd. Caf\u00e9 cafe\u0301", "The cat, the cat. THE CAT the", "", "\u0130x a\x1cb ,. the"] * 2
+    with open(os.path.join(FOLDER, "word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = WordEncoder(file.read())
+    merged, merge = [], encoder._merge
+    monkeypatch.setattr(encoder, "_merge", lambda word: merged.append(word) or merge(word))
+    found = [np.frombuffer(ids, "<u2").tolist() for ids in encoder.encode(texts, 1)]
+    tokenizer = library("word_bpe_49k.json")
+    assert found == [[*tokenizer.encode(text, add_special_tokens=False).ids, 1] for text in texts]
+    assert len(merged) == len(set(merged)) and {"the", "cat"} <= set(merged)
+
+
 def test_checksums_are_those_of_the_pieces(docs):
     path = os.path.join(FOLDER, "word_bpe_49k.json")
     expected = sorted((str(r.doc_id), r.start, zlib.crc32(array("I", r.ids).tobytes()), len(r.ids)) for r in pack(docs, path).collect())
