@@ -15,7 +15,7 @@ import numpy as np
 CLASSES, INPUTS, WIDTH, WINDOW, CONTEXT = 16, 1024, 16, 32, 8
 _SHAPES = {"embed": (INPUTS, WIDTH), "place": (WINDOW, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH),
            "value": (WIDTH, WIDTH), "mix": (WIDTH, WIDTH), "out": (WIDTH, CLASSES), "bias": (CLASSES,)}
-_FUTURE = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
+_ENDS = np.cumsum([int(np.prod(shape)) for shape in _SHAPES.values()]).tolist()
 _PAST = np.tri(WINDOW, dtype=np.float32)
 #: Taken off each pair's count, for pairs that the corpus lacks.
 DISCOUNT = 0.75
@@ -72,15 +72,16 @@ class Followers:
         slots[_slot(keys[order], len(slots))] = order
         return cls(keys, slots, np.log(known), np.log(rest).astype(np.float32))
 
-    def log_within(self, subwords: Subwords, ids: np.ndarray, end_id: int) -> np.ndarray:
-        """For each of a document's ids."""
+    def log_within(self, subwords: Subwords, ids: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each of a document's ids; and the keys of its pairs that aren't in ``keys``."""
         before = np.append(end_id, ids[:-1]).astype(np.int64)
         pairs = before * len(subwords.class_of) + ids
         rest = subwords.log_within[ids] + self.log_rest[before * CLASSES + subwords.class_of[ids]]
         if not len(self.keys):
-            return rest
+            return rest, pairs
         at = self._places(pairs)
-        return np.where(self.keys[at] == pairs, self.log_known[at], rest)
+        known = self.keys[at] == pairs
+        return np.where(known, self.log_known[at], rest), pairs[~known]
 
     def _places(self, pairs: np.ndarray) -> np.ndarray:
         at = self.slots[_slot(pairs, len(self.slots))]
@@ -88,11 +89,6 @@ class Followers:
         at[others] = np.minimum(np.searchsorted(self.keys, pairs[others]), len(self.keys) - 1)
         return at
 
-    def missing(self, subwords: Subwords, ids: np.ndarray, end_id: int) -> np.ndarray:
-        """Keys of a document's pairs that aren't in ``keys``."""
-        pairs = np.append(end_id, ids[:-1]).astype(np.int64) * len(subwords.class_of) + ids
-        return pairs[self.keys[self._places(pairs)] != pairs] if len(self.keys) else pairs
-
 
 def pair_groups(subwords: Subwords, keys: np.ndarray) -> np.ndarray:
     """Number of each pair's group: those with the same id before and the same class after it."""
@@ -125,41 +121,55 @@ def flat(weights: dict[str, np.ndarray]) -> np.ndarray:
 
 def shaped(vector: np.ndarray) -> dict[str, np.ndarray]:
     """Parameters from the vector that ``flat`` makes."""
-    ends = np.cumsum([int(np.prod(shape)) for shape in _SHAPES.values()])
-    return {name: part.reshape(shape).astype(np.float32) for (name, shape), part in zip(_SHAPES.items(), np.split(vector, ends))}
+    vector = vector.astype(np.float32)
+    return {name: vector[start:end].reshape(shape) for (name, shape), start, end in zip(_SHAPES.items(), [0, *_ENDS], _ENDS)}
+
+
+def _joined(w: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The linear steps between two places' states: how they match, and what one gives the other."""
+    return w["query"] @ w["key"].T / np.float32(np.sqrt(WIDTH)), w["value"] @ w["mix"]
 
 
 def _forward(w: dict[str, np.ndarray], inputs: np.ndarray) -> tuple[np.ndarray, ...]:
-    x = w["embed"][inputs] + w["place"]
-    query, key, value = x @ w["query"], x @ w["key"], x @ w["value"]
-    weights = query @ key.transpose(0, 2, 1) / np.float32(np.sqrt(WIDTH)) + _FUTURE
-    weights = np.exp(weights - weights.max(axis=2, keepdims=True))
-    weights /= weights.sum(axis=2, keepdims=True)
-    seen = weights @ value
-    state = x + seen @ w["mix"]
-    logits = state @ w["out"] + w["bias"]
-    logits -= logits.max(axis=2, keepdims=True)
-    return x, query, key, value, weights, seen, state, logits - np.log(np.exp(logits).sum(axis=2, keepdims=True))
+    match, give = _joined(w)
+    # A last column of ones sums the weights in the same product.
+    x = np.ones((*inputs.shape, WIDTH + 1), w["embed"].dtype)
+    x[..., :WIDTH] = w["embed"].take(inputs, axis=0) + w["place"]
+    states = x[..., :WIDTH].reshape(-1, WIDTH)
+    asked = (states @ match).reshape(*inputs.shape, WIDTH)
+    weights = asked @ np.ascontiguousarray(x[..., :WIDTH].transpose(0, 2, 1))
+    np.exp(np.clip(weights, -80, 80, out=weights), out=weights)
+    weights *= _PAST
+    seen = weights @ x
+    total = seen[..., WIDTH:]
+    seen = seen[..., :WIDTH] / total
+    state = states + seen.reshape(-1, WIDTH) @ give
+    logits = np.clip(state @ w["out"] + w["bias"], -80, 80)
+    log_chance = logits - np.log(np.exp(logits) @ np.ones((CLASSES, 1), logits.dtype))
+    return x, asked, weights, total, seen, state, log_chance.reshape(*inputs.shape, CLASSES)
 
 
 def gradients(w: dict[str, np.ndarray], inputs: np.ndarray, classes: np.ndarray, used: np.ndarray) -> dict[str, np.ndarray]:
     """Slopes of the mean log loss over the ``used`` places of windows (rows of ``WINDOW`` inputs)."""
-    x, query, key, value, weights, seen, state, log_chance = _forward(w, inputs)
-    error = np.exp(log_chance)
-    np.put_along_axis(error, classes[..., None], np.take_along_axis(error, classes[..., None], 2) - 1, 2)
-    error *= used[..., None] / np.float32(max(1, used.sum()))
-    to_weights = lambda left, right: left.reshape(-1, left.shape[2]).T @ right.reshape(-1, right.shape[2])
+    x, asked, weights, total, seen, state, log_chance = _forward(w, inputs)
+    match, give = _joined(w)
+    rows = lambda array: array.reshape(-1, array.shape[-1])
+    error = np.exp(rows(log_chance))
+    error[np.arange(len(error)), classes.ravel()] -= 1
+    error *= used.reshape(-1, 1) / np.float32(max(1, used.sum()))
     d_state = error @ w["out"].T
-    d_seen = d_state @ w["mix"].T
-    d_weights = d_seen @ value.transpose(0, 2, 1)
-    d_scores = weights * (d_weights - (d_weights * weights).sum(axis=2, keepdims=True)) / np.float32(np.sqrt(WIDTH))
-    d_query, d_key, d_value = d_scores @ key, d_scores.transpose(0, 2, 1) @ query, weights.transpose(0, 2, 1) @ d_seen
-    d_x = d_state + d_query @ w["query"].T + d_key @ w["key"].T + d_value @ w["value"].T
+    d_seen = (d_state @ give.T).reshape(seen.shape) / total
+    shared = (rows(d_seen * seen) @ np.full((WIDTH, 1), -1, seen.dtype)).reshape(total.shape)
+    d_scores = np.concatenate([d_seen, shared], axis=2) @ np.ascontiguousarray(x.transpose(0, 2, 1))
+    d_scores *= weights
+    states = np.ascontiguousarray(x[..., :WIDTH])
+    d_asked = rows(d_scores @ states)
+    d_x = d_state + d_asked @ match.T + rows(d_scores.transpose(0, 2, 1) @ asked) + rows(weights.transpose(0, 2, 1) @ d_seen)
+    d_match, d_give = rows(states).T @ d_asked / np.float32(np.sqrt(WIDTH)), rows(seen).T @ d_state
     d_embed = np.zeros_like(w["embed"])
     np.add.at(d_embed.ravel(), (inputs[..., None] * WIDTH + np.arange(WIDTH)).ravel(), d_x.ravel())
-    return {"embed": d_embed, "place": d_x.sum(axis=0), "query": to_weights(x, d_query), "key": to_weights(x, d_key),
-            "value": to_weights(x, d_value), "mix": to_weights(seen, d_state), "out": to_weights(state, error),
-            "bias": error.sum(axis=(0, 1))}
+    return {"embed": d_embed, "place": d_x.reshape(states.shape).sum(axis=0), "query": d_match @ w["key"], "key": d_match.T @ w["query"],
+            "value": d_give @ w["mix"].T, "mix": w["value"].T @ d_give, "out": state.T @ error, "bias": error.sum(axis=0)}
 
 
 def windows(subwords: Subwords, id_lists: list[np.ndarray], end_id: int) -> tuple[np.ndarray, ...]:
@@ -184,41 +194,53 @@ def windows(subwords: Subwords, id_lists: list[np.ndarray], end_id: int) -> tupl
 
 def train_on(vector: np.ndarray, subwords: Subwords, id_lists: list[np.ndarray], end_id: int, rate: float = 0.01) -> np.ndarray:
     """Parameters after one pass over the documents with Adam."""
-    w = shaped(vector)
+    vector = vector.astype(np.float32)
     inputs, classes, used, _ = windows(subwords, id_lists, end_id)
     order = np.random.default_rng(len(inputs)).permutation(len(inputs))
-    mean, square = ({name: np.zeros_like(value) for name, value in w.items()} for _ in range(2))
+    mean, square = np.zeros((2, len(vector)), np.float32)
     for step, start in enumerate(range(0, len(order), 64), 1):
         rows = order[start:start + 64]
-        for name, slope in gradients(w, inputs[rows], classes[rows], used[rows]).items():
-            mean[name] += 0.1 * (slope - mean[name])
-            square[name] += 0.01 * (slope * slope - square[name])
-            w[name] = w[name] - np.float32(rate) * (mean[name] / (1 - 0.9**step)) / (np.sqrt(square[name] / (1 - 0.99**step)) + 1e-8)
-    return flat(w)
-
-
-def class_scores(w: dict[str, np.ndarray], inputs: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    """Log probability of the class at each place of windows: the forward pass with its linear steps joined."""
-    x = w["embed"][inputs] + w["place"]
-    joined = np.hstack([w["query"] @ w["key"].T / np.float32(np.sqrt(WIDTH)), w["value"] @ w["mix"]])
-    asked, given = np.split((x.reshape(-1, WIDTH) @ joined).reshape(*inputs.shape, 2 * WIDTH), 2, axis=2)
-    weights = asked @ np.ascontiguousarray(x.transpose(0, 2, 1))
+        slope = flat(gradients(shaped(vector), inputs[rows], classes[rows], used[rows]))
+        mean += 0.1 * (slope - mean)
+        square += 0.01 * (slope * slope - square)
+        vector = vector - np.float32(rate) * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+    return vector
+
+
+def class_scores(w: dict[str, np.ndarray], inputs: np.ndarray, classes: np.ndarray, first: int = 0) -> np.ndarray:
+    """Log probability of the class at each place of windows, from the place ``first`` on."""
+    match, give = _joined(w)
+    x = np.ones((*inputs.shape, WIDTH + 1), np.float32)
+    x[..., :WIDTH] = w["embed"].take(inputs, axis=0) + w["place"]
+    states = np.ascontiguousarray(x[:, first:, :WIDTH])
+    weights = (states.reshape(-1, WIDTH) @ match).reshape(states.shape) @ np.ascontiguousarray(x[..., :WIDTH].transpose(0, 2, 1))
     np.exp(np.clip(weights, -80, 80, out=weights), out=weights)
-    weights *= _PAST
-    state = x + weights @ given / (weights @ np.ones((WINDOW, 1), np.float32))
-    logits = state.reshape(-1, WIDTH) @ w["out"] + w["bias"]
+    weights *= _PAST[first:]
+    seen = (weights @ x).reshape(-1, WIDTH + 1)
+    # The last column sums the weights.
+    logits = states.reshape(-1, WIDTH) @ w["out"] + seen[:, :WIDTH] @ (give @ w["out"]) / seen[:, WIDTH:] + w["bias"]
     np.clip(logits, -80, 80, out=logits)
-    found = logits[np.arange(len(logits)), classes.ravel()]
-    return (found - np.log(np.exp(logits, out=logits) @ np.ones(CLASSES, np.float32))).reshape(inputs.shape)
+    found = logits[np.arange(len(logits)), classes[:, first:].ravel()]
+    return (found - np.log(np.exp(logits, out=logits) @ np.ones(CLASSES, np.float32))).reshape(len(inputs), -1)
 
 
 def log_probabilities(w: dict[str, np.ndarray], subwords: Subwords, followers: Followers, id_lists: list[np.ndarray],
-                      end_id: int) -> np.ndarray:
-    """Natural log probability of each document's ids."""
+                      end_id: int, missing: list[np.ndarray] | None = None) -> np.ndarray:
+    """Natural log probability of each document's ids.
+
+    ``missing``, if given, gets the keys of each document's pairs that ``followers`` lacks.
+    """
     inputs, classes, used, owner = windows(subwords, id_lists, end_id)
-    total = np.array([followers.log_within(subwords, ids, end_id).sum() for ids in id_lists])
-    for start in range(0, len(inputs), 64):
-        rows = slice(start, start + 64)
-        found = class_scores(w, inputs[rows], classes[rows])
-        total += np.bincount(owner[rows], np.where(used[rows], found, 0).sum(axis=1), len(total))
+    total = np.zeros(len(id_lists))
+    for number, ids in enumerate(id_lists):
+        within, lacking = followers.log_within(subwords, ids, end_id)
+        total[number] = within.sum()
+        if missing is not None:
+            missing.append(lacking)
+    # Only a document's first window has scored places before CONTEXT.
+    for chosen, first in ((np.flatnonzero(used[:, 0]), 0), (np.flatnonzero(~used[:, 0]), CONTEXT)):
+        for start in range(0, len(chosen), 64):
+            rows = chosen[start:start + 64]
+            found = class_scores(w, inputs[rows], classes[rows], first)
+            total += np.bincount(owner[rows], np.where(used[rows, first:], found, 0).sum(axis=1), len(total))
     return total

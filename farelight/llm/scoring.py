@@ -11,10 +11,12 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections import Counter
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,6 +32,8 @@ from farelight.llm.texts import id_and_text, kept_in_worker, read_documents, sli
 FREQUENT_WORDS = 500_000
 #: Pairs of ids whose counts every task holds; those of rarer pairs are joined.
 FREQUENT_PAIRS = 1_000_000
+#: Packed ids that a task trains on at once.
+TRAINED_BYTES = 1_500_000
 #: Rounds of training.  Each takes its own share of the documents, so every one trains the attention model once.
 ROUNDS = 4
 
@@ -39,9 +43,16 @@ def is_held_out(doc_id: Column) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit(""))) % 7 == 2
 
 
-def word_keys(words: list[bytes]) -> np.ndarray:
-    """64-bit hashes that stand for words."""
-    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)).view(np.int64)
+def word_keys(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """64-bit hashes that stand for the different words of texts; for each word in turn, the place of its hash and of its text."""
+    lists = pc.ascii_split_whitespace(pc.ascii_lower(pa.array(texts, pa.string())))
+    words, text_of = lists.flatten(), np.repeat(np.arange(len(texts)), np.diff(lists.offsets.to_numpy()))
+    # White space at a text's start or end leaves an empty word there.
+    real = pc.not_equal(words, "")
+    found = words.filter(real).dictionary_encode()
+    different = found.dictionary.to_numpy(zero_copy_only=False)
+    keys = np.fromiter(map(xxhash.xxh64_intdigest, different), np.uint64, len(different)).view(np.int64)
+    return keys, found.indices.to_numpy(), text_of[np.asarray(real, bool)]
 
 
 def encode_texts(texts: DataFrame, definition: str, end_id: int) -> DataFrame:
@@ -64,9 +75,9 @@ def count_words_and_pairs(encoded: DataFrame, width: str, size: int, end_id: int
     A pair's key is its first id times ``size``, the vocabulary's, plus its second.
     """
     def run(batches):
-        for packed, part in slices(batches, 4_000_000):
-            words = Counter(word for text in part for word in text.encode().lower().split())
-            yield _counts("word", word_keys(list(words)), np.fromiter(words.values(), np.int64, len(words)))
+        for packed, part in slices(batches, SLICE_CHARS):
+            keys, key_of, _ = word_keys(part)
+            yield _counts("word", keys, np.bincount(key_of, minlength=len(keys)))
             ids = np.frombuffer(b"".join(packed), width).astype(np.int64)
             yield _counts("pair", *np.unique(np.append(end_id, ids[:-1]) * size + ids, return_counts=True))
 
@@ -123,15 +134,18 @@ def train_attention(encoded: DataFrame, width: str, subwords: attention.Subwords
         def run(batches):
             known, vector = shared.value
             trained = 0
-            for packed, _ in slices(batches, 2_000_000):
-                ids = [np.frombuffer(x, width) for x in packed]
-                vector = attention.train_on(vector, known, ids, end_id)
-                trained += sum(map(len, ids))
+            for batch in batches:
+                packed = [x.as_buffer() for x in batch["ids"]]
+                part_of = np.cumsum([x.size for x in packed]) // TRAINED_BYTES
+                for _, part in groupby(zip(part_of, packed), itemgetter(0)):
+                    ids = [np.frombuffer(x, width) for _, x in part]
+                    vector = attention.train_on(vector, known, ids, end_id)
+                    trained += sum(map(len, ids))
             if trained:
                 yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(vector))), pa.array(vector.astype(float)),
                                                   pa.array(np.full(len(vector), trained))], ["place", "value", "weight"])
 
-        chosen = encoded.where(training_round(F.col("ids"), F.col("doc_id")) == turn).select("ids", "text")
+        chosen = encoded.where(training_round(F.col("ids"), F.col("doc_id")) == turn).select("ids")
         copies = chosen.mapInArrow(run, "place long, value double, weight long").groupBy("place")
         rows = copies.agg((F.sum(F.col("value") * F.col("weight")) / F.sum("weight")).alias("value")).orderBy("place").toArrow()
         start = rows["value"].to_numpy() if rows.num_rows else start
@@ -179,22 +193,23 @@ def score_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 1) -> Da
     def run(batches):
         known, after, parameters, keys, key_counts = shared.value
         weights, row = attention.shaped(parameters), TaskContext.get().partitionId() << 40
-        for documents, part in slices(batches):
+        for documents, part in slices(batches, 4_000_000):
             doc_ids = [document["doc_id"] for document in documents]
             id_lists = [np.frombuffer(document["ids"], width) for document in documents]
-            scores = attention.log_probabilities(weights, known, after, id_lists, end_id) / np.log(10)
-            rows = []
-            for text in part:
-                found = word_keys(text.encode().lower().split())
-                at = np.minimum(np.searchsorted(keys, found), len(keys) - 1)
-                hit = keys[at] == found if len(keys) else np.zeros(len(found), bool)
-                own = key_counts[at[hit]] if len(keys) else np.zeros(0)
-                rows.append((len(found) + 1, int(hit.sum()), float(np.log10(own + 1.0).sum()), found[~hit]))
-            sizes, hits, logs, rare = zip(*rows)
-            rare_pairs = [after.missing(known, ids, end_id) if has_rarer else [] for ids in id_lists]
+            rare_pairs = []
+            scores = attention.log_probabilities(weights, known, after, id_lists, end_id, rare_pairs) / np.log(10)
+            found, key_of, text_of = word_keys(part)
+            at = np.minimum(np.searchsorted(keys, found), len(keys) - 1)
+            hit = keys[at] == found if len(keys) else np.zeros(len(found), bool)
+            own = np.where(hit, np.log10(key_counts[at] + 1.0), 0) if len(keys) else np.zeros(len(found))
+            total_of = lambda values: np.bincount(text_of, values, len(part))
+            sizes, hits, logs = total_of(None) + 1, total_of(hit[key_of]).astype(np.int64), total_of(own[key_of])
+            rare_ends = np.cumsum(np.append(0, total_of(~hit[key_of]))).astype(np.int32)
+            rare = pa.ListArray.from_arrays(pa.array(rare_ends), pa.array(found[key_of[~hit[key_of]]]))
+            rare_pairs = rare_pairs if has_rarer else [[]] * len(part)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.arange(row, row + len(part))), pa.array(doc_ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(hits, pa.int64()),
-                 pa.array(logs, pa.float64()), pa.array(rare, pa.list_(pa.int64())),
+                 pa.array(logs, pa.float64()), rare,
                  pa.array(rare_pairs, pa.list_(pa.int64())), pa.array(scores)],
                 ["row", "doc_id", "n_tokens", "hits", "logs", "rare", "rare_pairs", "score"])
             row += len(part)

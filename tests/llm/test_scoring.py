@@ -55,6 +55,24 @@ def test_joined_steps_equal_the_forward_pass(small):
     assert attention.class_scores(weights, inputs, classes) == pytest.approx(expected, abs=1e-4)
 
 
+def test_the_forward_pass_is_causal_attention(small):
+    subwords, w = small
+    inputs, _, _, _ = attention.windows(subwords, [np.arange(70) * 7 % 40], 1)
+    for window, found in zip(inputs, attention._forward(w, inputs)[-1]):
+        x = w["embed"][window] + w["place"]
+        query, key, value = x @ w["query"], x @ w["key"], x @ w["value"]
+        for at in range(attention.WINDOW):
+            share = np.exp(key[:at + 1] @ query[at] / math.sqrt(attention.WIDTH))
+            logits = (x[at] + share @ value[:at + 1] / share.sum() @ w["mix"]) @ w["out"] + w["bias"]
+            assert found[at] == pytest.approx(logits - np.log(np.exp(logits).sum()), abs=1e-4)
+
+
+def test_different_words_are_hashed_once():
+    keys, key_of, text_of = scoring.word_keys([" The the\tTHE \n", "", "É é the\x1cx\u00a0y", "the é"])
+    assert len(keys) == len(set(keys.tolist())) == 4
+    assert key_of.tolist() == [0, 0, 0, 1, 2, 3, 0, 2] and text_of.tolist() == [0, 0, 0, 2, 2, 2, 3, 3]
+
+
 def test_slopes_equal_differences(small):
     subwords, weights = small
     inputs, classes, used, _ = attention.windows(subwords, [np.arange(70) * 7 % 40], 1)
