@@ -8,9 +8,11 @@ few hundred nanoseconds a token.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 CLASSES, INPUTS, WIDTH, WINDOW, CONTEXT = 16, 1024, 16, 32, 8
 _SHAPES = {"embed": (INPUTS, WIDTH), "place": (WINDOW, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH),
@@ -41,7 +43,7 @@ class Subwords:
         input_of = class_of + INPUTS - CLASSES
         own = order[:INPUTS - CLASSES]
         input_of[own] = np.arange(len(own))
-        return cls(class_of, input_of, np.log(smoothed / np.bincount(class_of, smoothed)[class_of]))
+        return cls(class_of.astype(np.int16), input_of.astype(np.int16), np.log(smoothed / np.bincount(class_of, smoothed)[class_of]))
 
 
 @dataclass(frozen=True)
@@ -79,15 +81,16 @@ class Followers:
         rest = subwords.log_within[ids] + self.log_rest[before * CLASSES + subwords.class_of[ids]]
         if not len(self.keys):
             return rest, pairs
-        at = self._places(pairs)
-        known = self.keys[at] == pairs
+        at, known = self._places(pairs)
         return np.where(known, self.log_known[at], rest), pairs[~known]
 
-    def _places(self, pairs: np.ndarray) -> np.ndarray:
+    def _places(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         at = self.slots[_slot(pairs, len(self.slots))]
-        others = np.flatnonzero(self.keys[at] != pairs)
+        known = self.keys[at] == pairs
+        others = np.flatnonzero(~known)
         at[others] = np.minimum(np.searchsorted(self.keys, pairs[others]), len(self.keys) - 1)
-        return at
+        known[others] = self.keys[at[others]] == pairs[others]
+        return at, known
 
 
 def pair_groups(subwords: Subwords, keys: np.ndarray) -> np.ndarray:
@@ -130,46 +133,71 @@ def _joined(w: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return w["query"] @ w["key"].T / np.float32(np.sqrt(WIDTH)), w["value"] @ w["mix"]
 
 
-def _forward(w: dict[str, np.ndarray], inputs: np.ndarray) -> tuple[np.ndarray, ...]:
+def _by_window(array: np.ndarray, places: int = WINDOW) -> np.ndarray:
+    """A view of features by places as windows of features by places."""
+    return array.reshape(len(array), -1, places).transpose(1, 0, 2)
+
+
+def _turned(array: np.ndarray) -> np.ndarray:
+    """Windows with their rows as columns, copied: small products of transposed views are slow."""
+    return np.ascontiguousarray(array.transpose(0, 2, 1))
+
+
+def _forward(w: dict[str, np.ndarray], inputs: np.ndarray, first: int = 0) -> tuple[np.ndarray, ...]:
+    """The model's steps, a column per place, and log probabilities of the classes at each window's places from ``first`` on."""
     match, give = _joined(w)
-    # A last column of ones sums the weights in the same product.
-    x = np.ones((*inputs.shape, WIDTH + 1), w["embed"].dtype)
-    x[..., :WIDTH] = w["embed"].take(inputs, axis=0) + w["place"]
-    states = x[..., :WIDTH].reshape(-1, WIDTH)
-    asked = (states @ match).reshape(*inputs.shape, WIDTH)
-    weights = asked @ np.ascontiguousarray(x[..., :WIDTH].transpose(0, 2, 1))
+    # A last row of ones sums the weights in the same product.
+    x = np.ones((WIDTH + 1, inputs.size), w["embed"].dtype)
+    x[:WIDTH] = w["embed"].take(inputs.ravel(), axis=0).T
+    states = x[:WIDTH].reshape(WIDTH, -1, WINDOW)
+    states += np.ascontiguousarray(w["place"].T)[:, None]
+    own = states[..., first:].reshape(WIDTH, -1)
+    asked = match.T @ own
+    # Rows are the places seen, columns those that look.
+    weights = _by_window(x[:WIDTH]).transpose(0, 2, 1) @ _by_window(asked, WINDOW - first)
     np.exp(np.clip(weights, -80, 80, out=weights), out=weights)
-    weights *= _PAST
-    seen = weights @ x
-    total = seen[..., WIDTH:]
-    seen = seen[..., :WIDTH] / total
-    state = states + seen.reshape(-1, WIDTH) @ give
-    logits = np.clip(state @ w["out"] + w["bias"], -80, 80)
-    log_chance = logits - np.log(np.exp(logits) @ np.ones((CLASSES, 1), logits.dtype))
-    return x, asked, weights, total, seen, state, log_chance.reshape(*inputs.shape, CLASSES)
+    weights *= np.ascontiguousarray(_PAST[first:].T)
+    seen = np.empty((WIDTH + 1, own.shape[1]), x.dtype)
+    np.matmul(_by_window(x), weights, out=_by_window(seen, WINDOW - first))
+    total = seen[WIDTH]
+    seen = seen[:WIDTH] / total
+    state = give.T @ seen
+    state += own
+    logits = w["out"].T @ state
+    logits += w["bias"][:, None]
+    np.clip(logits, -80, 80, out=logits)
+    logits -= np.log(np.exp(logits).sum(axis=0))
+    return x, own, asked, weights, total, seen, state, _by_window(logits, WINDOW - first).transpose(0, 2, 1)
 
 
 def gradients(w: dict[str, np.ndarray], inputs: np.ndarray, classes: np.ndarray, used: np.ndarray) -> dict[str, np.ndarray]:
     """Slopes of the mean log loss over the ``used`` places of windows (rows of ``WINDOW`` inputs)."""
-    x, asked, weights, total, seen, state, log_chance = _forward(w, inputs)
+    # Only a document's first window has scored places before CONTEXT.
+    first = 0 if used[:, :CONTEXT].any() else CONTEXT
+    x, own, asked, weights, total, seen, state, log_chance = _forward(w, inputs, first)
     match, give = _joined(w)
-    rows = lambda array: array.reshape(-1, array.shape[-1])
-    error = np.exp(rows(log_chance))
-    error[np.arange(len(error)), classes.ravel()] -= 1
-    error *= used.reshape(-1, 1) / np.float32(max(1, used.sum()))
-    d_state = error @ w["out"].T
-    d_seen = (d_state @ give.T).reshape(seen.shape) / total
-    shared = (rows(d_seen * seen) @ np.full((WIDTH, 1), -1, seen.dtype)).reshape(total.shape)
-    d_scores = np.concatenate([d_seen, shared], axis=2) @ np.ascontiguousarray(x.transpose(0, 2, 1))
+    error = np.exp(log_chance.transpose(2, 0, 1).reshape(CLASSES, -1))
+    error.ravel()[classes[:, first:].ravel() * np.int64(error.shape[1]) + np.arange(error.shape[1])] -= 1
+    error *= used[:, first:].ravel() / np.float32(max(1, used.sum()))
+    d_state = w["out"] @ error
+    d_seen = np.empty((WIDTH + 1, len(total)), x.dtype)
+    np.divide(give @ d_state, total, out=d_seen[:WIDTH])
+    np.negative((d_seen[:WIDTH] * seen).sum(axis=0), out=d_seen[WIDTH])
+    d_scores = _by_window(x).transpose(0, 2, 1) @ _by_window(d_seen, WINDOW - first)
     d_scores *= weights
-    states = np.ascontiguousarray(x[..., :WIDTH])
-    d_asked = rows(d_scores @ states)
-    d_x = d_state + d_asked @ match.T + rows(d_scores.transpose(0, 2, 1) @ asked) + rows(weights.transpose(0, 2, 1) @ d_seen)
-    d_match, d_give = rows(states).T @ d_asked / np.float32(np.sqrt(WIDTH)), rows(seen).T @ d_state
-    d_embed = np.zeros_like(w["embed"])
-    np.add.at(d_embed.ravel(), (inputs[..., None] * WIDTH + np.arange(WIDTH)).ravel(), d_x.ravel())
-    return {"embed": d_embed, "place": d_x.reshape(states.shape).sum(axis=0), "query": d_match @ w["key"], "key": d_match.T @ w["query"],
-            "value": d_give @ w["mix"].T, "mix": w["value"].T @ d_give, "out": state.T @ error, "bias": error.sum(axis=0)}
+    d_asked = np.empty_like(asked)
+    np.matmul(_by_window(x[:WIDTH]), d_scores, out=_by_window(d_asked, WINDOW - first))
+    d_windows = d_scores @ _turned(_by_window(asked, WINDOW - first))
+    d_windows += weights @ _turned(_by_window(d_seen[:WIDTH], WINDOW - first))
+    d_x = np.ascontiguousarray(d_windows.reshape(-1, WIDTH).T)
+    d_match, d_give = own @ d_asked.T / np.float32(np.sqrt(WIDTH)), seen @ d_state.T
+    d_state += match @ d_asked
+    d_x.reshape(WIDTH, -1, WINDOW)[..., first:] += d_state.reshape(WIDTH, -1, WINDOW - first)
+    d_embed, places = np.empty((WIDTH, INPUTS), x.dtype), inputs.ravel().astype(np.int64)
+    for row, slopes in zip(d_embed, d_x):
+        row[:] = np.bincount(places, slopes, INPUTS)
+    return {"embed": d_embed.T, "place": d_x.reshape(WIDTH, -1, WINDOW).sum(axis=1).T, "query": d_match @ w["key"], "key": d_match.T @ w["query"],
+            "value": d_give @ w["mix"].T, "mix": w["value"].T @ d_give, "out": state @ error.T, "bias": error.sum(axis=1)}
 
 
 def windows(subwords: Subwords, id_lists: list[np.ndarray], end_id: int) -> tuple[np.ndarray, ...]:
@@ -178,18 +206,21 @@ def windows(subwords: Subwords, id_lists: list[np.ndarray], end_id: int) -> tupl
     Every id is scored in one window, with at least ``CONTEXT`` ids before it
     in view if the document has as many.  ``end_id`` stands before a document.
     """
-    inputs, classes, used, owner = [], [], [], []
     step = WINDOW - CONTEXT
-    for number, ids in enumerate(id_lists):
-        rows = max(1, -(-(len(ids) - CONTEXT) // step))
-        padded = np.full(rows * step + CONTEXT + 1, end_id)
-        padded[1:len(ids) + 1] = ids
-        places = np.arange(rows)[:, None] * step + np.arange(WINDOW)
-        inputs.append(subwords.input_of[padded[places]])
-        classes.append(subwords.class_of[padded[places + 1]])
-        used.append((places < len(ids)) & ((np.arange(WINDOW) >= CONTEXT) | (places < CONTEXT)))
-        owner.append(np.full(rows, number))
-    return tuple(map(np.concatenate, (inputs, classes, used, owner)))
+    lengths = np.array([len(ids) for ids in id_lists])
+    rows = np.maximum(1, -(-(lengths - CONTEXT) // step))
+    ends = np.cumsum(rows * step + CONTEXT + 1)
+    begins = ends - (rows * step + CONTEXT + 1)
+    padded = np.full(ends[-1], end_id)
+    for begin, ids in zip(begins.tolist(), id_lists):
+        padded[begin + 1:begin + 1 + len(ids)] = ids
+    owner = np.repeat(np.arange(len(rows)), rows)
+    before = (np.arange(len(owner)) - np.repeat(np.cumsum(rows) - rows, rows)) * step
+    starts = begins[owner] + before
+    used = np.arange(WINDOW) < (lengths[owner] - before)[:, None]
+    used[before > 0, :CONTEXT] = False
+    return (sliding_window_view(subwords.input_of[padded], WINDOW)[starts], sliding_window_view(subwords.class_of[padded], WINDOW)[starts + 1],
+            used, owner)
 
 
 def train_on(vector: np.ndarray, subwords: Subwords, id_lists: list[np.ndarray], end_id: int, rate: float = 0.01) -> np.ndarray:
@@ -201,9 +232,17 @@ def train_on(vector: np.ndarray, subwords: Subwords, id_lists: list[np.ndarray],
     for step, start in enumerate(range(0, len(order), 64), 1):
         rows = order[start:start + 64]
         slope = flat(gradients(shaped(vector), inputs[rows], classes[rows], used[rows]))
-        mean += 0.1 * (slope - mean)
-        square += 0.01 * (slope * slope - square)
-        vector = vector - np.float32(rate) * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+        mean *= 0.9
+        mean += 0.1 * slope
+        square *= 0.99
+        slope *= slope
+        slope *= 0.01
+        square += slope
+        np.sqrt(square, out=slope)
+        slope += 1e-8 * math.sqrt(1 - 0.99**step)
+        np.divide(mean, slope, out=slope)
+        slope *= rate * math.sqrt(1 - 0.99**step) / (1 - 0.9**step)
+        vector -= slope
     return vector
 
 

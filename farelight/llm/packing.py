@@ -10,6 +10,7 @@ two, which need no padding.
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
 import zlib
@@ -102,11 +103,20 @@ def vocabulary_size(definition: str) -> int:
     return Tokenizer.from_str(definition).get_vocab_size()
 
 
+def only_lowers_ascii(definition: str) -> bool:
+    """Whether a tokenizer's normalizer is known to do no more to words of ASCII letters than lower-case them."""
+    normalizer = json.loads(definition).get("normalizer") or {}
+    steps = normalizer.get("normalizers", [normalizer])
+    known = all(step.get("type") in ("NFC", "Lowercase") or step.get("pattern") == {"Regex": "\\s+"} for step in steps)
+    return known and any(step.get("type") == "Lowercase" for step in steps)
+
+
 class WordEncoder:
     """Packed token ids of texts, of type ``id_width``; each different chunk of the texts is encoded once.
 
     The tokenizer must split at white space before it merges, as word-level
     BPE does.  Words of letters, most of any text, go straight to its merges.
+    The chunks of one call stay known for the next.
     """
 
     def __init__(self, definition: str):
@@ -116,8 +126,10 @@ class WordEncoder:
         self._tokenizer.no_padding()
         self._merge, self._width = self._tokenizer.model.tokenize, np.dtype(id_width(definition))
         self._normalize = self._tokenizer.normalizer.normalize_str if self._tokenizer.normalizer else str
+        self._lowers = only_lowers_ascii(definition)
         self._letter_of = {b: c for c, b in byte_letters().items() if b != 0x20} if '"ByteLevel"' in definition else None
         self._marks = self._library_ids(["", ".", ","])
+        self._known, self._known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def encode(self, texts: list[str], end_id: int) -> list[bytes]:
         """The ids of each text, then ``end_id``."""
@@ -125,17 +137,29 @@ class WordEncoder:
         found = lists.flatten().dictionary_encode()
         if not len(found):
             return [end] * len(texts)
-        _, places, ids = self._chunk_ids(found.dictionary).take(found.indices).buffers()
+        _, places, ids = self._ids_of(found.dictionary).take(found.indices).buffers()
         cuts = np.frombuffer(places, np.int32)[lists.offsets.to_numpy()].tolist()
         ids = memoryview(ids or b"")
         return [b"".join((ids[start:stop], end)) for start, stop in zip(cuts, cuts[1:])]
 
+    def _ids_of(self, found: pa.StringArray) -> pa.BinaryArray:
+        at = pc.index_in(found, value_set=self._known).fill_null(-1).to_numpy().copy()
+        new = np.flatnonzero(at < 0)
+        at[new] = len(self._known) + np.arange(len(new))
+        ids = pa.concat_arrays([self._known_ids, self._chunk_ids(found.take(pa.array(new)))])
+        self._known, self._known_ids = found, ids.take(pa.array(at))
+        return self._known_ids
+
     def _chunk_ids(self, found: pa.StringArray) -> pa.BinaryArray:
         # A word of letters is one unit to the tokenizer, and so is a full stop or comma after it.
         mark = np.where(pc.ends_with(found, "."), 1, np.where(pc.ends_with(found, ","), 2, 0))
         stems = pc.if_else(pa.array(mark > 0), pc.utf8_slice_codeunits(found, 0, -1), found)
         letters = np.flatnonzero(pc.utf8_is_alpha(stems))
-        spelled = pa.array(self._normalize(" ".join(_strings(stems.take(pa.array(letters))))).split(" ")[:len(letters)], pa.string())
+        stems = stems.take(pa.array(letters))
+        plain = np.asarray(pc.string_is_ascii(stems), bool) & self._lowers
+        letters = np.append(letters[plain], letters[~plain])
+        spelled = self._normalize(" ".join(_strings(stems.filter(pa.array(~plain))))).split(" ")[:len(letters) - plain.sum()]
+        spelled = pa.concat_arrays([pc.ascii_lower(stems.filter(pa.array(plain))), pa.array(spelled, pa.string())])
         # Some letters become a letter and a sign.
         still = pc.utf8_is_alpha(spelled)
         letters, spelled = letters[np.asarray(still, bool)], spelled.filter(still).dictionary_encode()

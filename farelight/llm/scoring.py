@@ -70,24 +70,24 @@ def encode_texts(texts: DataFrame, definition: str, end_id: int) -> DataFrame:
 
 
 def count_words_and_pairs(encoded: DataFrame, width: str, size: int, end_id: int) -> DataFrame:
-    """``kind`` (word or pair), ``key`` and ``n`` of every word and pair of ids; ``end_id`` stands before a text.
+    """``is_pair``, ``key`` and ``n`` of every word and pair of ids; ``end_id`` stands before a text.
 
     A pair's key is its first id times ``size``, the vocabulary's, plus its second.
     """
     def run(batches):
         for packed, part in slices(batches, SLICE_CHARS):
             keys, key_of, _ = word_keys(part)
-            yield _counts("word", keys, np.bincount(key_of, minlength=len(keys)))
+            yield _counts(False, keys, np.bincount(key_of, minlength=len(keys)))
             ids = np.frombuffer(b"".join(packed), width).astype(np.int64)
-            yield _counts("pair", *np.unique(np.append(end_id, ids[:-1]) * size + ids, return_counts=True))
+            yield _counts(True, *np.unique(np.append(end_id, ids[:-1]) * size + ids, return_counts=True))
 
-    counts = encoded.select("ids", "text").mapInArrow(run, "kind string, key long, n long")
-    return counts.groupBy("kind", "key").agg(F.sum("n").alias("n"))
+    counts = encoded.select("ids", "text").mapInArrow(run, "is_pair boolean, key long, n long")
+    return counts.groupBy("is_pair", "key").agg(F.sum("n").alias("n"))
 
 
-def _counts(kind: str, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([kind] * len(keys), pa.string()), pa.array(keys, pa.int64()), pa.array(counts, pa.int64())],
-                                      ["kind", "key", "n"])
+def _counts(is_pair: bool, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), is_pair)), pa.array(keys, pa.int64()), pa.array(counts, pa.int64())],
+                                      ["is_pair", "key", "n"])
 
 
 def count_groups(pairs: DataFrame, subwords: attention.Subwords) -> tuple[np.ndarray, np.ndarray]:
@@ -169,7 +169,7 @@ def score_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 1) -> Da
     training = encoded.where(~is_held_out(F.col("doc_id")))
     count_words_and_pairs(training, width, size, end_id).write.parquet(f"{folder}/counts")
     counts = spark.read.parquet(f"{folder}/counts")
-    words = counts.where("kind = 'word'").select("key", "n")
+    words = counts.where("not is_pair").select("key", "n")
     ends = training.count()
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     total, smoothing = total + ends, total + ends + distinct + (ends > 0) + 1
@@ -177,7 +177,7 @@ def score_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 1) -> Da
     order = np.argsort(frequent["key"].to_numpy())
     frequent_keys, frequent_counts = frequent["key"].to_numpy()[order], frequent["n"].to_numpy()[order]
 
-    pairs = counts.where("kind = 'pair'").select("key", "n")
+    pairs = counts.where("is_pair").select("key", "n")
     ids = pairs.groupBy((F.col("key") % size).alias("id")).agg(F.sum("n").alias("n")).toArrow()
     id_counts = np.zeros(size, np.int64)
     id_counts[ids["id"].to_numpy()] = ids["n"].to_numpy()
@@ -204,21 +204,24 @@ def score_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 1) -> Da
             own = np.where(hit, np.log10(key_counts[at] + 1.0), 0) if len(keys) else np.zeros(len(found))
             total_of = lambda values: np.bincount(text_of, values, len(part))
             sizes, hits, logs = total_of(None) + 1, total_of(hit[key_of]).astype(np.int64), total_of(own[key_of])
-            rare_ends = np.cumsum(np.append(0, total_of(~hit[key_of]))).astype(np.int32)
-            rare = pa.ListArray.from_arrays(pa.array(rare_ends), pa.array(found[key_of[~hit[key_of]]]))
+            missed = ~hit[key_of]
+            rare, times = np.unique(text_of[missed] * len(found) + key_of[missed], return_counts=True)
+            rare_text, rare_key = np.divmod(rare, max(1, len(found)))
+            rare_ends = pa.array(np.searchsorted(rare_text, np.arange(len(part) + 1)).astype(np.int32))
             rare_pairs = rare_pairs if has_rarer else [[]] * len(part)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.arange(row, row + len(part))), pa.array(doc_ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(hits, pa.int64()),
-                 pa.array(logs, pa.float64()), rare,
+                 pa.array(logs, pa.float64()), pa.ListArray.from_arrays(rare_ends, pa.array(found[rare_key])),
+                 pa.ListArray.from_arrays(rare_ends, pa.array(times)),
                  pa.array(rare_pairs, pa.list_(pa.int64())), pa.array(scores)],
-                ["row", "doc_id", "n_tokens", "hits", "logs", "rare", "rare_pairs", "score"])
+                ["row", "doc_id", "n_tokens", "hits", "logs", "rare", "times", "rare_pairs", "score"])
             row += len(part)
 
     documents = encoded.select(F.struct("doc_id", "ids").alias("document"), "text")
-    columns = "row long, doc_id long, n_tokens long, hits long, logs double, rare array<long>, rare_pairs array<long>, score double"
+    columns = "row long, doc_id long, n_tokens long, hits long, logs double, rare array<long>, times array<long>, rare_pairs array<long>, score double"
     documents.mapInArrow(run, columns).write.parquet(f"{folder}/scored")
     scored = spark.read.parquet(f"{folder}/scored")
-    rare = scored.select("row", F.explode("rare").alias("key")).groupBy("row", "key").agg(F.count("*").alias("times"))
+    rare = scored.select("row", F.inline(F.arrays_zip(F.col("rare").alias("key"), "times")))
     rare = rare.join(words, "key").groupBy("row").agg(F.sum("times").alias("rare_hits"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("rare_logs"))
     if has_rarer:
         gains = scored.select("row", F.explode("rare_pairs").alias("key")).groupBy("row", "key").agg(F.count("*").alias("times"))
@@ -227,7 +230,7 @@ def score_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 1) -> Da
         scored = scored.join(gains, "row", "left").withColumn("score", F.col("score") + F.coalesce("gain", F.lit(0))).drop("gain")
     zero = lambda name: F.coalesce(name, F.lit(0))
     end = float(np.log10(ends + 1))
-    return scored.drop("rare", "rare_pairs").join(rare, "row", "left").select(
+    return scored.drop("rare", "times", "rare_pairs").join(rare, "row", "left").select(
         "doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "n_tokens",
         (F.col("hits") + zero("rare_hits") + int(ends > 0)).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
         (F.col("logs") + zero("rare_logs") + end - F.col("n_tokens") * float(np.log10(smoothing))).alias("base_score"), "score")

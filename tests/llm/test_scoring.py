@@ -139,3 +139,12 @@ def test_rarer_pairs_count_as_much_when_joined(spark, monkeypatch, held_pairs):
     monkeypatch.setattr(scoring, "FREQUENT_PAIRS", held_pairs)
     joined = {r.doc_id: r.score for r in scoring.score_documents(docs, TOKENIZER).collect()}
     assert joined == pytest.approx(held, rel=1e-4)
+
+
+def test_windows_without_scored_places_at_their_start_have_the_same_slopes(small):
+    subwords, weights = small
+    inputs, classes, used, _ = attention.windows(subwords, [np.arange(100) * 7 % 40], 1)
+    parts = [attention.gradients(weights, inputs[rows], classes[rows], used[rows]) for rows in (slice(1), slice(1, None))]
+    shares = [used[:1].sum() / used.sum(), used[1:].sum() / used.sum()]
+    for name, whole in attention.gradients(weights, inputs, classes, used).items():
+        assert shares[0] * parts[0][name] + shares[1] * parts[1][name] == pytest.approx(whole, abs=1e-6), name

@@ -103,6 +103,16 @@ def test_words_are_encoded_once_and_as_the_library_does(monkeypatch):
     assert len(merged) == len(set(merged)) and {"the", "cat"} <= set(merged)
 
 
+def test_words_of_the_last_call_are_not_merged_again(monkeypatch):
+    with open(os.path.join(FOLDER, "word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = WordEncoder(file.read())
+    first = encoder.encode(["The cat sat.", "a dog"], 1)
+    merged, merge = [], encoder._merge
+    monkeypatch.setattr(encoder, "_merge", lambda word: merged.append(word) or merge(word))
+    assert encoder.encode(["a dog", "The cat sat.", "a new dog"], 1)[:2] == first[::-1]
+    assert merged == ["new"]
+
+
 def test_checksums_are_those_of_the_pieces(docs):
     path = os.path.join(FOLDER, "word_bpe_49k.json")
     expected = sorted((str(r.doc_id), r.start, zlib.crc32(array("I", r.ids).tobytes()), len(r.ids)) for r in pack(docs, path).collect())
